@@ -1,0 +1,9 @@
+-- Staged activity left out of sessions.
+SELECT
+    (count(*) FILTER (WHERE user_pseudo_id IS NULL OR ga_session_id IS NULL))::BIGINT AS excluded_events,
+    (SELECT count(DISTINCT ga_session_id) FROM stage_events
+      WHERE user_pseudo_id IS NULL AND ga_session_id IS NOT NULL)::BIGINT AS anonymous_sessions,
+    (count(*) FILTER (WHERE (user_pseudo_id IS NULL OR ga_session_id IS NULL) AND event_name = 'purchase'))::BIGINT AS excluded_purchases,
+    coalesce(sum(purchase_revenue) FILTER (WHERE (user_pseudo_id IS NULL OR ga_session_id IS NULL) AND event_name = 'purchase'), 0.0) AS excluded_revenue_usd,
+    (count(*) FILTER (WHERE event_name = 'purchase'))::BIGINT AS total_purchases
+FROM stage_events

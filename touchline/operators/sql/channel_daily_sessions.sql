@@ -1,0 +1,9 @@
+-- Session counts and revenue per session day and channel.
+SELECT session_date, channel,
+       count(*)::BIGINT AS sessions,
+       count(DISTINCT user_pseudo_id)::BIGINT AS users,
+       (count(*) FILTER (WHERE ga_session_number = 1))::BIGINT AS first_sessions,
+       (count(*) FILTER (WHERE has_purchase))::BIGINT AS converting_sessions,
+       sum(purchase_revenue_usd) AS purchase_revenue_usd
+FROM sessions
+GROUP BY session_date, channel

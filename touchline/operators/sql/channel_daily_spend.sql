@@ -1,0 +1,5 @@
+-- Spend per day and channel with the distinct campaign count.
+SELECT spend_date, channel, sum(spend) AS spend, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::BIGINT AS clicks, count(DISTINCT campaign)::BIGINT AS campaign_count
+FROM stage_ad_spend
+GROUP BY spend_date, channel

@@ -1,0 +1,5 @@
+-- Purchasing sessions, timed at the session start.
+SELECT session_key AS conversion_session_key, user_pseudo_id,
+       session_start_ts AS conversion_ts, purchase_revenue_usd AS conversion_revenue_usd
+FROM sessions
+WHERE has_purchase

@@ -1,0 +1,4 @@
+-- Credit rows of the first_touch model alone.
+SELECT conversion_session_key, touch_session_key, channel, touch_date, credit, attributed_revenue_usd
+FROM attribution_credit
+WHERE attribution_model = 'first_touch'

@@ -1,0 +1,22 @@
+-- Gap-free calendar over both sources' dates.
+WITH b AS (
+    SELECT min(d) AS start_date, max(d) AS end_date FROM (
+        SELECT session_date AS d FROM channel_daily_sessions
+        UNION ALL
+        SELECT spend_date FROM channel_daily_spend
+    )
+),
+days AS (
+    SELECT CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date_day
+    FROM b WHERE start_date IS NOT NULL
+)
+SELECT
+    date_day,
+    year(date_day)::BIGINT AS year_number,
+    month(date_day)::BIGINT AS month_number,
+    strftime(date_day, '%B') AS month_name,
+    isodow(date_day)::BIGINT AS day_of_week_number,
+    strftime(date_day, '%A') AS day_of_week_name,
+    CAST(date_trunc('week', date_day) AS DATE) AS week_start_date,
+    isodow(date_day) IN (6, 7) AS is_weekend
+FROM days

@@ -1,0 +1,4 @@
+-- Conversions and revenue by journey length, each conversion once.
+SELECT touch_count, count(*)::BIGINT AS conversions, sum(conversion_revenue_usd) AS revenue_usd
+FROM (SELECT DISTINCT conversion_session_key, touch_count, conversion_revenue_usd FROM journeys)
+GROUP BY touch_count

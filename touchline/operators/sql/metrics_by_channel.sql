@@ -1,0 +1,23 @@
+-- All eighteen metrics by channel from the report.
+SELECT
+    channel_name,
+    sum(spend) AS total_spend,
+    sum(impressions)::BIGINT AS total_impressions,
+    sum(clicks)::BIGINT AS total_clicks,
+    sum(sessions)::BIGINT AS total_sessions,
+    sum(purchasing_sessions)::BIGINT AS total_purchasing_sessions,
+    sum(purchase_revenue_usd) AS total_purchase_revenue,
+    sum(first_touch_revenue_usd) AS first_touch_revenue,
+    sum(last_touch_revenue_usd) AS last_touch_revenue,
+    sum(linear_revenue_usd) AS linear_revenue,
+    sum(position_based_revenue_usd) AS position_based_revenue,
+    sum(first_touch_revenue_usd) / nullif(sum(spend), 0) AS roas_first_touch,
+    sum(last_touch_revenue_usd) / nullif(sum(spend), 0) AS roas_last_touch,
+    sum(linear_revenue_usd) / nullif(sum(spend), 0) AS roas_linear,
+    sum(position_based_revenue_usd) / nullif(sum(spend), 0) AS roas_position_based,
+    sum(spend) / nullif(sum(clicks), 0) AS cost_per_click,
+    sum(clicks)::DOUBLE / nullif(sum(impressions), 0) AS click_through_rate,
+    sum(purchasing_sessions)::DOUBLE / nullif(sum(sessions), 0) AS session_conversion_rate,
+    sum(spend) / nullif(sum(purchasing_sessions), 0) AS cost_per_purchase
+FROM marketing_performance
+GROUP BY channel_name

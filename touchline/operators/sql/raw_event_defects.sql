@@ -1,0 +1,22 @@
+-- Raw rows showing each known defect.
+WITH r AS (SELECT * FROM web_events),
+c AS (
+    SELECT
+        (count(*) FILTER (WHERE user_pseudo_id = ''))::BIGINT AS blank_user_id,
+        (count(*) FILTER (WHERE user_pseudo_id IS NULL))::BIGINT AS null_user_id,
+        (count(*) - (SELECT count(*) FROM stage_events))::BIGINT AS repeated_event,
+        (count(*) FILTER (WHERE geo.country IS NOT NULL AND geo.country <> array_to_string(list_transform(range(1, length(lower(geo.country)) + 1), lambda i: CASE WHEN i = 1 OR regexp_matches(substr(lower(geo.country), i - 1, 1), '[\s[:punct:]]') THEN upper(substr(lower(geo.country), i, 1)) ELSE substr(lower(geo.country), i, 1) END), '')))::BIGINT AS country_case,
+        (count(*) FILTER (WHERE list_filter(event_params, lambda p: p.key = 'currency')[1].value.string_value IS NOT NULL AND list_filter(event_params, lambda p: p.key = 'currency')[1].value.string_value <> 'USD'))::BIGINT AS currency_label,
+        (count(*) FILTER (WHERE list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value IS NULL))::BIGINT AS missing_session_id,
+        (count(*) FILTER (WHERE traffic_source.medium IS NULL OR traffic_source.medium NOT IN ('Direct', 'Organic Search', 'Paid Search', 'Referral', 'Social', 'Email')))::BIGINT AS unmapped_channel,
+        (count(*) FILTER (WHERE event_name NOT IN ('session_start', 'page_view', 'view_item', 'add_to_cart', 'begin_checkout', 'add_shipping_info', 'add_payment_info', 'purchase')))::BIGINT AS unknown_event_name
+    FROM r
+)
+SELECT 'blank_user_id' AS defect, blank_user_id AS rows FROM c
+UNION ALL SELECT 'null_user_id', null_user_id FROM c
+UNION ALL SELECT 'repeated_event', repeated_event FROM c
+UNION ALL SELECT 'country_case', country_case FROM c
+UNION ALL SELECT 'currency_label', currency_label FROM c
+UNION ALL SELECT 'missing_session_id', missing_session_id FROM c
+UNION ALL SELECT 'unmapped_channel', unmapped_channel FROM c
+UNION ALL SELECT 'unknown_event_name', unknown_event_name FROM c

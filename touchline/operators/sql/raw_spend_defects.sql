@@ -1,0 +1,13 @@
+-- Raw spend rows showing each known defect.
+WITH c AS (
+    SELECT
+        (count(*) - (SELECT count(*) FROM stage_ad_spend))::BIGINT AS repeated_report,
+        (count(*) FILTER (WHERE channel <> array_to_string(list_transform(range(1, length(lower(channel)) + 1), lambda i: CASE WHEN i = 1 OR regexp_matches(substr(lower(channel), i - 1, 1), '[\s[:punct:]]') THEN upper(substr(lower(channel), i, 1)) ELSE substr(lower(channel), i, 1) END), '')))::BIGINT AS channel_case,
+        (count(*) FILTER (WHERE spend IS NULL))::BIGINT AS missing_spend,
+        (count(*) FILTER (WHERE spend < 0))::BIGINT AS negative_spend
+    FROM ad_spend
+)
+SELECT 'repeated_report' AS defect, repeated_report AS rows FROM c
+UNION ALL SELECT 'channel_case', channel_case FROM c
+UNION ALL SELECT 'missing_spend', missing_spend FROM c
+UNION ALL SELECT 'negative_spend', negative_spend FROM c

@@ -1,0 +1,8 @@
+-- Transaction ids on two or more purchase events.
+SELECT transaction_id, count(*)::BIGINT AS purchase_events,
+       count(DISTINCT {'u': user_pseudo_id, 's': ga_session_id})::BIGINT AS sessions,
+       coalesce(sum(purchase_revenue), 0.0) AS revenue_usd
+FROM stage_events
+WHERE event_name = 'purchase' AND transaction_id IS NOT NULL
+GROUP BY transaction_id
+HAVING count(*) >= 2

@@ -1,0 +1,9 @@
+-- Revenue per channel under each attribution model.
+SELECT
+    channel,
+    coalesce(sum(attributed_revenue_usd) FILTER (WHERE attribution_model = 'first_touch'), 0.0) AS first_touch_revenue_usd,
+    coalesce(sum(attributed_revenue_usd) FILTER (WHERE attribution_model = 'last_touch'), 0.0) AS last_touch_revenue_usd,
+    coalesce(sum(attributed_revenue_usd) FILTER (WHERE attribution_model = 'linear'), 0.0) AS linear_revenue_usd,
+    coalesce(sum(attributed_revenue_usd) FILTER (WHERE attribution_model = 'position_based'), 0.0) AS position_based_revenue_usd
+FROM attribution_credit
+GROUP BY channel

@@ -1,0 +1,23 @@
+-- One row per identified session.
+SELECT
+    user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) AS session_key,
+    user_pseudo_id,
+    ga_session_id,
+    min(ga_session_number) AS ga_session_number,
+    min(strptime(event_date, '%Y%m%d')::DATE) AS session_date,
+    make_timestamp(min(event_timestamp)) AS session_start_ts,
+    make_timestamp(max(event_timestamp)) AS session_end_ts,
+    (min({'t': event_timestamp, 'v': channel}) FILTER (WHERE channel IS NOT NULL)).v AS channel,
+    (min({'t': event_timestamp, 'v': traffic_source}) FILTER (WHERE traffic_source IS NOT NULL)).v AS traffic_source,
+    (min({'t': event_timestamp, 'v': device_category}) FILTER (WHERE device_category IS NOT NULL)).v AS device_category,
+    (min({'t': event_timestamp, 'v': country}) FILTER (WHERE country IS NOT NULL)).v AS country,
+    count(*)::BIGINT AS event_count,
+    (count(*) FILTER (WHERE event_name = 'page_view'))::BIGINT AS page_view_count,
+    coalesce(sum(engagement_time_msec), 0)::BIGINT AS engagement_time_msec,
+    bool_or(event_name = 'purchase') AS has_purchase,
+    count(DISTINCT CASE WHEN event_name = 'purchase' THEN transaction_id END)::BIGINT AS transaction_count,
+    coalesce(sum(CASE WHEN event_name = 'purchase' THEN purchase_revenue END), 0.0)::DOUBLE
+        AS purchase_revenue_usd
+FROM stage_events
+WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+GROUP BY user_pseudo_id, ga_session_id

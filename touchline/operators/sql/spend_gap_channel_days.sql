@@ -1,0 +1,7 @@
+-- Report channel-days with empty spend, and why.
+SELECT r.channel_key, r.channel_name, r.date_day,
+       CASE WHEN EXISTS (SELECT 1 FROM spend_facts f
+                          WHERE f.channel_key = r.channel_key AND f.spend_date = r.date_day)
+            THEN 'all_spend_invalid' ELSE 'no_spend_rows' END AS reason
+FROM marketing_performance r
+WHERE r.spend IS NULL

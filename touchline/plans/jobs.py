@@ -27,20 +27,26 @@ def raw_path(tables_dir: str, table: str) -> str:
     return posixpath.join(tables_dir.rstrip("/"), f"{table}.parquet")
 
 
-def read_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_web_events(spark, raw_path(tables_dir, "web_events"), "parquet", with_arrival=True)
+def read_raw_events(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> DataFrame:
+    path = raw_path(tables_dir, "web_events")
+    return read_web_events(spark, path, "parquet", with_arrival=delivery_order)
 
 
-def read_raw_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_ad_spend(spark, raw_path(tables_dir, "ad_spend"), "parquet", with_arrival=True)
+def read_raw_spend(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> DataFrame:
+    path = raw_path(tables_dir, "ad_spend")
+    return read_ad_spend(spark, path, "parquet", with_arrival=delivery_order)
 
 
-def open_models(spark: SparkSession, tables_dir: str) -> Models:
-    """The model DAG over the raw tables in ``tables_dir``."""
+def open_models(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> Models:
+    """The model DAG over the raw tables in ``tables_dir``.
+
+    With ``delivery_order`` (the default) staging keeps the first delivered
+    copy of a repeated key; without it, the smallest copy by content.
+    """
     apply_job_conf(spark)
     return build_models(
-        read_raw_events(spark, tables_dir),
-        read_raw_spend(spark, tables_dir),
+        read_raw_events(spark, tables_dir, delivery_order),
+        read_raw_spend(spark, tables_dir, delivery_order),
         read_channel_groups(spark, raw_path(tables_dir, "channel_groups"), "parquet"),
     )
 
