@@ -50,8 +50,11 @@ def event_param(params: str | Column, key: str, slot: str) -> Column:
     repeated key does not fail: the first entry counts.
     """
     params = col_of(params)
-    match = F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)
-    return match["value"][slot]
+    # ``params.key`` is the array of keys (no lambda, so it stays in generated
+    # code); ``array_position`` is 1-based and 0 when absent, and ``get`` gives
+    # NULL for the resulting out-of-range index -1.
+    position = F.array_position(params["key"], F.lit(key)).cast("int")
+    return F.get(params, position - 1)["value"][slot]
 
 
 def label_currency_usd(c: str | Column, label: str = "USD") -> Column:

@@ -18,9 +18,17 @@ from touchline.operators import credit as credit_ops
 from touchline.operators import journeys as journey_ops
 from touchline.operators import profiling, quality
 from touchline.operators import sessions as session_ops
+from touchline.plans.build import CHECK_RESULTS, RAW_EVENTS, RAW_SPEND, load_raw_events, load_raw_spend
+from touchline.plans.build import full_build as full_build_tables
 from touchline.plans.models import Models, build_models
 from touchline.session import apply_job_conf
-from touchline.sources.readers import read_ad_spend, read_channel_groups, read_web_events
+from touchline.sources.tables import read_table, work_root
+from touchline.sources.readers import (
+    read_ad_spend,
+    read_channel_groups,
+    read_web_events,
+    spread_small_input,
+)
 
 
 def raw_path(tables_dir: str, table: str) -> str:
@@ -29,7 +37,7 @@ def raw_path(tables_dir: str, table: str) -> str:
 
 def read_raw_events(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> DataFrame:
     path = raw_path(tables_dir, "web_events")
-    return read_web_events(spark, path, "parquet", with_arrival=delivery_order)
+    return spread_small_input(read_web_events(spark, path, "parquet", with_arrival=delivery_order))
 
 
 def read_raw_spend(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> DataFrame:
@@ -214,8 +222,14 @@ def metrics_by_channel_and_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 79 checks of the build, one row each with its failure count."""
-    return quality.run_checks(open_models(spark, tables_dir).model)
+    """Build every model table, then run all 79 checks over the written tables.
+
+    Returns the written check results, one row per check with its failure count.
+    """
+    m = open_models(spark, tables_dir)
+    out_root = work_root(spark, "build")
+    full_build_tables(m.raw_events, m.raw_spend, m.channel_groups, out_root)
+    return read_table(spark, out_root, CHECK_RESULTS)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,3 +314,29 @@ def spend_gap_channel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.repeated_transactions(open_models(spark, tables_dir).stage_events)
+
+
+# Builds and loads -------------------------------------------------------------
+
+
+def full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all model tables and check results to a fresh build folder; return the report.
+
+    The folder is under the session's ``spark.checkpoint.dir``.
+    """
+    m = open_models(spark, tables_dir)
+    out_root = work_root(spark, "build")
+    built = full_build_tables(m.raw_events, m.raw_spend, m.channel_groups, out_root)
+    return built.marketing_performance
+
+
+def load_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw event export with its fixed schema into a raw events table."""
+    out_root = work_root(spark, "raw")
+    return load_raw_events(spark, raw_path(tables_dir, "web_events"), out_root, "parquet")
+
+
+def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the vendor spend file with its fixed schema into a raw spend table."""
+    out_root = work_root(spark, "raw")
+    return load_raw_spend(spark, raw_path(tables_dir, "ad_spend"), out_root, "parquet")

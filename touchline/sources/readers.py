@@ -121,3 +121,17 @@ def with_arrival_order(df: DataFrame) -> DataFrame:
         .withColumn(ARRIVAL, F.shiftleft(F.col("file_ordinal"), 40) + row_index)
         .drop("_file", "file_ordinal")
     )
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+
+    A small file with one row group scans as one task; cleaning it (nested
+    field reads, regex title casing) would then run on one core. Large inputs
+    already split into many partitions and pass through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
