@@ -20,9 +20,11 @@ from touchline.operators import profiling, quality
 from touchline.operators import sessions as session_ops
 from touchline.plans.build import CHECK_RESULTS, RAW_EVENTS, RAW_SPEND, load_raw_events, load_raw_spend
 from touchline.plans.build import full_build as full_build_tables
+from touchline.plans.incremental import IncrementalBuild, merge_event_batches
 from touchline.plans.models import Models, build_models
 from touchline.session import apply_job_conf
 from touchline.sources.tables import read_table, work_root
+from touchline.streaming import jobs as stream_jobs
 from touchline.sources.readers import (
     read_ad_spend,
     read_channel_groups,
@@ -340,3 +342,60 @@ def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the vendor spend file with its fixed schema into a raw spend table."""
     out_root = work_root(spark, "raw")
     return load_raw_spend(spark, raw_path(tables_dir, "ad_spend"), out_root, "parquet")
+
+
+# Incremental and streaming ----------------------------------------------------
+
+# Batches the incremental jobs split the raw tables into, in delivery order.
+DEFAULT_BATCHES = 3
+
+
+def merge_staged_events(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Merge raw events into the staged events table batch by batch, by event key."""
+    raw = read_raw_events(spark, tables_dir)
+    return merge_event_batches(raw, batches, work_root(spark, "merge"))
+
+
+def incremental_build(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Fold the raw tables into every model table batch by batch; return the final report."""
+    m = open_models(spark, tables_dir)
+    build = IncrementalBuild(spark, work_root(spark, "incremental"), m.channel_groups)
+    return build.run(m.raw_events, m.raw_spend, batches)
+
+
+def _stream_source(tables_dir: str, table: str) -> str:
+    # A brace glob names exactly the table's file or folder; file streams
+    # take a folder or glob, not a bare file path.
+    return posixpath.join(tables_dir.rstrip("/"), "{" + f"{table}.parquet" + "}")
+
+
+def stream_staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage raw events read as a stream; equals stage_events on the whole table."""
+    apply_job_conf(spark)
+    return stream_jobs.stream_staged_events(
+        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+    )
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions maintained from raw events read as a stream."""
+    apply_job_conf(spark)
+    return stream_jobs.stream_sessions(
+        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+    )
+
+
+def stream_channel_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily channel session counts maintained from raw events read as a stream."""
+    apply_job_conf(spark)
+    return stream_jobs.stream_channel_daily_sessions(
+        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+    )
+
+
+def stream_spend_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily channel spend maintained from vendor spend read as a stream."""
+    apply_job_conf(spark)
+    return stream_jobs.stream_spend_upsert(
+        spark, _stream_source(tables_dir, "ad_spend"), work_root(spark, "stream")
+    )
