@@ -212,7 +212,8 @@ def upsert_sessions(
     recomputed = sessionize(staged_all.join(affected, list(SESSION_KEY), "left_semi"))
     if previous is None:
         return recomputed, recomputed
-    kept = previous.join(affected, list(SESSION_KEY), "left_anti")
+    # A join on key names puts the keys first; restore the table's column order.
+    kept = previous.join(affected, list(SESSION_KEY), "left_anti").select(*recomputed.columns)
     return kept.unionByName(recomputed), recomputed
 
 
@@ -224,7 +225,8 @@ def upsert_credit(
     fresh = credit_ops.attribution_credit(journey_ops.journeys(affected_sessions))
     if previous is None:
         return fresh
-    return previous.join(users, "user_pseudo_id", "left_anti").unionByName(fresh)
+    kept = previous.join(users, "user_pseudo_id", "left_anti").select(*fresh.columns)
+    return kept.unionByName(fresh)
 
 
 def upsert_daily_sessions(

@@ -115,11 +115,14 @@ def with_arrival_order(df: DataFrame) -> DataFrame:
     ordinals = spark.createDataFrame(
         [(path, i) for i, path in enumerate(files)], "path string, file_ordinal long"
     ).select(_strip_scheme(F.col("path")).alias("_file"), "file_ordinal")
+    # Hidden metadata columns only resolve on the scan itself, so both fields
+    # are taken before the join.
     return (
         df.withColumn("_file", _strip_scheme(F.col("_metadata.file_path")))
+        .withColumn("_row", row_index)
         .join(F.broadcast(ordinals), "_file")
-        .withColumn(ARRIVAL, F.shiftleft(F.col("file_ordinal"), 40) + row_index)
-        .drop("_file", "file_ordinal")
+        .withColumn(ARRIVAL, F.shiftleft(F.col("file_ordinal"), 40) + F.col("_row"))
+        .drop("_file", "_row", "file_ordinal")
     )
 
 
