@@ -48,6 +48,7 @@ class Models:
     raw_spend: DataFrame
     channel_groups: DataFrame
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    checkpoint_sessions: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def _get(self, name: str, make) -> DataFrame:
@@ -67,7 +68,16 @@ class Models:
 
     @property
     def sessions(self) -> DataFrame:
-        return self._get("sessions", lambda: session_ops.sessionize(self.stage_events))
+        def make() -> DataFrame:
+            sessions = session_ops.sessionize(self.stage_events)
+            # Sessions feed journeys, daily rollups, dimensions and facts; each
+            # consumer prunes different columns, so without a materialised
+            # copy every one of them would re-stage and re-sessionize the
+            # events. A reliable checkpoint writes them once to the shared
+            # checkpoint folder and cuts the lineage.
+            return sessions.checkpoint(eager=True) if self.checkpoint_sessions else sessions
+
+        return self._get("sessions", make)
 
     @property
     def conversions(self) -> DataFrame:
@@ -160,5 +170,6 @@ def build_models(
     raw_spend: DataFrame,
     channel_groups: DataFrame,
     overrides: dict[str, DataFrame] | None = None,
+    checkpoint_sessions: bool = False,
 ) -> Models:
-    return Models(raw_events, raw_spend, channel_groups, dict(overrides or {}))
+    return Models(raw_events, raw_spend, channel_groups, dict(overrides or {}), checkpoint_sessions)

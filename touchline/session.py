@@ -69,3 +69,23 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         )
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registering a temporary one on a local master.
+
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder; only a
+    local session (tests, a laptop) falls back to a fresh temporary folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or (
+        spark.sparkContext.getCheckpointDir()
+    )
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+    import tempfile
+
+    return checkpoint_root(spark, tempfile.mkdtemp(prefix="touchline-"))

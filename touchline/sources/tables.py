@@ -9,12 +9,11 @@ same rows.
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import checkpoint_root
+from touchline.session import ensure_checkpoint_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,17 +43,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's intermediate tables and stream checkpoints.
 
     It lives under the shared folder the cluster names in
-    ``spark.checkpoint.dir``. When that is unset, which only happens on a
-    local master (tests, a laptop), a new temporary folder is registered as
-    the checkpoint folder first.
+    ``spark.checkpoint.dir``; see ``touchline.session.ensure_checkpoint_dir``.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.sparkContext.getCheckpointDir()
-    )
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(
-                "set spark.checkpoint.dir to a shared folder before running this job"
-            )
-        configured = checkpoint_root(spark, tempfile.mkdtemp(prefix="touchline-"))
-    return table_path(configured, f"touchline/{purpose}/{uuid.uuid4().hex}")
+    root = ensure_checkpoint_dir(spark)
+    return table_path(root, f"touchline/{purpose}/{uuid.uuid4().hex}")
