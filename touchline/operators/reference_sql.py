@@ -59,6 +59,75 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "param_key_coverage": (),
     "spend_gap_channel_days": ("marketing_performance", "spend_facts"),
     "repeated_transactions": ("stage_events",),
+    "check_not_null": (
+        "stage_events",
+        "stage_ad_spend",
+        "sessions",
+        "channel_daily_spend",
+        "channel_daily_sessions",
+        "attribution_credit",
+        "channel_dimension",
+        "date_dimension",
+        "session_facts",
+        "spend_facts",
+        "credit_facts",
+        "marketing_performance",
+    ),
+    "check_unique": (
+        "sessions",
+        "attribution_credit",
+        "channel_dimension",
+        "date_dimension",
+        "session_facts",
+        "credit_facts",
+    ),
+    "check_accepted_values": (
+        "stage_events",
+        "stage_ad_spend",
+        "attribution_credit",
+        "credit_facts",
+        "channel_dimension",
+        "marketing_performance",
+    ),
+    "check_relationships": (
+        "session_facts",
+        "spend_facts",
+        "credit_facts",
+        "marketing_performance",
+        "channel_dimension",
+        "date_dimension",
+    ),
+    "check_accepted_range": ("stage_ad_spend", "spend_facts"),
+    "check_unique_combination": (
+        "stage_events",
+        "stage_ad_spend",
+        "channel_daily_spend",
+        "channel_daily_sessions",
+        "spend_facts",
+        "marketing_performance",
+    ),
+    "check_credit_sums_to_one": ("attribution_credit",),
+    "check_attributed_revenue_matches": ("credit_facts", "session_facts"),
+    "check_session_facts_reconcile": ("session_facts", "sessions"),
+    "check_spend_facts_reconcile": ("spend_facts", "channel_daily_spend"),
+    "check_last_touch_matches_purchases": ("marketing_performance",),
+    "check_spine_complete": ("marketing_performance", "channel_dimension", "date_dimension"),
+    "check_report_totals": ("marketing_performance", "spend_facts", "session_facts", "credit_facts"),
+    "run_checks": (
+        "check_not_null",
+        "check_unique",
+        "check_accepted_values",
+        "check_relationships",
+        "check_accepted_range",
+        "check_unique_combination",
+        "check_credit_sums_to_one",
+        "check_attributed_revenue_matches",
+        "check_session_facts_reconcile",
+        "check_spend_facts_reconcile",
+        "check_last_touch_matches_purchases",
+        "check_spine_complete",
+        "check_report_totals",
+    ),
 }
 
 

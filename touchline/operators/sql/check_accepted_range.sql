@@ -1,0 +1,4 @@
+-- Values below the allowed minimum.
+SELECT 'stage_ad_spend' AS model, 'spend' AS column_name, (count(*) FILTER (WHERE spend < 0.0))::BIGINT AS failures FROM stage_ad_spend
+UNION ALL
+SELECT 'spend_facts' AS model, 'spend' AS column_name, (count(*) FILTER (WHERE spend < 0.0))::BIGINT AS failures FROM spend_facts

@@ -1,0 +1,18 @@
+-- Distinct non-NULL values outside each allowed list.
+SELECT 'stage_events' AS model, 'event_name' AS column_name, (SELECT count(DISTINCT event_name) FROM stage_events WHERE event_name IS NOT NULL AND event_name NOT IN ('session_start', 'page_view', 'view_item', 'add_to_cart', 'begin_checkout', 'add_shipping_info', 'add_payment_info', 'purchase'))::BIGINT AS failures
+UNION ALL
+SELECT 'stage_events' AS model, 'channel' AS column_name, (SELECT count(DISTINCT channel) FROM stage_events WHERE channel IS NOT NULL AND channel NOT IN ('Direct', 'Organic Search', 'Paid Search', 'Referral', 'Social', 'Email'))::BIGINT AS failures
+UNION ALL
+SELECT 'stage_events' AS model, 'currency' AS column_name, (SELECT count(DISTINCT currency) FROM stage_events WHERE currency IS NOT NULL AND currency NOT IN ('USD'))::BIGINT AS failures
+UNION ALL
+SELECT 'stage_ad_spend' AS model, 'channel' AS column_name, (SELECT count(DISTINCT channel) FROM stage_ad_spend WHERE channel IS NOT NULL AND channel NOT IN ('Organic Search', 'Paid Search', 'Referral', 'Social', 'Email'))::BIGINT AS failures
+UNION ALL
+SELECT 'attribution_credit' AS model, 'attribution_model' AS column_name, (SELECT count(DISTINCT attribution_model) FROM attribution_credit WHERE attribution_model IS NOT NULL AND attribution_model NOT IN ('first_touch', 'last_touch', 'linear', 'position_based'))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'attribution_model' AS column_name, (SELECT count(DISTINCT attribution_model) FROM credit_facts WHERE attribution_model IS NOT NULL AND attribution_model NOT IN ('first_touch', 'last_touch', 'linear', 'position_based'))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_name' AS column_name, (SELECT count(DISTINCT channel_name) FROM channel_dimension WHERE channel_name IS NOT NULL AND channel_name NOT IN ('Direct', 'Organic Search', 'Paid Search', 'Referral', 'Social', 'Email'))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_type' AS column_name, (SELECT count(DISTINCT channel_type) FROM channel_dimension WHERE channel_type IS NOT NULL AND channel_type NOT IN ('Paid', 'Unpaid'))::BIGINT AS failures
+UNION ALL
+SELECT 'marketing_performance' AS model, 'channel_type' AS column_name, (SELECT count(DISTINCT channel_type) FROM marketing_performance WHERE channel_type IS NOT NULL AND channel_type NOT IN ('Paid', 'Unpaid'))::BIGINT AS failures

@@ -1,0 +1,5 @@
+-- Conversion and model pairs whose credits do not add up to one.
+SELECT conversion_session_key, attribution_model, sum(credit) AS total_credit
+FROM attribution_credit
+GROUP BY conversion_session_key, attribution_model
+HAVING abs(sum(credit) - 1.0) > 0.0001

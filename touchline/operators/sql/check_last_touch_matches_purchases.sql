@@ -1,0 +1,4 @@
+-- Channel-days whose last-touch revenue differs from that day's purchase revenue.
+SELECT channel_key, date_day, purchase_revenue_usd, last_touch_revenue_usd
+FROM marketing_performance
+WHERE abs(purchase_revenue_usd - last_touch_revenue_usd) > 0.01

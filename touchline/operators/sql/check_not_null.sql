@@ -1,0 +1,76 @@
+-- NULL count of every required column.
+SELECT 'stage_events' AS model, 'event_name' AS column_name, (count(*) FILTER (WHERE event_name IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_events' AS model, 'event_date' AS column_name, (count(*) FILTER (WHERE event_date IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_events' AS model, 'event_timestamp' AS column_name, (count(*) FILTER (WHERE event_timestamp IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_events' AS model, 'ga_session_id' AS column_name, (count(*) FILTER (WHERE ga_session_id IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_events' AS model, 'channel' AS column_name, (count(*) FILTER (WHERE channel IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_events' AS model, 'country' AS column_name, (count(*) FILTER (WHERE country IS NULL))::BIGINT AS failures FROM stage_events
+UNION ALL
+SELECT 'stage_ad_spend' AS model, 'spend_date' AS column_name, (count(*) FILTER (WHERE spend_date IS NULL))::BIGINT AS failures FROM stage_ad_spend
+UNION ALL
+SELECT 'stage_ad_spend' AS model, 'channel' AS column_name, (count(*) FILTER (WHERE channel IS NULL))::BIGINT AS failures FROM stage_ad_spend
+UNION ALL
+SELECT 'sessions' AS model, 'session_key' AS column_name, (count(*) FILTER (WHERE session_key IS NULL))::BIGINT AS failures FROM sessions
+UNION ALL
+SELECT 'sessions' AS model, 'user_pseudo_id' AS column_name, (count(*) FILTER (WHERE user_pseudo_id IS NULL))::BIGINT AS failures FROM sessions
+UNION ALL
+SELECT 'sessions' AS model, 'session_start_ts' AS column_name, (count(*) FILTER (WHERE session_start_ts IS NULL))::BIGINT AS failures FROM sessions
+UNION ALL
+SELECT 'channel_daily_spend' AS model, 'spend_date' AS column_name, (count(*) FILTER (WHERE spend_date IS NULL))::BIGINT AS failures FROM channel_daily_spend
+UNION ALL
+SELECT 'channel_daily_spend' AS model, 'channel' AS column_name, (count(*) FILTER (WHERE channel IS NULL))::BIGINT AS failures FROM channel_daily_spend
+UNION ALL
+SELECT 'channel_daily_sessions' AS model, 'session_date' AS column_name, (count(*) FILTER (WHERE session_date IS NULL))::BIGINT AS failures FROM channel_daily_sessions
+UNION ALL
+SELECT 'channel_daily_sessions' AS model, 'channel' AS column_name, (count(*) FILTER (WHERE channel IS NULL))::BIGINT AS failures FROM channel_daily_sessions
+UNION ALL
+SELECT 'attribution_credit' AS model, 'credit_key' AS column_name, (count(*) FILTER (WHERE credit_key IS NULL))::BIGINT AS failures FROM attribution_credit
+UNION ALL
+SELECT 'attribution_credit' AS model, 'channel' AS column_name, (count(*) FILTER (WHERE channel IS NULL))::BIGINT AS failures FROM attribution_credit
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_key' AS column_name, (count(*) FILTER (WHERE channel_key IS NULL))::BIGINT AS failures FROM channel_dimension
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_name' AS column_name, (count(*) FILTER (WHERE channel_name IS NULL))::BIGINT AS failures FROM channel_dimension
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_type' AS column_name, (count(*) FILTER (WHERE channel_type IS NULL))::BIGINT AS failures FROM channel_dimension
+UNION ALL
+SELECT 'date_dimension' AS model, 'date_day' AS column_name, (count(*) FILTER (WHERE date_day IS NULL))::BIGINT AS failures FROM date_dimension
+UNION ALL
+SELECT 'session_facts' AS model, 'session_key' AS column_name, (count(*) FILTER (WHERE session_key IS NULL))::BIGINT AS failures FROM session_facts
+UNION ALL
+SELECT 'session_facts' AS model, 'channel_key' AS column_name, (count(*) FILTER (WHERE channel_key IS NULL))::BIGINT AS failures FROM session_facts
+UNION ALL
+SELECT 'session_facts' AS model, 'session_date' AS column_name, (count(*) FILTER (WHERE session_date IS NULL))::BIGINT AS failures FROM session_facts
+UNION ALL
+SELECT 'spend_facts' AS model, 'channel_key' AS column_name, (count(*) FILTER (WHERE channel_key IS NULL))::BIGINT AS failures FROM spend_facts
+UNION ALL
+SELECT 'spend_facts' AS model, 'spend_date' AS column_name, (count(*) FILTER (WHERE spend_date IS NULL))::BIGINT AS failures FROM spend_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'credit_key' AS column_name, (count(*) FILTER (WHERE credit_key IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'conversion_session_key' AS column_name, (count(*) FILTER (WHERE conversion_session_key IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'touch_session_key' AS column_name, (count(*) FILTER (WHERE touch_session_key IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'channel_key' AS column_name, (count(*) FILTER (WHERE channel_key IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'touch_date' AS column_name, (count(*) FILTER (WHERE touch_date IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'credit_facts' AS model, 'attribution_model' AS column_name, (count(*) FILTER (WHERE attribution_model IS NULL))::BIGINT AS failures FROM credit_facts
+UNION ALL
+SELECT 'marketing_performance' AS model, 'channel_key' AS column_name, (count(*) FILTER (WHERE channel_key IS NULL))::BIGINT AS failures FROM marketing_performance
+UNION ALL
+SELECT 'marketing_performance' AS model, 'date_day' AS column_name, (count(*) FILTER (WHERE date_day IS NULL))::BIGINT AS failures FROM marketing_performance
+UNION ALL
+SELECT 'marketing_performance' AS model, 'channel_name' AS column_name, (count(*) FILTER (WHERE channel_name IS NULL))::BIGINT AS failures FROM marketing_performance
+UNION ALL
+SELECT 'marketing_performance' AS model, 'channel_type' AS column_name, (count(*) FILTER (WHERE channel_type IS NULL))::BIGINT AS failures FROM marketing_performance
+UNION ALL
+SELECT 'marketing_performance' AS model, 'sessions' AS column_name, (count(*) FILTER (WHERE sessions IS NULL))::BIGINT AS failures FROM marketing_performance
+UNION ALL
+SELECT 'marketing_performance' AS model, 'purchase_revenue_usd' AS column_name, (count(*) FILTER (WHERE purchase_revenue_usd IS NULL))::BIGINT AS failures FROM marketing_performance

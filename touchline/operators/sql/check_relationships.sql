@@ -1,0 +1,20 @@
+-- Child rows whose key no parent row holds.
+SELECT 'session_facts' AS model, 'channel_key' AS column_name, (SELECT count(*) FROM session_facts c WHERE c.channel_key IS NOT NULL AND c.channel_key NOT IN (SELECT p.channel_key FROM channel_dimension p WHERE p.channel_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'session_facts' AS model, 'session_date' AS column_name, (SELECT count(*) FROM session_facts c WHERE c.session_date IS NOT NULL AND c.session_date NOT IN (SELECT p.date_day FROM date_dimension p WHERE p.date_day IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'spend_facts' AS model, 'channel_key' AS column_name, (SELECT count(*) FROM spend_facts c WHERE c.channel_key IS NOT NULL AND c.channel_key NOT IN (SELECT p.channel_key FROM channel_dimension p WHERE p.channel_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'spend_facts' AS model, 'spend_date' AS column_name, (SELECT count(*) FROM spend_facts c WHERE c.spend_date IS NOT NULL AND c.spend_date NOT IN (SELECT p.date_day FROM date_dimension p WHERE p.date_day IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'conversion_session_key' AS column_name, (SELECT count(*) FROM credit_facts c WHERE c.conversion_session_key IS NOT NULL AND c.conversion_session_key NOT IN (SELECT p.session_key FROM session_facts p WHERE p.session_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'touch_session_key' AS column_name, (SELECT count(*) FROM credit_facts c WHERE c.touch_session_key IS NOT NULL AND c.touch_session_key NOT IN (SELECT p.session_key FROM session_facts p WHERE p.session_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'channel_key' AS column_name, (SELECT count(*) FROM credit_facts c WHERE c.channel_key IS NOT NULL AND c.channel_key NOT IN (SELECT p.channel_key FROM channel_dimension p WHERE p.channel_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'touch_date' AS column_name, (SELECT count(*) FROM credit_facts c WHERE c.touch_date IS NOT NULL AND c.touch_date NOT IN (SELECT p.date_day FROM date_dimension p WHERE p.date_day IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'marketing_performance' AS model, 'channel_key' AS column_name, (SELECT count(*) FROM marketing_performance c WHERE c.channel_key IS NOT NULL AND c.channel_key NOT IN (SELECT p.channel_key FROM channel_dimension p WHERE p.channel_key IS NOT NULL))::BIGINT AS failures
+UNION ALL
+SELECT 'marketing_performance' AS model, 'date_day' AS column_name, (SELECT count(*) FROM marketing_performance c WHERE c.date_day IS NOT NULL AND c.date_day NOT IN (SELECT p.date_day FROM date_dimension p WHERE p.date_day IS NOT NULL))::BIGINT AS failures

@@ -1,0 +1,6 @@
+-- A row when the session fact lost, added or changed sessions or revenue.
+WITH f AS (SELECT count(*) AS n, sum(purchase_revenue_usd) AS r FROM session_facts),
+s AS (SELECT count(*) AS n, sum(purchase_revenue_usd) AS r FROM sessions)
+SELECT f.n::BIGINT AS fact_rows, s.n::BIGINT AS source_rows, f.r AS fact_revenue, s.r AS source_revenue
+FROM f, s
+WHERE f.n <> s.n OR abs(f.r - s.r) > 0.001

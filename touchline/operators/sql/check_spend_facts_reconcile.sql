@@ -1,0 +1,6 @@
+-- A row when the spend fact lost, added or changed rows or spend (NULL as 0).
+WITH f AS (SELECT count(*) AS n, coalesce(sum(spend), 0.0) AS s FROM spend_facts),
+d AS (SELECT count(*) AS n, coalesce(sum(spend), 0.0) AS s FROM channel_daily_spend)
+SELECT f.n::BIGINT AS fact_rows, d.n::BIGINT AS source_rows, f.s AS fact_spend, d.s AS source_spend
+FROM f, d
+WHERE f.n <> d.n OR abs(f.s - d.s) > 0.001

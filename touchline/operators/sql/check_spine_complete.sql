@@ -1,0 +1,6 @@
+-- A row unless the report has one row per channel per day.
+SELECT actual_rows, expected_rows FROM (
+    SELECT (SELECT count(*) FROM marketing_performance)::BIGINT AS actual_rows,
+           ((SELECT count(*) FROM channel_dimension) * (SELECT count(*) FROM date_dimension))::BIGINT AS expected_rows
+)
+WHERE actual_rows <> expected_rows

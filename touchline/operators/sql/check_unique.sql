@@ -1,0 +1,14 @@
+-- Distinct non-NULL values seen more than once.
+SELECT 'sessions' AS model, 'session_key' AS column_name, (SELECT count(*) FROM (SELECT session_key FROM sessions WHERE session_key IS NOT NULL GROUP BY session_key HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'attribution_credit' AS model, 'credit_key' AS column_name, (SELECT count(*) FROM (SELECT credit_key FROM attribution_credit WHERE credit_key IS NOT NULL GROUP BY credit_key HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_key' AS column_name, (SELECT count(*) FROM (SELECT channel_key FROM channel_dimension WHERE channel_key IS NOT NULL GROUP BY channel_key HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_dimension' AS model, 'channel_name' AS column_name, (SELECT count(*) FROM (SELECT channel_name FROM channel_dimension WHERE channel_name IS NOT NULL GROUP BY channel_name HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'date_dimension' AS model, 'date_day' AS column_name, (SELECT count(*) FROM (SELECT date_day FROM date_dimension WHERE date_day IS NOT NULL GROUP BY date_day HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'session_facts' AS model, 'session_key' AS column_name, (SELECT count(*) FROM (SELECT session_key FROM session_facts WHERE session_key IS NOT NULL GROUP BY session_key HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'credit_facts' AS model, 'credit_key' AS column_name, (SELECT count(*) FROM (SELECT credit_key FROM credit_facts WHERE credit_key IS NOT NULL GROUP BY credit_key HAVING count(*) > 1))::BIGINT AS failures

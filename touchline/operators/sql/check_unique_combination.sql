@@ -1,0 +1,12 @@
+-- Key tuples seen more than once, NULLs equal.
+SELECT 'stage_events' AS model, 'user_pseudo_id,ga_session_id,event_name,event_timestamp' AS column_name, (SELECT count(*) FROM (SELECT user_pseudo_id, ga_session_id, event_name, event_timestamp FROM stage_events GROUP BY user_pseudo_id, ga_session_id, event_name, event_timestamp HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'stage_ad_spend' AS model, 'spend_date,channel,campaign' AS column_name, (SELECT count(*) FROM (SELECT spend_date, channel, campaign FROM stage_ad_spend GROUP BY spend_date, channel, campaign HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_daily_spend' AS model, 'spend_date,channel' AS column_name, (SELECT count(*) FROM (SELECT spend_date, channel FROM channel_daily_spend GROUP BY spend_date, channel HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'channel_daily_sessions' AS model, 'session_date,channel' AS column_name, (SELECT count(*) FROM (SELECT session_date, channel FROM channel_daily_sessions GROUP BY session_date, channel HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'spend_facts' AS model, 'spend_date,channel_key' AS column_name, (SELECT count(*) FROM (SELECT spend_date, channel_key FROM spend_facts GROUP BY spend_date, channel_key HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL
+SELECT 'marketing_performance' AS model, 'date_day,channel_key' AS column_name, (SELECT count(*) FROM (SELECT date_day, channel_key FROM marketing_performance GROUP BY date_day, channel_key HAVING count(*) > 1))::BIGINT AS failures

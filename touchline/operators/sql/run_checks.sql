@@ -1,0 +1,26 @@
+-- Every check with its failure count.
+SELECT 'not_null' AS "check", model, column_name, failures FROM check_not_null
+UNION ALL
+SELECT 'unique' AS "check", model, column_name, failures FROM check_unique
+UNION ALL
+SELECT 'accepted_values' AS "check", model, column_name, failures FROM check_accepted_values
+UNION ALL
+SELECT 'relationships' AS "check", model, column_name, failures FROM check_relationships
+UNION ALL
+SELECT 'accepted_range' AS "check", model, column_name, failures FROM check_accepted_range
+UNION ALL
+SELECT 'unique_combination' AS "check", model, column_name, failures FROM check_unique_combination
+UNION ALL
+SELECT 'credit_sums_to_one', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_credit_sums_to_one)::BIGINT
+UNION ALL
+SELECT 'attributed_revenue_matches', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_attributed_revenue_matches)::BIGINT
+UNION ALL
+SELECT 'session_facts_reconcile', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_session_facts_reconcile)::BIGINT
+UNION ALL
+SELECT 'spend_facts_reconcile', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_spend_facts_reconcile)::BIGINT
+UNION ALL
+SELECT 'last_touch_matches_purchases', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_last_touch_matches_purchases)::BIGINT
+UNION ALL
+SELECT 'spine_complete', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_spine_complete)::BIGINT
+UNION ALL
+SELECT 'report_totals', NULL::VARCHAR, NULL::VARCHAR, (SELECT count(*) FROM check_report_totals)::BIGINT

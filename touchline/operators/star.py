@@ -105,10 +105,12 @@ def calendar_days(daily_sessions: DataFrame, daily_spend: DataFrame):
     values, so the calendar can be generated next to any row without a join.
     An empty source is ignored; both empty gives NULL, which explodes to no rows.
     """
-    bounds = _calendar_bounds(daily_sessions, daily_spend)
-    start = bounds.select("start_date").scalar()
-    end = bounds.select("end_date").scalar()
-    return F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
+    bounds = (
+        _calendar_bounds(daily_sessions, daily_spend)
+        .select(F.struct("start_date", "end_date").alias("bounds"))
+        .scalar()
+    )
+    return F.sequence(bounds["start_date"], bounds["end_date"], F.expr("INTERVAL 1 DAY"))
 
 
 def date_dimension(daily_sessions: DataFrame, daily_spend: DataFrame) -> DataFrame:

@@ -238,20 +238,32 @@ def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out_root, CHECK_RESULTS)
 
 
+def _written_models(spark: SparkSession, tables_dir: str) -> Models:
+    """Build and write every model table once, then read them back for checking.
+
+    Checks read many models, each several times; reading written tables
+    keeps each model computed once.
+    """
+    m = open_models(spark, tables_dir)
+    return full_build_tables(
+        m.raw_events, m.raw_spend, m.channel_groups, work_root(spark, "build"), with_checks=False
+    )
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(open_models(spark, tables_dir).model)
+    return quality.check_not_null(_written_models(spark, tables_dir).model)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique(open_models(spark, tables_dir).model)
+    return quality.check_unique(_written_models(spark, tables_dir).model)
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_accepted_values(open_models(spark, tables_dir).model)
+    return quality.check_accepted_values(_written_models(spark, tables_dir).model)
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_relationships(open_models(spark, tables_dir).model)
+    return quality.check_relationships(_written_models(spark, tables_dir).model)
 
 
 def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +271,7 @@ def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique_combination(open_models(spark, tables_dir).model)
+    return quality.check_unique_combination(_written_models(spark, tables_dir).model)
 
 
 def check_credit_sums_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,11 +297,11 @@ def check_last_touch_matches_purchases(spark: SparkSession, tables_dir: str) ->
 
 
 def check_spine_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.custom_check(open_models(spark, tables_dir).model, "spine_complete")
+    return quality.custom_check(_written_models(spark, tables_dir).model, "spine_complete")
 
 
 def check_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.custom_check(open_models(spark, tables_dir).model, "report_totals")
+    return quality.custom_check(_written_models(spark, tables_dir).model, "report_totals")
 
 
 # Profiles ---------------------------------------------------------------------
