@@ -22,7 +22,7 @@ from touchline.plans.build import CHECK_RESULTS, RAW_EVENTS, RAW_SPEND, load_raw
 from touchline.plans.build import full_build as full_build_tables
 from touchline.plans.incremental import IncrementalBuild, merge_event_batches
 from touchline.plans.models import Models, build_models
-from touchline.session import apply_job_conf, ensure_checkpoint_dir
+from touchline.session import apply_job_conf
 from touchline.sources.tables import read_table, work_root
 from touchline.streaming import jobs as stream_jobs
 from touchline.sources.readers import (
@@ -50,18 +50,18 @@ def read_raw_spend(spark: SparkSession, tables_dir: str, delivery_order: bool =
 def open_models(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> Models:
     """The model DAG over the raw tables in ``tables_dir``.
 
-    Sessions are checkpointed on first use (see ``Models.sessions``).
+    Sessions are written once, on first use, to a fresh folder under the
+    session's checkpoint folder (see ``Models.sessions``).
 
     With ``delivery_order`` (the default) staging keeps the first delivered
     copy of a repeated key; without it, the smallest copy by content.
     """
     apply_job_conf(spark)
-    ensure_checkpoint_dir(spark)
     return build_models(
         read_raw_events(spark, tables_dir, delivery_order),
         read_raw_spend(spark, tables_dir, delivery_order),
         read_channel_groups(spark, raw_path(tables_dir, "channel_groups"), "parquet"),
-        checkpoint_sessions=True,
+        materialize_root=work_root(spark, "job"),
     )
 
 

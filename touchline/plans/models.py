@@ -16,6 +16,7 @@ from touchline.operators import credit as credit_ops
 from touchline.operators import journeys as journey_ops
 from touchline.operators import sessions as session_ops
 from touchline.operators import staging, star
+from touchline.sources.tables import read_table, write_table
 
 # Build order; every model depends only on models before it.
 MODEL_NAMES = (
@@ -48,7 +49,7 @@ class Models:
     raw_spend: DataFrame
     channel_groups: DataFrame
     overrides: dict[str, DataFrame] = field(default_factory=dict)
-    checkpoint_sessions: bool = False
+    materialize_root: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def _get(self, name: str, make) -> DataFrame:
@@ -70,12 +71,15 @@ class Models:
     def sessions(self) -> DataFrame:
         def make() -> DataFrame:
             sessions = session_ops.sessionize(self.stage_events)
+            if self.materialize_root is None:
+                return sessions
             # Sessions feed journeys, daily rollups, dimensions and facts; each
             # consumer prunes different columns, so without a materialised
             # copy every one of them would re-stage and re-sessionize the
-            # events. A reliable checkpoint writes them once to the shared
-            # checkpoint folder and cuts the lineage.
-            return sessions.checkpoint(eager=True) if self.checkpoint_sessions else sessions
+            # events. Writing them once as Parquet cuts the lineage and lets
+            # each consumer read only its columns.
+            write_table(sessions, self.materialize_root, "sessions")
+            return read_table(sessions.sparkSession, self.materialize_root, "sessions")
 
         return self._get("sessions", make)
 
@@ -170,6 +174,11 @@ def build_models(
     raw_spend: DataFrame,
     channel_groups: DataFrame,
     overrides: dict[str, DataFrame] | None = None,
-    checkpoint_sessions: bool = False,
+    materialize_root: str | None = None,
 ) -> Models:
-    return Models(raw_events, raw_spend, channel_groups, dict(overrides or {}), checkpoint_sessions)
+    """The model DAG over raw inputs.
+
+    With ``materialize_root``, sessions are written there once on first use
+    and read back by every consumer.
+    """
+    return Models(raw_events, raw_spend, channel_groups, dict(overrides or {}), materialize_root)
