@@ -78,3 +78,17 @@ def test_parquet_reader_applies_fixed_schema(spark, scratch):
     df = read_web_events(spark, path)
     assert df.columns[-1] == "items"
     assert df.where(F.col("geo").isNotNull()).count() == 0
+
+
+def test_views_and_table_writes(spark, scratch):
+    from touchline.plans.build import register_views, write_tables
+    from touchline.plans.models import build_models
+
+    m = build_models(golden.events_df(spark), golden.spend_df(spark), golden.groups_df(spark))
+    register_views(m)
+    assert spark.sql("SELECT count(*) AS n FROM stage_events").first()["n"] == 9
+    assert spark.sql("SELECT count(*) AS n FROM stage_ad_spend").first()["n"] == 6
+    paths = write_tables(m, scratch, ("sessions", "channel_dimension"))
+    assert spark.read.parquet(paths["sessions"]).count() == 7
+    write_tables(m, scratch, ("sessions",))
+    assert spark.read.parquet(paths["sessions"]).count() == 7
