@@ -59,6 +59,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "param_key_coverage": (),
     "spend_gap_channel_days": ("marketing_performance", "spend_facts"),
     "repeated_transactions": ("stage_events",),
+    "funnel_by_channel": ("stage_events", "sessions"),
     "check_not_null": (
         "stage_events",
         "stage_ad_spend",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import micros_to_timestamp, parse_compact_date
+from touchline.schemas import FUNNEL_EVENTS
 
 SESSION_COLUMNS = (
     "session_key",
@@ -187,3 +188,37 @@ def approx_channel_users(sessions: DataFrame, lg_k: int = USER_SKETCH_LG_K) -> D
             "sessions",
         )
     )
+
+
+def funnel_by_channel(staged: DataFrame, sessions: DataFrame, steps: tuple[str, ...] | None = None) -> DataFrame:
+    """Sessions per session day and channel that reached each funnel step.
+
+    A session reaches a step when it has at least one event of that name.
+    Step flags are one hash aggregation per session (partial aggregation
+    before the shuffle); they are joined to the sessions on the session key
+    for day and channel, counted per (day, channel) and turned into one row
+    per step with ``inline``, zero counts included.
+    """
+    steps = steps or FUNNEL_EVENTS
+    flags = identified_events(staged).groupBy("user_pseudo_id", "ga_session_id").agg(
+        *[F.bool_or(F.col("event_name") == F.lit(step)).alias(f"_s{i}") for i, step in enumerate(steps)]
+    )
+    per_group = (
+        flags.join(
+            sessions.select("user_pseudo_id", "ga_session_id", "session_date", "channel"),
+            ["user_pseudo_id", "ga_session_id"],
+        )
+        .groupBy("session_date", "channel")
+        .agg(*[F.count_if(F.col(f"_s{i}")).alias(f"_n{i}") for i in range(len(steps))])
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).cast("long").alias("step_number"),
+                F.lit(step).alias("funnel_step"),
+                F.col(f"_n{i}").cast("long").alias("sessions"),
+            )
+            for i, step in enumerate(steps)
+        ]
+    )
+    return per_group.select("session_date", "channel", F.inline(rows))

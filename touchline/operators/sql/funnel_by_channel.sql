@@ -1,0 +1,35 @@
+-- Sessions per session day and channel reaching each funnel step.
+WITH f AS (
+    SELECT user_pseudo_id, ga_session_id,
+           bool_or(event_name = 'session_start') AS s0,
+           bool_or(event_name = 'page_view') AS s1,
+           bool_or(event_name = 'view_item') AS s2,
+           bool_or(event_name = 'add_to_cart') AS s3,
+           bool_or(event_name = 'begin_checkout') AS s4,
+           bool_or(event_name = 'add_shipping_info') AS s5,
+           bool_or(event_name = 'add_payment_info') AS s6,
+           bool_or(event_name = 'purchase') AS s7
+    FROM stage_events
+    WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+    GROUP BY user_pseudo_id, ga_session_id
+),
+j AS (
+    SELECT s.session_date, s.channel, f.*
+    FROM f JOIN sessions s
+      ON s.user_pseudo_id = f.user_pseudo_id AND s.ga_session_id = f.ga_session_id
+)
+SELECT session_date, channel, 1::BIGINT AS step_number, 'session_start' AS funnel_step, (count(*) FILTER (WHERE s0))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 2::BIGINT AS step_number, 'page_view' AS funnel_step, (count(*) FILTER (WHERE s1))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 3::BIGINT AS step_number, 'view_item' AS funnel_step, (count(*) FILTER (WHERE s2))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 4::BIGINT AS step_number, 'add_to_cart' AS funnel_step, (count(*) FILTER (WHERE s3))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 5::BIGINT AS step_number, 'begin_checkout' AS funnel_step, (count(*) FILTER (WHERE s4))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 6::BIGINT AS step_number, 'add_shipping_info' AS funnel_step, (count(*) FILTER (WHERE s5))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 7::BIGINT AS step_number, 'add_payment_info' AS funnel_step, (count(*) FILTER (WHERE s6))::BIGINT AS sessions FROM j GROUP BY session_date, channel
+UNION ALL
+SELECT session_date, channel, 8::BIGINT AS step_number, 'purchase' AS funnel_step, (count(*) FILTER (WHERE s7))::BIGINT AS sessions FROM j GROUP BY session_date, channel

@@ -166,6 +166,12 @@ def approx_channel_daily_users(spark: SparkSession, tables_dir: str) -> DataFram
     return session_ops.approx_channel_daily_users(open_models(spark, tables_dir).sessions)
 
 
+def funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day and channel reaching each of the eight funnel steps."""
+    m = open_models(spark, tables_dir)
+    return session_ops.funnel_by_channel(m.stage_events, m.sessions)
+
+
 def approx_channel_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_ops.approx_channel_users(open_models(spark, tables_dir).sessions)
 
