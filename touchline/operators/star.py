@@ -64,10 +64,12 @@ def channel_dimension(
 ) -> DataFrame:
     """Every channel seen in sessions or spend, NULL included, with key, type and flags.
 
-    The two channel lists are tagged, unioned and aggregated once, which gives
-    the distinct list and both presence flags without self-joins. A NULL
-    channel equals nothing, so both of its flags are false and its type is
-    Unmapped.
+    Only the ``channel`` column of the two inputs is read, so the daily
+    rollups or the session and staged spend tables they are built from give
+    the same dimension. The two channel lists are tagged, unioned and
+    aggregated once, which gives the distinct list and both presence flags
+    without self-joins. A NULL channel equals nothing, so both of its flags
+    are false and its type is Unmapped.
     """
     seen = (
         daily_sessions.select("channel", F.lit(True).alias("_s"), F.lit(False).alias("_p"))
@@ -91,7 +93,11 @@ def channel_dimension(
 
 
 def _calendar_bounds(daily_sessions: DataFrame, daily_spend: DataFrame) -> DataFrame:
-    """One row: the first and last date over both sources (NULLs if both empty)."""
+    """One row: the first and last date over both sources (NULLs if both empty).
+
+    Reads ``session_date`` of the first input and ``spend_date`` of the
+    second: the daily rollups or the tables they are built from.
+    """
     dates = daily_sessions.select(F.col("session_date").alias("d")).unionByName(
         daily_spend.select(F.col("spend_date").alias("d"))
     )

@@ -113,21 +113,21 @@ class Models:
     def channel_dimension(self) -> DataFrame:
         return self._get(
             "channel_dimension",
-            lambda: star.channel_dimension(
-                self.channel_daily_sessions, self.channel_daily_spend, self.channel_groups
-            ),
+            # Sessions and staged spend hold exactly the channel values their
+            # daily rollups group by, without the rollups' distinct-user work.
+            lambda: star.channel_dimension(self.sessions, self.stage_ad_spend, self.channel_groups),
         )
 
     @property
     def calendar(self):
         """Array column of every calendar day (see ``star.calendar_days``)."""
-        return star.calendar_days(self.channel_daily_sessions, self.channel_daily_spend)
+        return star.calendar_days(self.sessions, self.stage_ad_spend)
 
     @property
     def date_dimension(self) -> DataFrame:
         return self._get(
             "date_dimension",
-            lambda: star.date_dimension(self.channel_daily_sessions, self.channel_daily_spend),
+            lambda: star.date_dimension(self.sessions, self.stage_ad_spend),
         )
 
     @property
