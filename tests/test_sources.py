@@ -92,3 +92,30 @@ def test_views_and_table_writes(spark, scratch):
     assert spark.read.parquet(paths["sessions"]).count() == 7
     write_tables(m, scratch, ("sessions",))
     assert spark.read.parquet(paths["sessions"]).count() == 7
+
+
+def test_full_build_fails_before_writing_on_bad_date(spark, scratch):
+    import pytest
+
+    from touchline.plans.build import full_build
+
+    rows = golden.golden_event_rows()
+    rows.append(golden.event("u6", 1, golden.micros(6, 4, 0, 0), "page_view", "Social", date="20240231"))
+    out = os.path.join(scratch, "marts")
+    with pytest.raises(ValueError):
+        full_build(golden.events_df(spark, rows), golden.spend_df(spark), golden.groups_df(spark), out)
+    assert not os.path.exists(out)
+
+
+def test_full_build_rerun_gives_identical_tables(spark, scratch):
+    from touchline.plans.build import CHECK_RESULTS, full_build
+    from touchline.plans.models import MODEL_NAMES
+
+    out = os.path.join(scratch, "marts")
+    args = (golden.events_df(spark), golden.spend_df(spark), golden.groups_df(spark), out)
+    full_build(*args)
+    first = {n: _multiset(spark.read.parquet(os.path.join(out, n))) for n in MODEL_NAMES}
+    full_build(*args)
+    second = {n: _multiset(spark.read.parquet(os.path.join(out, n))) for n in MODEL_NAMES}
+    assert first == second
+    assert spark.read.parquet(os.path.join(out, CHECK_RESULTS)).count() == 79
