@@ -25,7 +25,7 @@ facts, the report, the checks) are recomputed from the current versions.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -101,18 +101,53 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Partition column of the staged stores: a day number (days since 1970-01-01).
+DAY = "day"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def micros_day(micros: Column) -> Column:
+    """Day number of an epoch-microsecond instant (UTC)."""
+    return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("long")
+
+
+def event_day() -> Column:
+    """Day of a staged event, from its timestamp; repeated copies share it."""
+    return micros_day(F.col("event_timestamp"))
+
+
+def spend_day() -> Column:
+    """Day of a staged spend row, from its date."""
+    return F.datediff(F.col("spend_date"), F.lit("1970-01-01").cast("date")).cast("long")
+
+
 @dataclass
 class BatchStore:
-    """Append-only table with one folder per batch."""
+    """Append-only table with one folder per batch, partitioned by day inside it.
+
+    The day is a function of the row's key (``day``), so every copy of a key
+    lands in the same day partition and a batch only needs to read the days
+    it touches.
+    """
 
     spark: SparkSession
     path: str
+    day: Callable[[], Column]
 
     def batch_path(self, batch: int) -> str:
         return posixpath.join(self.path, f"batch={batch}")
 
-    def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-        """Rows of batches ``< before`` or ``<= upto``; None when nothing is stored."""
+    def read(
+        self,
+        before: int | None = None,
+        upto: int | None = None,
+        days: list[int] | None = None,
+    ) -> DataFrame | None:
+        """Rows of batches ``< before`` or ``<= upto``, of ``days`` only if given.
+
+        Batch and day are partition columns, so both filters prune folders
+        instead of reading them. None when nothing is stored.
+        """
         df = _read_if_present(self.spark, self.path)
         if df is None:
             return None
@@ -120,10 +155,51 @@ class BatchStore:
             df = df.where(F.col("batch") < before)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
-        return df.drop("batch")
+        if days is not None:
+            df = df.where(F.col(DAY).isin(days))
+        return df.drop("batch", DAY)
 
-    def write(self, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(self.batch_path(batch))
+    def write(self, df: DataFrame, batch: int) -> DataFrame:
+        """Replace batch ``batch``'s folder with ``df``; return the rows read back.
+
+        The read uses the written schema, so a batch with no new rows (which
+        leaves no day folders) reads back as an empty table.
+        """
+        with_day = df.withColumn(DAY, self.day())
+        with_day.write.mode("overwrite").partitionBy(DAY).parquet(self.batch_path(batch))
+        return self.spark.read.schema(with_day.schema).parquet(self.batch_path(batch)).drop(DAY)
+
+    def days_of(self, df: DataFrame) -> list[int]:
+        """The distinct days of ``df``'s rows: at most one value per calendar day."""
+        return sorted(r[0] for r in df.select(self.day().alias(DAY)).distinct().collect())
+
+
+def session_days(
+    store: BatchStore, new_events: DataFrame, previous: DataFrame | None, affected: DataFrame
+) -> list[int]:
+    """Days holding any staged event of the affected sessions.
+
+    Those are the days of the batch's new events plus, for sessions that
+    existed before, every day between their previous start and end: all their
+    earlier events lie in that span. Reading only these day partitions keeps
+    a batch's work proportional to what it touches, not to the history.
+    """
+    days = set(store.days_of(new_events))
+    if previous is not None:
+        spans = (
+            previous.join(affected, list(SESSION_KEY), "left_semi")
+            .select(
+                F.explode(
+                    F.sequence(
+                        micros_day(F.unix_micros("session_start_ts")),
+                        micros_day(F.unix_micros("session_end_ts")),
+                    )
+                ).alias(DAY)
+            )
+            .distinct()
+        )
+        days.update(r[0] for r in spans.collect())
+    return sorted(days)
 
 
 @dataclass
@@ -192,14 +268,14 @@ def merge_new_keys(
     A key already present keeps its earlier row; a repeated or replayed batch
     therefore writes nothing new.
     """
-    earlier = store.read(before=batch)
+    # A repeated key has the same day, so only the batch's own days can hold it.
+    earlier = store.read(before=batch, days=store.days_of(batch_staged))
     fresh = batch_staged
     if earlier is not None:
         fresh = null_safe_join(batch_staged, earlier.select(*keys), keys, "left_anti")
     if ARRIVAL in fresh.columns:
         fresh = fresh.drop(ARRIVAL)
-    store.write(fresh, batch)
-    return store.spark.read.parquet(store.batch_path(batch))
+    return store.write(fresh, batch)
 
 
 def upsert_sessions(
@@ -266,8 +342,8 @@ class IncrementalBuild:
     channel_groups: DataFrame
 
     def __post_init__(self) -> None:
-        self.events = BatchStore(self.spark, posixpath.join(self.root, "stage_events"))
-        self.spend = BatchStore(self.spark, posixpath.join(self.root, "stage_ad_spend"))
+        self.events = BatchStore(self.spark, posixpath.join(self.root, "stage_events"), event_day)
+        self.spend = BatchStore(self.spark, posixpath.join(self.root, "stage_ad_spend"), spend_day)
         self.log = BatchLog(self.spark, posixpath.join(self.root, "_log"))
 
     def applied_batches(self) -> list[int]:
@@ -307,13 +383,15 @@ class IncrementalBuild:
         staged_events = self.events.read(upto=batch)
         staged_spend = self.spend.read(upto=batch)
 
-        affected = (
-            new_events.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
-            .select(*SESSION_KEY)
-            .distinct()
+        identified = new_events.where(
+            F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
         )
+        affected = identified.select(*SESSION_KEY).distinct()
         previous_sessions = versions.read("sessions")
-        sessions_df, recomputed = upsert_sessions(previous_sessions, staged_events, affected)
+        touched = self.events.read(
+            upto=batch, days=session_days(self.events, identified, previous_sessions, affected)
+        )
+        sessions_df, recomputed = upsert_sessions(previous_sessions, touched, affected)
         sessions_df = versions.write("sessions", sessions_df, batch)
 
         users = affected.select("user_pseudo_id").distinct()
@@ -335,7 +413,11 @@ class IncrementalBuild:
         )
         daily_spend = versions.write(
             "channel_daily_spend",
-            upsert_daily_spend(versions.read("channel_daily_spend"), staged_spend, new_spend),
+            upsert_daily_spend(
+                versions.read("channel_daily_spend"),
+                self.spend.read(upto=batch, days=self.spend.days_of(new_spend)),
+                new_spend,
+            ),
             batch,
         )
 
@@ -405,7 +487,7 @@ def merge_event_batches(raw_events: DataFrame, batches: int, root: str) -> DataF
     last batch, which equals ``stage_events`` on the whole input.
     """
     spark = raw_events.sparkSession
-    store = BatchStore(spark, posixpath.join(root, "stage_events"))
+    store = BatchStore(spark, posixpath.join(root, "stage_events"), event_day)
     incoming = land_batches(raw_events, batches, posixpath.join(root, "_incoming_events"))
     for b in range(batches):
         merge_new_keys(staging.stage_events(incoming(b), keep_arrival=True), store, b, EVENT_KEY)

@@ -33,7 +33,10 @@ from touchline.plans.incremental import (
     BatchLog,
     BatchStore,
     TableVersions,
+    event_day,
     merge_new_keys,
+    session_days,
+    spend_day,
     upsert_daily_sessions,
     upsert_daily_spend,
     upsert_sessions,
@@ -84,7 +87,7 @@ def stream_staged_events(
     trigger: dict | None = None,
 ) -> DataFrame:
     """Stage raw events from a stream, dropping keys staged by any earlier micro-batch."""
-    store = BatchStore(spark, posixpath.join(root, "stage_events"))
+    store = BatchStore(spark, posixpath.join(root, "stage_events"), event_day)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         merge_new_keys(staging.stage_events(batch, keep_arrival=True), store, batch_id, EVENT_KEY)
@@ -97,7 +100,7 @@ def stream_staged_events(
 
 
 def _session_fold(spark: SparkSession, root: str, with_daily: bool) -> Fold:
-    store = BatchStore(spark, posixpath.join(root, "stage_events"))
+    store = BatchStore(spark, posixpath.join(root, "stage_events"), event_day)
     log = BatchLog(spark, posixpath.join(root, "_log"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -105,15 +108,15 @@ def _session_fold(spark: SparkSession, root: str, with_daily: bool) -> Fold:
         new_events = merge_new_keys(
             staging.stage_events(batch, keep_arrival=True), store, batch_id, EVENT_KEY
         )
-        affected = (
-            new_events.where(
-                F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
-            )
-            .select(*SESSION_KEY)
-            .distinct()
+        identified = new_events.where(
+            F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
         )
+        affected = identified.select(*SESSION_KEY).distinct()
         previous = versions.read("sessions")
-        sessions, recomputed = upsert_sessions(previous, store.read(upto=batch_id), affected)
+        touched = store.read(
+            upto=batch_id, days=session_days(store, identified, previous, affected)
+        )
+        sessions, recomputed = upsert_sessions(previous, touched, affected)
         sessions = versions.write("sessions", sessions, batch_id)
         if with_daily:
             groups = recomputed.select(*DAY_CHANNEL)
@@ -189,7 +192,7 @@ def stream_spend_upsert(
     A repeated (day, channel, campaign) report, in any channel case, counts
     once; the first delivered copy is kept.
     """
-    store = BatchStore(spark, posixpath.join(root, "stage_ad_spend"))
+    store = BatchStore(spark, posixpath.join(root, "stage_ad_spend"), spend_day)
     log = BatchLog(spark, posixpath.join(root, "_log"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -200,7 +203,9 @@ def stream_spend_upsert(
         versions.write(
             "channel_daily_spend",
             upsert_daily_spend(
-                versions.read("channel_daily_spend"), store.read(upto=batch_id), new_rows
+                versions.read("channel_daily_spend"),
+                store.read(upto=batch_id, days=store.days_of(new_rows)),
+                new_rows,
             ),
             batch_id,
         )
