@@ -127,3 +127,32 @@ def test_check_kinds(models):
         "spine_complete": 1,
         "report_totals": 1,
     }
+
+
+def test_column_orders(models):
+    from touchline.operators.credit import CREDIT_COLUMNS
+    from touchline.operators.journeys import JOURNEY_COLUMNS
+    from touchline.operators.sessions import SESSION_COLUMNS
+    from touchline.operators.staging import STAGED_EVENT_COLUMNS, STAGED_SPEND_COLUMNS
+    from touchline.operators.star import REPORT_COLUMNS
+
+    assert tuple(models.stage_events.columns) == STAGED_EVENT_COLUMNS
+    assert tuple(models.stage_ad_spend.columns) == STAGED_SPEND_COLUMNS
+    assert tuple(models.sessions.columns) == SESSION_COLUMNS
+    assert tuple(models.journeys.columns) == JOURNEY_COLUMNS
+    assert tuple(models.attribution_credit.columns) == CREDIT_COLUMNS
+    assert tuple(models.marketing_performance.columns) == REPORT_COLUMNS
+
+
+def test_same_results_under_any_input_partitioning(spark, models):
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    for parts in (1, 7):
+        shuffled = build_models(
+            golden.events_df(spark).repartition(parts),
+            golden.spend_df(spark).repartition(parts),
+            golden.groups_df(spark),
+        )
+        assert rows(shuffled.attribution_credit) == rows(models.attribution_credit)
+        assert rows(shuffled.marketing_performance) == rows(models.marketing_performance)

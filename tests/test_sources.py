@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from touchline.plans.build import load_raw_events, load_raw_spend
-from touchline.sources import read_ad_spend, read_web_events, with_arrival_order
+from touchline.sources import read_web_events, with_arrival_order
 
 
 def _multiset(df):

@@ -37,7 +37,6 @@ from touchline.operators import journeys as journey_ops
 from touchline.operators import quality, staging, star
 from touchline.operators.sessions import channel_daily_sessions, sessionize
 from touchline.plans.build import CHECK_RESULTS
-from touchline.plans.models import MODEL_NAMES
 from touchline.schemas import ARRIVAL, EVENT_KEY, SPEND_KEY
 
 SESSION_KEY = ("user_pseudo_id", "ga_session_id")
@@ -493,5 +492,3 @@ def merge_event_batches(raw_events: DataFrame, batches: int, root: str) -> DataF
         merge_new_keys(staging.stage_events(incoming(b), keep_arrival=True), store, b, EVENT_KEY)
     return store.read().select(*staging.STAGED_EVENT_COLUMNS)
 
-
-INCREMENTAL_TABLES = MODEL_NAMES

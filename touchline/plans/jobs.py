@@ -18,7 +18,7 @@ from touchline.operators import credit as credit_ops
 from touchline.operators import journeys as journey_ops
 from touchline.operators import profiling, quality
 from touchline.operators import sessions as session_ops
-from touchline.plans.build import CHECK_RESULTS, RAW_EVENTS, RAW_SPEND, load_raw_events, load_raw_spend
+from touchline.plans.build import CHECK_RESULTS, load_raw_events, load_raw_spend
 from touchline.plans.build import full_build as full_build_tables
 from touchline.plans.incremental import IncrementalBuild, merge_event_batches
 from touchline.plans.models import Models, build_models
