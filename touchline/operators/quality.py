@@ -119,10 +119,11 @@ UNIQUE_COMBINATION_CHECKS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("marketing_performance", ("date_day", "channel_key")),
 )
 
-Models = Mapping[str, DataFrame] | Callable[[str], DataFrame]
+# A mapping of model names to tables, or a function returning a model by name.
+ModelSource = Mapping[str, DataFrame] | Callable[[str], DataFrame]
 
 
-def _model(models: Models, name: str) -> DataFrame:
+def _model(models: ModelSource, name: str) -> DataFrame:
     return models(name) if callable(models) else models[name]
 
 
@@ -211,17 +212,17 @@ def unique_combination_failures(df: DataFrame, model: str, columns: tuple[str, .
     return _one_row(repeated, model, ",".join(columns), F.count(F.lit(1)))
 
 
-def check_not_null(models: Models) -> DataFrame:
+def check_not_null(models: ModelSource) -> DataFrame:
     return _union(
         [not_null_failures(_model(models, m), m, cols) for m, cols in NOT_NULL_CHECKS.items()]
     )
 
 
-def check_unique(models: Models) -> DataFrame:
+def check_unique(models: ModelSource) -> DataFrame:
     return _union([unique_failures(_model(models, m), m, c) for m, c in UNIQUE_CHECKS])
 
 
-def check_accepted_values(models: Models) -> DataFrame:
+def check_accepted_values(models: ModelSource) -> DataFrame:
     return _union(
         [
             accepted_values_failures(_model(models, m), m, c, values)
@@ -230,7 +231,7 @@ def check_accepted_values(models: Models) -> DataFrame:
     )
 
 
-def check_relationships(models: Models) -> DataFrame:
+def check_relationships(models: ModelSource) -> DataFrame:
     return _union(
         [
             relationship_failures(_model(models, child), child, col, _model(models, parent), field)
@@ -239,7 +240,7 @@ def check_relationships(models: Models) -> DataFrame:
     )
 
 
-def check_accepted_range(models: Models) -> DataFrame:
+def check_accepted_range(models: ModelSource) -> DataFrame:
     return _union(
         [
             accepted_range_failures(_model(models, m), m, c, low)
@@ -248,7 +249,7 @@ def check_accepted_range(models: Models) -> DataFrame:
     )
 
 
-def check_unique_combination(models: Models) -> DataFrame:
+def check_unique_combination(models: ModelSource) -> DataFrame:
     return _union(
         [unique_combination_failures(_model(models, m), m, cols) for m, cols in UNIQUE_COMBINATION_CHECKS]
     )
@@ -487,7 +488,7 @@ CUSTOM_CHECKS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     ),
 }
 
-GENERIC_CHECKS: dict[str, Callable[[Models], DataFrame]] = {
+GENERIC_CHECKS: dict[str, Callable[[ModelSource], DataFrame]] = {
     "not_null": check_not_null,
     "unique": check_unique,
     "accepted_values": check_accepted_values,
@@ -497,12 +498,12 @@ GENERIC_CHECKS: dict[str, Callable[[Models], DataFrame]] = {
 }
 
 
-def custom_check(models: Models, name: str) -> DataFrame:
+def custom_check(models: ModelSource, name: str) -> DataFrame:
     fn, inputs = CUSTOM_CHECKS[name]
     return fn(*[_model(models, m) for m in inputs])
 
 
-def run_checks(models: Models) -> DataFrame:
+def run_checks(models: ModelSource) -> DataFrame:
     """Every check with its failure count: 72 generic rows and 7 cross-table rows.
 
     Cross-table rows have NULL model and column, and their failure count is
