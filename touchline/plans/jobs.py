@@ -2,8 +2,13 @@
 
 Each job takes a SparkSession and the folder holding ``web_events``,
 ``ad_spend`` and ``channel_groups`` (Parquet, one folder or file each, named
-``<table>.parquet``) and returns the lazy result DataFrame. The caller
+``<table>.parquet``) and returns the result as a DataFrame; the caller
 decides whether to show, count or write it.
+
+Jobs write what they reuse before returning: sessions (read by most models),
+whole builds (checks, ``full_build``), loaded raw tables, merged batches and
+stream state all go to a fresh folder under the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -23,14 +28,14 @@ from touchline.plans.build import full_build as full_build_tables
 from touchline.plans.incremental import IncrementalBuild, merge_event_batches
 from touchline.plans.models import Models, build_models
 from touchline.session import apply_job_conf
-from touchline.sources.tables import read_table, work_root
-from touchline.streaming import jobs as stream_jobs
 from touchline.sources.readers import (
     read_ad_spend,
     read_channel_groups,
     read_web_events,
     spread_small_input,
 )
+from touchline.sources.tables import read_table, work_root
+from touchline.streaming import jobs as stream_jobs
 
 
 def raw_path(tables_dir: str, table: str) -> str:
