@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.credit import attribution_credit
 from touchline.operators.journeys import journey_length_distribution, journeys
+from touchline.plans import jobs
 
 SESSION_SCHEMA = (
     "session_key string, user_pseudo_id string, session_start_ts timestamp, "
@@ -94,3 +96,13 @@ def test_length_distribution_counts_each_conversion_once(spark):
     dist = journey_length_distribution(journeys(sessions)).collect()
     assert sum(r["conversions"] for r in dist) == sum(1 for r in rows if r[5])
     assert sum(r["revenue_usd"] for r in dist) == pytest.approx(sum(r[6] for r in rows if r[5]))
+
+
+def test_salting_heavy_users_on_real_sessions(spark, data_root):
+    """The kiosk browser and other heavy users give the same journeys when salted."""
+    sessions = jobs.open_models(spark, os.path.join(data_root, "sf0.01")).sessions
+    heaviest = sessions.groupBy("user_pseudo_id").count().agg(F.max("count")).first()[0]
+    assert heaviest > 100
+    plain = journeys(sessions).collect()
+    salted = journeys(sessions, hot_user_sessions=20, max_salted_users=50).collect()
+    assert sorted(map(tuple, salted)) == sorted(map(tuple, plain))
