@@ -52,13 +52,13 @@ JOURNEY_COLUMNS = (
 
 
 def session_positions(sessions: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataFrame:
-    """Add ``touch_position`` and ``sessions_through`` to every session.
+    """Add ``touch_position``, ``sessions_through`` and ``user_sessions`` to every session.
 
     ``touch_position``: 1-based rank among the user's sessions by start time,
     then session key compared as binary strings. ``sessions_through``: how
     many of the user's sessions started at or before this one (ties at the
     same instant included), which is the length of the journey this session
-    ends when it converts.
+    ends when it converts. ``user_sessions``: the user's session count.
     """
     s = sessions.select(
         "session_key",
@@ -75,13 +75,13 @@ def session_positions(sessions: DataFrame, bucket_micros: int = BUCKET_MICROS) -
     # data's time span, so the per-user running sum below is bounded by the
     # span, not by how busy the user is.
     counts = s.groupBy("user_pseudo_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("user_pseudo_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_user = Window.partitionBy("user_pseudo_id")
+    earlier = by_user.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "user_pseudo_id",
         "_bucket",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_offset"),
+        F.sum("_n").over(by_user).cast("long").alias("user_sessions"),
     )
 
     in_bucket = Window.partitionBy("user_pseudo_id", "_bucket").orderBy(
@@ -105,11 +105,16 @@ def salted_users(
     hot_user_sessions: int = HOT_USER_SESSIONS,
     max_salted_users: int = MAX_SALTED_USERS,
 ) -> DataFrame:
-    """Users heavy enough to salt, with their salt count; at most ``max_salted_users`` rows."""
+    """Users heavy enough to salt, with their salt count; at most ``max_salted_users`` rows.
+
+    The user's session count is already on every positioned session, so the
+    threshold filter runs before any shuffle and only heavy users' rows are
+    de-duplicated.
+    """
     return (
-        positioned.groupBy("user_pseudo_id")
-        .agg(F.count(F.lit(1)).alias("_sessions"))
-        .where(F.col("_sessions") > hot_user_sessions)
+        positioned.where(F.col("user_sessions") > hot_user_sessions)
+        .select("user_pseudo_id", F.col("user_sessions").alias("_sessions"))
+        .distinct()
         .orderBy(F.col("_sessions").desc(), F.col("user_pseudo_id"))
         .limit(max_salted_users)
         .select(
