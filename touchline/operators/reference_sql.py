@@ -60,6 +60,13 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "spend_gap_channel_days": ("marketing_performance", "spend_facts"),
     "repeated_transactions": ("stage_events",),
     "funnel_by_channel": ("stage_events", "sessions"),
+    "full_build": ("marketing_performance",),
+    "incremental_build": ("marketing_performance",),
+    "merge_staged_events": ("stage_events",),
+    "stream_staged_events": ("stage_events",),
+    "stream_sessions": ("sessions",),
+    "stream_channel_daily_sessions": ("channel_daily_sessions",),
+    "stream_spend_upsert": ("channel_daily_spend",),
     "check_not_null": (
         "stage_events",
         "stage_ad_spend",

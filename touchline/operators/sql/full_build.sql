@@ -1,0 +1,2 @@
+-- The full build returns the report.
+SELECT * FROM marketing_performance

@@ -1,0 +1,2 @@
+-- After the last batch the incremental build returns the report.
+SELECT * FROM marketing_performance

@@ -1,0 +1,2 @@
+-- Merging every batch leaves exactly the staged events.
+SELECT * FROM stage_events

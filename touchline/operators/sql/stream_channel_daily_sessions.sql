@@ -1,0 +1,2 @@
+-- The daily session stream ends equal to the daily rollup.
+SELECT * FROM channel_daily_sessions

@@ -1,0 +1,2 @@
+-- The session stream ends equal to the session table.
+SELECT * FROM sessions

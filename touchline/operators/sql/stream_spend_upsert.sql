@@ -1,0 +1,2 @@
+-- The spend stream ends equal to the daily spend rollup.
+SELECT * FROM channel_daily_spend

@@ -1,0 +1,2 @@
+-- The staged stream ends equal to the staged events.
+SELECT * FROM stage_events
