@@ -221,8 +221,9 @@ class BatchLog:
 
     def versions_before(self, batch: int) -> dict[str, int]:
         """Current versions as of the last applied batch before ``batch``."""
-        earlier = [b for b in self.entries() if b < batch]
-        return self.entries()[max(earlier)] if earlier else {}
+        entries = self.entries()
+        earlier = [b for b in entries if b < batch]
+        return entries[max(earlier)] if earlier else {}
 
     def record(self, batch: int, versions: dict[str, int]) -> None:
         rows = [(name, int(v)) for name, v in sorted(versions.items())]
