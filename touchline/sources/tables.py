@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table's folder. Only for folders that the caller wrote in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's intermediate tables and stream checkpoints.
 
