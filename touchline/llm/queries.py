@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontaminate, personal_data, pieces, quality, simhash
+from touchline.llm import (
+    decontaminate,
+    language,
+    licenses,
+    neighbours,
+    personal_data,
+    pieces,
+    quality,
+    simhash,
+    wrappers,
+)
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -96,3 +106,43 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector id."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences mentioned in each document: plain phrases and their places, and all labels."""
+    found = _table(spark, folder, "documents").select("doc_id", licenses.detected_licenses(F.col("text")).alias("d"))
+    found = found.select("doc_id", "d.*")
+
+    def labels(*lists: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(x)["label"] for x in lists)))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases")["first_word"]).alias("first_word"),
+        F.array_max(F.col("phrases")["first_word"]).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("phrases", "licenses").alias("labels"),
+        F.coalesce(F.array_max(F.concat(F.col("phrases")["score"], F.col("licenses")["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt without the fold that is held out for testing."""
+    docs = _table(spark, folder, "documents")
+    held_out = _remainder(F.col("doc_id"), 4) == 2
+    labelled = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(docs, labelled, F.col("text")).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.extract_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
