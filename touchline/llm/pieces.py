@@ -19,6 +19,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,22 @@ from sentencepiece import SentencePieceProcessor
 _SPACE_MARK = "▁"
 _CACHED = 300_000
 _CACHED_CHARS = 48
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PART = f"\n| *[^ \n{_LETTERS}]*[{_LETTERS}]+| *[^ \n{_LETTERS}]+| +"
 
 
-class _Pairs(dict):
-    """Remembers a test of two pieces; starts afresh when full."""
+class _Remembered(dict):
+    """Remembers a function's results for short keys; starts afresh when full."""
 
-    def __init__(self, test: Callable[[str, str], bool]) -> None:
-        self._test = test
+    def __init__(self, function: Callable) -> None:
+        self._function = function
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= _CACHED:
-            self.clear()
-        found = self[pair] = self._test(*pair)
+    def __missing__(self, key):
+        found = self._function(key)
+        if len(key) <= _CACHED_CHARS:
+            if len(self) >= _CACHED:
+                self.clear()
+            self[key] = found
         return found
 
 
@@ -74,28 +79,22 @@ class PieceCodec:
             for char in reversed(piece):
                 node = node.setdefault(char, {})
             node[""] = piece
-        self._apart = _Pairs(self._stay_apart)
+        self._apart = _Remembered(lambda pair: self._stay_apart(*pair))
         self._merges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
-        self._known: dict[str, list[int]] = {}
-        # No piece runs over a line break, and none has a space after another
-        # character: all paths meet there, so the text can be cut beforehand.
-        cut = all("\n" not in p and " " not in p.lstrip(" ") for p in self._ids)
-        self._parts = re.compile(r"\n| *[^ \n]+| +" if cut else r"(?s:.+)")
-
-    def encode(self, text: str) -> list[int]:
+        self._known = _Remembered(self._part_ids)
+        # Where no piece has a letter before another character, a space after one, or
+        # a line break, all paths meet: such texts can be cut there beforehand.
+        joined = re.compile(f"[{_LETTERS}][^{_LETTERS}]|[^ ] |\n")
+        cut = not any(map(joined.search, self._ids))
+        self._parts = re.compile(_PART if cut else "(?s:.+)")
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; an empty text has none."""
-        ids: list[int] = []
-        known = self._known
-        for part in self._parts.findall(" " + text) if text else ():
-            found = known.get(part)
-            if found is None:
-                found = [i for some in self.stream(part) for i in some]
-                if len(part) <= _CACHED_CHARS:
-                    if len(known) >= _CACHED:
-                        known.clear()
-                    known[part] = found
-            ids += found
-        return ids
+        parts = self._parts.findall(" " + text) if text else ()
+        return np.frombuffer(b"".join(map(self._known.__getitem__, parts)), np.int32)
+
+    def _part_ids(self, part: str) -> bytes:
+        return np.array([i for some in self.stream(part) for i in some], np.int32).tobytes()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids that ``encode`` gave."""
@@ -201,7 +200,10 @@ def piece_ids(spark: SparkSession, model_file: str, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pa.array([t if t is None else codec.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [codec.encode(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        values = np.concatenate([*ids, np.empty(0, np.int32)])
+        return pa.ListArray.from_arrays(ends, values, mask=texts.is_null())
 
     return encode.asNondeterministic()(text)
 
@@ -213,7 +215,7 @@ def piece_text(spark: SparkSession, model_file: str, ids: Column) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pa.array([r if r is None else codec.decode(r) for r in rows.to_pylist()], pa.string())
+        return pa.array([codec.decode(r.values.tolist()) if r.is_valid else None for r in rows], pa.string())
 
     return decode.asNondeterministic()(ids)
 
