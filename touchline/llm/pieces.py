@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE_MARK = "▁"
-_CACHED = 300_000
+_CACHED = 150_000
 _CACHED_CHARS = 48
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _PART = f"\n| *[^ \n{_LETTERS}]*[{_LETTERS}]+| *[^ \n{_LETTERS}]+| +"
@@ -200,7 +200,7 @@ def piece_ids(spark: SparkSession, model_file: str, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        ids = [codec.encode(t or "") for t in texts.to_pylist()]
+        ids = [codec.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = np.concatenate([*ids, np.empty(0, np.int32)])
         return pa.ListArray.from_arrays(ends, values, mask=texts.is_null())
