@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE_MARK = "▁"
-_CACHED = 150_000
+_CACHED = 400_000
 _CACHED_CHARS = 48
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _PART = f"\n| *[^ \n{_LETTERS}]*[{_LETTERS}]+| *[^ \n{_LETTERS}]+| +"
@@ -72,13 +72,14 @@ class PieceCodec:
                 self._text.append(piece.encode())
         self._scores = {p: source.get_score(i) for p, i in self._ids.items()}
         self._longest = max(map(len, self._ids), default=1)
-        # Pieces by their characters from the last to the first; "" holds the piece.
-        self._backwards: dict = {}
+        # Pieces by their characters from the last to the first: each character leads
+        # to the piece that begins with it, if any, and the characters before it.
+        self._backwards: dict[str, list] = {}
         for piece in self._ids:
-            node = self._backwards
+            node = [None, self._backwards]
             for char in reversed(piece):
-                node = node.setdefault(char, {})
-            node[""] = piece
+                node = node[1].setdefault(char, [None, {}])
+            node[0] = piece
         self._apart = _Remembered(lambda pair: self._stay_apart(*pair))
         self._merges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
         self._known = _Remembered(self._part_ids)
@@ -109,10 +110,10 @@ class PieceCodec:
         for char in text:
             window += char
             end += 1
-            node, begin, piece = backwards, end, None
-            while begin and (node := node.get(window[begin - 1])):
+            earlier, begin = backwards, end
+            while begin and (node := earlier.get(window[begin - 1])):
                 begin -= 1
-                piece = node.get("")
+                piece, earlier = node
                 if piece and apart[last[begin], piece]:
                     break
             else:
@@ -194,16 +195,24 @@ def _codec(model: bytes) -> PieceCodec:
 
 
 def piece_ids(spark: SparkSession, model_file: str, text: Column) -> Column:
-    """The ids of a text column as an array of int; NULL stays NULL."""
+    """A struct of ``ids``, an array of int, and ``intact``, whether they decode to the text.
+
+    Both are NULL for a NULL text.
+    """
     model = _shared_model(spark, model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, intact boolean")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
+        ids, intact = [], []
+        for item in texts:
+            text = item.as_py() or ""
+            ids.append(codec.encode(text))
+            intact.append(codec.decode(ids[-1].tolist()) == text if item.is_valid else None)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate([*ids, np.empty(0, np.int32)])
-        return pa.ListArray.from_arrays(ends, values, mask=texts.is_null())
+        values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
+        lists = pa.ListArray.from_arrays(ends, values, mask=texts.is_null())
+        return pa.StructArray.from_arrays([lists, pa.array(intact, pa.bool_())], ["ids", "intact"])
 
     return encode.asNondeterministic()(text)
 

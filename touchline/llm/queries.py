@@ -76,13 +76,9 @@ def encoded(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = docs.select("doc_id", "text", pieces.piece_ids(spark, model_file, F.col("text")).alias("ids"))
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_ids"),
-        "ids",
-        pieces.piece_text(spark, model_file, F.col("ids")).eqNullSafe(F.col("text")).alias("intact"),
-    )
+    coded = docs.select("doc_id", pieces.piece_ids(spark, model_file, F.col("text")).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", F.size(ids).cast("long").alias("n_ids"), ids.alias("ids"), "coded.intact")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
