@@ -119,13 +119,13 @@ class Detection:
 
 
 def _rule(label: str, wording: str, priority: int, confidence: float) -> Rule:
-    """The keywords are the words that every match must contain."""
+    """The keywords are pieces of text that every match must contain."""
     fixed = wording
     while (simpler := re.sub(r"\((?:\?:)?[^()]*\)\??", "|", fixed)) != fixed:
         fixed = simpler
-    words = [w for w in re.split(r" +", fixed) if re.fullmatch("[a-z0-9]+", w)]
+    fixed = re.sub(r"\[\w+\]|\\w[+*]|.\?", "|", fixed)
     pattern = re.compile(rf"(?<![^ ]){wording}(?![^ ])".encode())
-    return Rule(label, priority, confidence, pattern, frozenset(w.encode() for w in words))
+    return Rule(label, priority, confidence, pattern, frozenset(re.findall(rb"[a-z0-9]{2,}", fixed.encode())))
 
 
 @lru_cache(maxsize=1)
@@ -143,8 +143,12 @@ def _phrases() -> tuple[Rule, ...]:
 
 
 @lru_cache(maxsize=1)
-def _keywords() -> frozenset[bytes]:
-    return frozenset().union(*(rule.keywords for rule in (*rules(), *_phrases())))
+def _by_keyword() -> dict[bytes, list[Rule]]:
+    """Phrases and rules by their longest keyword."""
+    found: dict[bytes, list[Rule]] = {}
+    for rule in (*_phrases(), *rules()):
+        found.setdefault(max(rule.keywords, key=lambda k: (len(k), k)), []).append(rule)
+    return found
 
 
 def scan(text: bytes) -> tuple[int, list[Detection], list[Detection]]:
@@ -153,20 +157,21 @@ def scan(text: bytes) -> tuple[int, list[Detection], list[Detection]]:
     Places count words from 0, the end is exclusive.
     """
     words = text.lower().translate(_TO_SPACE).split()
-    present = _keywords().intersection(words)
-    if not present:
-        return len(words), [], []
     joined = b" ".join(words)
-
-    def find(tried: tuple[Rule, ...]) -> list[Detection]:
-        return [
-            Detection(*match.span(), rule.label, rule.priority, rule.confidence)
-            for rule in tried
-            if rule.keywords <= present
-            for match in rule.pattern.finditer(joined)
-        ]
-
-    return len(words), _in_words(joined, find(_phrases())), _in_words(joined, _outermost(find(rules())))
+    tried = [
+        rule
+        for keyword, gated in _by_keyword().items()
+        if keyword in joined
+        for rule in gated
+        if all(k in joined for k in rule.keywords)
+    ]
+    found = [
+        Detection(*match.span(), rule.label, rule.priority, rule.confidence)
+        for rule in tried
+        for match in rule.pattern.finditer(joined)
+    ]
+    phrases = [d for d in found if d.priority == 0]
+    return len(words), _in_words(joined, phrases), _in_words(joined, _outermost([d for d in found if d.priority]))
 
 
 def _outermost(found: list[Detection]) -> list[Detection]:
