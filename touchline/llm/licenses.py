@@ -133,7 +133,7 @@ def rules() -> tuple[Rule, ...]:
     """All signature rules, the highest priority first."""
     found = [_rule(label, _TAG.format(re.sub(r"[-.]", " ", label)), 4, 1.0) for label in SIGNATURES]
     for label, names in SIGNATURES.items():
-        found += [_rule(label, form.format(f"(?:{n})" if "|" in n else n), p, c) for n in names for form, p, c in FORMS]
+        found += [_rule(label, form.format(n), p, c) for n in names for form, p, c in FORMS]
     return tuple(sorted(found, key=lambda rule: -rule.priority))
 
 
