@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from touchline.plans import jobs
 from touchline.plans.build import full_build
 from touchline.plans.incremental import (
+    BatchLog,
     IncrementalBuild,
     land_batches,
     merge_event_batches,
     with_batch_number,
 )
 from touchline.schemas import ARRIVAL
+from touchline.sources.readers import read_ad_spend, read_web_events
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -132,3 +134,47 @@ def test_staged_stream_and_spend_stream(spark, tables_dir, full, scratch):
         spark, posixpath.join(scratch, "sp") + "/*", posixpath.join(scratch, "s2"), max_files_per_trigger=1
     )
     assert _rows(daily) == _rows(full.channel_daily_spend)
+
+
+def test_rows_that_arrive_after_a_run_are_folded_in(spark, tables_dir, full, scratch):
+    """Half the rows, then all of them."""
+    tables = {"web_events": jobs.read_raw_events(spark, tables_dir), "ad_spend": jobs.read_raw_spend(spark, tables_dir)}
+    groups = jobs.open_models(spark, tables_dir).channel_groups
+    root = posixpath.join(scratch, "models")
+
+    def deliver(name, share):
+        files = {"web_events": read_web_events, "ad_spend": read_ad_spend}
+        rows = with_batch_number(tables[name], 2).where(F.col("batch") < share)
+        folder = posixpath.join(scratch, name)
+        rows.orderBy(ARRIVAL).drop("batch", ARRIVAL).coalesce(1).write.mode("overwrite").parquet(folder)
+        return files[name](spark, folder, "parquet", with_arrival=True)
+
+    build = IncrementalBuild(spark, root, groups)
+    build.run(deliver("web_events", 1), deliver("ad_spend", 1), 1)
+    half = build.model("stage_events").count()
+    events, spend = deliver("web_events", 2), deliver("ad_spend", 2)
+    build.run(events, spend, 2)
+    assert half < build.model("stage_events").count()
+    for name in ("stage_events", "sessions", "attribution_credit", "marketing_performance"):
+        assert _rows(build.model(name)) == _rows(full.model(name)), name
+    applied = build.applied_batches()
+    build.run(events, spend, 2)
+    assert build.applied_batches() == applied
+
+
+def test_a_stopped_run_goes_on_behind_its_last_batch(spark, tables_dir, full, scratch, monkeypatch):
+    m = jobs.open_models(spark, tables_dir)
+    record = BatchLog.record
+
+    def stop_in_second_batch(log, batch, versions):
+        if batch == 1:
+            raise RuntimeError("stopped")
+        record(log, batch, versions)
+
+    monkeypatch.setattr(BatchLog, "record", stop_in_second_batch)
+    with pytest.raises(RuntimeError, match="stopped"):
+        IncrementalBuild(spark, scratch, m.channel_groups).run(m.raw_events, m.raw_spend, 2)
+    monkeypatch.setattr(BatchLog, "record", record)
+    resumed = IncrementalBuild(spark, scratch, m.channel_groups)
+    assert resumed.applied_batches() == [0]
+    assert _rows(resumed.run(m.raw_events, m.raw_spend, 1)) == _rows(full.marketing_performance)

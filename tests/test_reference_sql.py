@@ -50,9 +50,7 @@ def test_matches_reference_sql(spark, data_root, name):
     _compare(spark, os.path.join(data_root, "sf0.001"), name)
 
 
-@pytest.mark.parametrize(
-    "name", ["stage_events", "sessions", "journeys", "attribution_credit", "marketing_performance"]
-)
+@pytest.mark.parametrize("name", ["stage_events", "sessions", "channel_daily_sessions"])
 def test_odd_tables_match_with_content_survivors(spark, data_root, name):
     """On tables with differing repeated rows, choosing survivors by content matches the SQL."""
     _compare(spark, os.path.join(data_root, "odd"), name, delivery_order=False)

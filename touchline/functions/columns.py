@@ -70,10 +70,13 @@ def label_currency_usd(c: str | Column, label: str = "USD") -> Column:
 def parse_compact_date(c: str | Column) -> Column:
     """Parse ``YYYYMMDD`` (text or integer) to a date.
 
-    Under ANSI mode an unparseable value fails the job instead of becoming
-    NULL, which is what the build wants: a bad date must stop it.
+    An unparseable value fails the job, whatever the session's ANSI setting: a
+    bad date must stop the build.
     """
-    return F.to_date(col_of(c).cast("string"), "yyyyMMdd")
+    text = col_of(c).cast("string")
+    day = F.try_to_date(text, "yyyyMMdd")
+    bad = F.raise_error(F.concat(F.lit("not a YYYYMMDD date: "), text)).cast("date")
+    return F.when(text.isNotNull() & day.isNull(), bad).otherwise(day)
 
 
 def null_if_negative(c: str | Column) -> Column:

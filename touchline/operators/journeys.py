@@ -29,7 +29,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.sessions import conversions as conversions_of
 
 # Width of the time buckets used to rank a user's sessions: one hour.
 BUCKET_MICROS = 3_600_000_000
@@ -191,8 +190,3 @@ def journey_length_distribution(journey_rows: DataFrame) -> DataFrame:
             F.sum("conversion_revenue_usd").alias("revenue_usd"),
         )
     )
-
-
-def conversions(sessions: DataFrame) -> DataFrame:
-    """Every purchasing session as a conversion (re-exported for convenience)."""
-    return conversions_of(sessions)

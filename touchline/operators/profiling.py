@@ -120,8 +120,8 @@ def param_key_coverage(raw_events: DataFrame) -> DataFrame:
         .groupBy("event_date", "param_key")
         .agg(F.count(F.lit(1)).alias("events_with_key"))
     )
-    per_day = raw_events.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
-    return with_key.join(per_day, "event_date").select(
+    per_day = raw_events.groupBy(F.col("event_date").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    return with_key.join(per_day, F.col("event_date").eqNullSafe(F.col("day"))).select(
         "event_date", "param_key", "events_with_key", "events"
     )
 

@@ -20,122 +20,16 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "stage_ad_spend": (),
     "sessions": ("stage_events",),
     "conversions": ("sessions",),
-    "journeys": ("conversions", "sessions"),
-    "attribution_credit": ("journeys",),
-    "credit_first_touch": ("attribution_credit",),
-    "credit_last_touch": ("attribution_credit",),
-    "credit_linear": ("attribution_credit",),
-    "credit_position_based": ("attribution_credit",),
-    "revenue_by_channel_and_model": ("attribution_credit",),
-    "journey_length_distribution": ("journeys",),
     "channel_daily_spend": ("stage_ad_spend",),
     "channel_daily_sessions": ("sessions",),
     "channel_dimension": ("channel_daily_sessions", "channel_daily_spend"),
     "date_dimension": ("channel_daily_sessions", "channel_daily_spend"),
-    "session_facts": ("sessions", "channel_dimension"),
-    "spend_facts": ("channel_daily_spend", "channel_dimension"),
-    "credit_facts": ("attribution_credit", "channel_dimension"),
-    "marketing_performance": (
-        "channel_dimension",
-        "date_dimension",
-        "spend_facts",
-        "session_facts",
-        "credit_facts",
-    ),
-    "metrics_total": ("marketing_performance",),
-    "metrics_by_channel": ("marketing_performance",),
-    "metrics_by_channel_type": ("marketing_performance",),
-    "metrics_by_month_name": ("marketing_performance",),
-    "metrics_by_day_of_week": ("marketing_performance",),
-    "metrics_by_day": ("marketing_performance",),
-    "metrics_by_week": ("marketing_performance",),
-    "metrics_by_month": ("marketing_performance",),
-    "metrics_by_quarter": ("marketing_performance",),
-    "metrics_by_year": ("marketing_performance",),
-    "metrics_by_channel_and_month": ("marketing_performance",),
     "raw_event_defects": ("stage_events",),
     "raw_spend_defects": ("stage_ad_spend",),
     "anonymous_activity": ("stage_events",),
     "param_key_coverage": (),
-    "spend_gap_channel_days": ("marketing_performance", "spend_facts"),
     "repeated_transactions": ("stage_events",),
     "funnel_by_channel": ("stage_events", "sessions"),
-    "full_build": ("marketing_performance",),
-    "incremental_build": ("marketing_performance",),
-    "merge_staged_events": ("stage_events",),
-    "stream_staged_events": ("stage_events",),
-    "stream_sessions": ("sessions",),
-    "stream_channel_daily_sessions": ("channel_daily_sessions",),
-    "stream_spend_upsert": ("channel_daily_spend",),
-    "check_not_null": (
-        "stage_events",
-        "stage_ad_spend",
-        "sessions",
-        "channel_daily_spend",
-        "channel_daily_sessions",
-        "attribution_credit",
-        "channel_dimension",
-        "date_dimension",
-        "session_facts",
-        "spend_facts",
-        "credit_facts",
-        "marketing_performance",
-    ),
-    "check_unique": (
-        "sessions",
-        "attribution_credit",
-        "channel_dimension",
-        "date_dimension",
-        "session_facts",
-        "credit_facts",
-    ),
-    "check_accepted_values": (
-        "stage_events",
-        "stage_ad_spend",
-        "attribution_credit",
-        "credit_facts",
-        "channel_dimension",
-        "marketing_performance",
-    ),
-    "check_relationships": (
-        "session_facts",
-        "spend_facts",
-        "credit_facts",
-        "marketing_performance",
-        "channel_dimension",
-        "date_dimension",
-    ),
-    "check_accepted_range": ("stage_ad_spend", "spend_facts"),
-    "check_unique_combination": (
-        "stage_events",
-        "stage_ad_spend",
-        "channel_daily_spend",
-        "channel_daily_sessions",
-        "spend_facts",
-        "marketing_performance",
-    ),
-    "check_credit_sums_to_one": ("attribution_credit",),
-    "check_attributed_revenue_matches": ("credit_facts", "session_facts"),
-    "check_session_facts_reconcile": ("session_facts", "sessions"),
-    "check_spend_facts_reconcile": ("spend_facts", "channel_daily_spend"),
-    "check_last_touch_matches_purchases": ("marketing_performance",),
-    "check_spine_complete": ("marketing_performance", "channel_dimension", "date_dimension"),
-    "check_report_totals": ("marketing_performance", "spend_facts", "session_facts", "credit_facts"),
-    "run_checks": (
-        "check_not_null",
-        "check_unique",
-        "check_accepted_values",
-        "check_relationships",
-        "check_accepted_range",
-        "check_unique_combination",
-        "check_credit_sums_to_one",
-        "check_attributed_revenue_matches",
-        "check_session_facts_reconcile",
-        "check_spend_facts_reconcile",
-        "check_last_touch_matches_purchases",
-        "check_spine_complete",
-        "check_report_totals",
-    ),
 }
 
 

@@ -11,7 +11,7 @@ Storage layout under one root folder:
     version of each table it changes; unchanged rows are carried over.
 ``_log/batch=<b>``
     One small record per applied batch naming the current version of every
-    table. A batch counts as applied once its record exists; after a stop,
+    table, and how many rows of each raw file have been read. A batch counts as applied once its record exists; after a stop,
     the next run reads the log and resumes with the following batch, and
     folders a stopped run left behind for an unlogged batch are overwritten.
 
@@ -57,33 +57,51 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def with_batch_number(raw: DataFrame, batches: int) -> DataFrame:
-    """Number rows into ``batches`` consecutive, near-equal batches in delivery order.
+@dataclass(frozen=True)
+class FileRows:
+    """A raw file: its place in delivery order, rows read so far, and all its rows."""
 
-    ``raw`` carries ``_arrival`` (file ordinal << 40 | row index). Each
-    file's row count is aggregated (one row per file), turned into running
-    offsets, and joined back, giving every row a dense position without a
+    ordinal: int
+    path: str
+    read: int
+    rows: int
+
+
+def unread_files(raw: DataFrame, read: dict[str, int]) -> list[FileRows]:
+    """The files of a raw table with the rows that ``read`` says are done, one entry per file.
+
+    ``raw`` carries ``_arrival`` (file ordinal << 40 | row index).
+    """
+    paths = sorted(raw.inputFiles()) or [""]
+    row_no = F.col(ARRIVAL).bitwiseAND(F.lit((1 << 40) - 1))
+    counts = raw.groupBy(F.shiftright(F.col(ARRIVAL), 40).alias("file")).agg((F.max(row_no) + 1).alias("rows"))
+    return [
+        FileRows(r["file"], paths[r["file"]], min(read.get(paths[r["file"]], 0), r["rows"]), r["rows"])
+        for r in counts.orderBy("file").collect()
+    ]
+
+
+def with_batch_number(raw: DataFrame, batches: int, files: list[FileRows] | None = None) -> DataFrame:
+    """Number unread rows into ``batches`` consecutive, near-equal batches in delivery order.
+
+    Running offsets of the files give every row a dense position without a
     global sort or a single-partition window over the data.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    file_no = F.shiftright(F.col(ARRIVAL), 40)
-    row_no = F.col(ARRIVAL).bitwiseAND(F.lit((1 << 40) - 1))
-    per_file = raw.groupBy(file_no.alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per file, so this single-partition running sum is tiny.
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "_file", F.coalesce(F.sum("_rows").over(earlier_files), F.lit(0)).alias("_offset")
+    files = unread_files(raw, {}) if files is None else files
+    unread = [f.rows - f.read for f in files]
+    offsets = raw.sparkSession.createDataFrame(
+        [(f.ordinal, f.read, sum(unread[:i])) for i, f in enumerate(files)], "_file long, _read long, _offset long"
     )
-    total = raw.agg(F.count(F.lit(1))).scalar()
+    row_no = F.col(ARRIVAL).bitwiseAND(F.lit((1 << 40) - 1))
     return (
-        raw.withColumn("_file", file_no)
+        raw.withColumn("_file", F.shiftright(F.col(ARRIVAL), 40))
         .join(F.broadcast(offsets), "_file")
-        .withColumn(
-            "batch",
-            F.floor((F.col("_offset") + row_no) * F.lit(batches) / total).cast("int"),
-        )
-        .drop("_file", "_offset")
+        .withColumn("_position", F.col("_offset") + row_no - F.col("_read"))
+        .where(row_no >= F.col("_read"))
+        .withColumn("batch", F.expr(f"CAST(_position * {batches} DIV {max(1, sum(unread))} AS INT)"))
+        .drop("_file", "_read", "_offset", "_position")
     )
 
 
@@ -228,7 +246,7 @@ class BatchLog:
     def record(self, batch: int, versions: dict[str, int]) -> None:
         rows = [(name, int(v)) for name, v in sorted(versions.items())]
         (
-            self.spark.createDataFrame(rows, "table_name string, version int")
+            self.spark.createDataFrame(rows, "table_name string, version long")
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(posixpath.join(self.path, f"batch={batch}"))
@@ -367,8 +385,13 @@ class IncrementalBuild:
             return self.spend.read(upto=applied[-1])
         return self.tables().read(name)
 
-    def apply(self, batch: int, raw_events: DataFrame, raw_spend: DataFrame) -> None:
-        """Fold one batch of raw rows in; a batch already applied is skipped."""
+    def apply(
+        self, batch: int, raw_events: DataFrame, raw_spend: DataFrame, read: dict[str, int] | None = None
+    ) -> None:
+        """Fold one batch of raw rows in; a batch already applied is skipped.
+
+        ``read`` is logged with the batch: how far each raw file has been read.
+        """
         if batch in self.log.entries():
             return
         staging.assert_dates_parse(raw_events, raw_spend)
@@ -450,33 +473,59 @@ class IncrementalBuild:
             return versions.read(name)
 
         versions.write(CHECK_RESULTS, quality.run_checks(model), batch)
-        self.log.record(batch, versions.current)
+        self.log.record(batch, versions.current | (read or {}))
 
     def run(self, raw_events: DataFrame, raw_spend: DataFrame, batches: int) -> DataFrame:
-        """Split both raw tables into ``batches`` delivery-order batches and fold them all.
+        """Fold all rows that no earlier run has read, in ``batches`` delivery-order batches.
 
-        The numbered rows are landed once, partitioned by batch, so each
-        batch is a pruned read rather than a rescan of the raw input.
-        Batches already in the log are skipped, so a rerun after a stop
-        resumes where it left off. Returns the final report.
+        The log says how far each raw file was read, so a run after a stop goes
+        on behind the last applied batch, and a run over tables that have grown
+        reads just the new rows. They are landed once, partitioned by batch, so
+        each batch is a pruned read. Returns the final report.
         """
-        events = land_batches(raw_events, batches, posixpath.join(self.root, "_incoming_events"))
-        spend = land_batches(raw_spend, batches, posixpath.join(self.root, "_incoming_spend"))
-        for b in range(batches):
-            self.apply(b, events(b), spend(b))
+        entries = self.log.entries()
+        last = max(entries, default=-1)
+        done = entries.get(last, {})
+        events = land_batches(raw_events, batches, posixpath.join(self.root, "_incoming_events"), done)
+        spend = land_batches(raw_spend, batches, posixpath.join(self.root, "_incoming_spend"), done)
+        if events.unread or spend.unread or last < 0:
+            for b in range(batches):
+                self.apply(last + 1 + b, events(b), spend(b), events.read_after(b) | spend.read_after(b))
         return self.model("marketing_performance")
 
 
-def land_batches(raw: DataFrame, batches: int, path: str):
-    """Write ``raw`` numbered into batches, partitioned by batch; return a reader per batch."""
-    spark = raw.sparkSession
-    with_batch_number(raw, batches).write.mode("overwrite").partitionBy("batch").parquet(path)
-    landed = spark.read.parquet(path)
+@dataclass(frozen=True)
+class Delivery:
+    """Unread rows of a raw table, landed in batches."""
+
+    landed: DataFrame
+    files: list[FileRows]
+    batches: int
+
+    @property
+    def unread(self) -> int:
+        return sum(f.rows - f.read for f in self.files)
+
+    def __call__(self, batch: int) -> DataFrame:
+        return self.landed.where(F.col("batch") == batch).drop("batch")
+
+    def read_after(self, batch: int) -> dict[str, int]:
+        """Rows read of each file once ``batch`` is applied."""
+        left = -(-(batch + 1) * self.unread // self.batches)
+        read = {}
+        for file in self.files:
+            taken = min(left, file.rows - file.read)
+            read[file.path] = file.read + taken
+            left -= taken
+        return read
 
-    def batch_rows(b: int) -> DataFrame:
-        return landed.where(F.col("batch") == b).drop("batch")
 
-    return batch_rows
+def land_batches(raw: DataFrame, batches: int, path: str, read: dict[str, int] | None = None) -> Delivery:
+    """Write the unread rows of ``raw`` numbered into batches, partitioned by batch."""
+    files = unread_files(raw, read or {})
+    numbered = with_batch_number(raw, batches, files)
+    numbered.write.mode("overwrite").partitionBy("batch").parquet(path)
+    return Delivery(raw.sparkSession.read.schema(numbered.schema).parquet(path), files, batches)
 
 
 def merge_event_batches(raw_events: DataFrame, batches: int, root: str) -> DataFrame:
@@ -491,5 +540,5 @@ def merge_event_batches(raw_events: DataFrame, batches: int, root: str) -> DataF
     incoming = land_batches(raw_events, batches, posixpath.join(root, "_incoming_events"))
     for b in range(batches):
         merge_new_keys(staging.stage_events(incoming(b), keep_arrival=True), store, b, EVENT_KEY)
-    return store.read().select(*staging.STAGED_EVENT_COLUMNS)
+    return store.read(upto=batches - 1).select(*staging.STAGED_EVENT_COLUMNS)
 

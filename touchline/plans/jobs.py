@@ -14,6 +14,7 @@ stream state all go to a fresh folder under the session's
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from touchline.sources.readers import (
     read_web_events,
     spread_small_input,
 )
-from touchline.sources.tables import read_table, work_root
+from touchline.sources.tables import read_table, work_root, write_table
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -249,32 +250,39 @@ def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out_root, CHECK_RESULTS)
 
 
-def _written_models(spark: SparkSession, tables_dir: str) -> Models:
-    """Build and write every model table once, then read them back for checking.
+def _written_models(spark: SparkSession, tables_dir: str) -> Callable[[str], DataFrame]:
+    """Models by name, each written once when a check first asks for it.
 
-    Checks read many models, each several times; reading written tables
-    keeps each model computed once.
+    Checks read their models several times; reading written tables keeps each
+    one computed once, and models that no check asks for are not built.
     """
     m = open_models(spark, tables_dir)
-    return full_build_tables(
-        m.raw_events, m.raw_spend, m.channel_groups, work_root(spark, "build"), with_checks=False
-    )
+    root = work_root(spark, "check")
+    written: dict[str, DataFrame] = {}
+
+    def model(name: str) -> DataFrame:
+        if name not in written:
+            write_table(m.model(name), root, name)
+            written[name] = read_table(spark, root, name)
+        return written[name]
+
+    return model
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(_written_models(spark, tables_dir).model)
+    return quality.check_not_null(_written_models(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique(_written_models(spark, tables_dir).model)
+    return quality.check_unique(_written_models(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_accepted_values(_written_models(spark, tables_dir).model)
+    return quality.check_accepted_values(_written_models(spark, tables_dir))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_relationships(_written_models(spark, tables_dir).model)
+    return quality.check_relationships(_written_models(spark, tables_dir))
 
 
 def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +290,7 @@ def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique_combination(_written_models(spark, tables_dir).model)
+    return quality.check_unique_combination(_written_models(spark, tables_dir))
 
 
 def check_credit_sums_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,11 +316,11 @@ def check_last_touch_matches_purchases(spark: SparkSession, tables_dir: str) ->
 
 
 def check_spine_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.custom_check(_written_models(spark, tables_dir).model, "spine_complete")
+    return quality.custom_check(_written_models(spark, tables_dir), "spine_complete")
 
 
 def check_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.custom_check(_written_models(spark, tables_dir).model, "report_totals")
+    return quality.custom_check(_written_models(spark, tables_dir), "report_totals")
 
 
 # Profiles ---------------------------------------------------------------------
@@ -348,26 +356,28 @@ def repeated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Builds and loads -------------------------------------------------------------
 
 
-def full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all model tables and check results to a fresh build folder; return the report.
+def full_build(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write all model tables and check results to ``out_root``; return the report.
 
-    The folder is under the session's ``spark.checkpoint.dir``.
+    A second build into the same folder replaces every table. By default the
+    folder is a fresh one under the session's ``spark.checkpoint.dir``; so it is
+    for the other jobs that take an ``out_root``.
     """
     m = open_models(spark, tables_dir)
-    out_root = work_root(spark, "build")
+    out_root = out_root or work_root(spark, "build")
     built = full_build_tables(m.raw_events, m.raw_spend, m.channel_groups, out_root)
     return built.marketing_performance
 
 
-def load_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_web_events(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the raw event export with its fixed schema into a raw events table."""
-    out_root = work_root(spark, "raw")
+    out_root = out_root or work_root(spark, "raw")
     return load_raw_events(spark, raw_path(tables_dir, "web_events"), out_root, "parquet")
 
 
-def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_ad_spend(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the vendor spend file with its fixed schema into a raw spend table."""
-    out_root = work_root(spark, "raw")
+    out_root = out_root or work_root(spark, "raw")
     return load_raw_spend(spark, raw_path(tables_dir, "ad_spend"), out_root, "parquet")
 
 
@@ -377,16 +387,23 @@ def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_BATCHES = 3
 
 
-def merge_staged_events(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def merge_staged_events(
+    spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES, out_root: str | None = None
+) -> DataFrame:
     """Merge raw events into the staged events table batch by batch, by event key."""
     raw = read_raw_events(spark, tables_dir)
-    return merge_event_batches(raw, batches, work_root(spark, "merge"))
+    return merge_event_batches(raw, batches, out_root or work_root(spark, "merge"))
+
 
+def incremental_build(
+    spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES, out_root: str | None = None
+) -> DataFrame:
+    """Fold the raw tables into every model table batch by batch; return the final report.
 
-def incremental_build(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Fold the raw tables into every model table batch by batch; return the final report."""
+    With the ``out_root`` of an earlier run, only rows that it has not read are folded in.
+    """
     m = open_models(spark, tables_dir)
-    build = IncrementalBuild(spark, work_root(spark, "incremental"), m.channel_groups)
+    build = IncrementalBuild(spark, out_root or work_root(spark, "incremental"), m.channel_groups)
     return build.run(m.raw_events, m.raw_spend, batches)
 
 
@@ -396,33 +413,33 @@ def _stream_source(tables_dir: str, table: str) -> str:
     return posixpath.join(tables_dir.rstrip("/"), "{" + f"{table}.parquet" + "}")
 
 
-def stream_staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_staged_events(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stage raw events read as a stream; equals stage_events on the whole table."""
     apply_job_conf(spark)
     return stream_jobs.stream_staged_events(
-        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+        spark, _stream_source(tables_dir, "web_events"), out_root or work_root(spark, "stream")
     )
 
 
-def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Sessions maintained from raw events read as a stream."""
     apply_job_conf(spark)
     return stream_jobs.stream_sessions(
-        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+        spark, _stream_source(tables_dir, "web_events"), out_root or work_root(spark, "stream")
     )
 
 
-def stream_channel_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_channel_daily_sessions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Daily channel session counts maintained from raw events read as a stream."""
     apply_job_conf(spark)
     return stream_jobs.stream_channel_daily_sessions(
-        spark, _stream_source(tables_dir, "web_events"), work_root(spark, "stream")
+        spark, _stream_source(tables_dir, "web_events"), out_root or work_root(spark, "stream")
     )
 
 
-def stream_spend_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_spend_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Daily channel spend maintained from vendor spend read as a stream."""
     apply_job_conf(spark)
     return stream_jobs.stream_spend_upsert(
-        spark, _stream_source(tables_dir, "ad_spend"), work_root(spark, "stream")
+        spark, _stream_source(tables_dir, "ad_spend"), out_root or work_root(spark, "stream")
     )

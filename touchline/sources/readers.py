@@ -68,12 +68,9 @@ def read_ad_spend(
     kind = _format_of(path, fmt, "parquet")
     reader = spark.read.schema(RAW_AD_SPEND)
     if kind == "csv":
-        df = (
-            reader.option("header", "true")
-            .option("mode", "PERMISSIVE")
-            .option("nullValue", "")
-            .csv(path)
-        )
+        # Columns go by their names in the header, in whatever order they come.
+        text = spark.read.option("header", "true").option("nullValue", "").csv(path)
+        df = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_AD_SPEND])
     elif kind == "parquet":
         df = reader.parquet(path)
     else:
