@@ -1,4 +1,4 @@
-"""Journeys against a brute-force pairing, with and without salting of heavy users."""
+"""Journeys against a brute-force pairing, in one block per user and in many."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators.credit import attribution_credit
+from touchline.operators.credit import attribution_credit, session_revenue
 from touchline.operators.journeys import journey_length_distribution, journeys
 from touchline.plans import jobs
+from touchline.schemas import ATTRIBUTION_MODELS
 
 SESSION_SCHEMA = (
     "session_key string, user_pseudo_id string, session_start_ts timestamp, "
@@ -56,23 +57,34 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("hot_user_sessions", [2, 20_000])
-def test_journeys_match_brute_force(spark, seed, hot_user_sessions):
+@pytest.mark.parametrize("block_rows", [1, 7, 1_000])
+def test_journeys_match_brute_force(spark, seed, block_rows):
     rows = random_sessions(seed)
     sessions = spark.createDataFrame(rows, SESSION_SCHEMA).repartition(5)
-    got = {
-        tuple(r)
-        for r in journeys(
-            sessions, hot_user_sessions=hot_user_sessions, max_salted_users=3, bucket_micros=3_600_000_000
-        ).collect()
-    }
-    assert got == brute_force(rows)
+    got = [tuple(r) for r in journeys(sessions, block_rows, bucket_micros=3_600_000_000).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == brute_force(rows)
+
+
+def test_session_revenue_adds_up_the_credit(spark):
+    """Running sums give what adding up all (conversion, touch, model) rows gives."""
+    rows = random_sessions(5)
+    sessions = spark.createDataFrame(rows, SESSION_SCHEMA)
+    expected = {}
+    for r in attribution_credit(journeys(sessions)).collect():
+        key = (r["touch_session_key"], r["attribution_model"])
+        expected[key] = expected.get(key, 0.0) + r["attributed_revenue_usd"]
+    got = {r["session_key"]: r for r in session_revenue(sessions).collect()}
+    assert set(got) == {key for key, _ in expected}
+    for key, row in got.items():
+        for model in ATTRIBUTION_MODELS:
+            assert row[f"{model}_revenue_usd"] == pytest.approx(expected.get((key, model), 0.0), abs=1e-9)
 
 
 def test_credit_laws(spark):
     rows = random_sessions(3)
     sessions = spark.createDataFrame(rows, SESSION_SCHEMA)
-    j = journeys(sessions, hot_user_sessions=3)
+    j = journeys(sessions, block_rows=3)
     credit = attribution_credit(j)
     per_model = credit.groupBy("conversion_session_key", "attribution_model").agg(
         F.sum("credit").alias("c"),
@@ -93,16 +105,16 @@ def test_credit_laws(spark):
 def test_length_distribution_counts_each_conversion_once(spark):
     rows = random_sessions(4)
     sessions = spark.createDataFrame(rows, SESSION_SCHEMA)
-    dist = journey_length_distribution(journeys(sessions)).collect()
+    dist = journey_length_distribution(sessions).collect()
     assert sum(r["conversions"] for r in dist) == sum(1 for r in rows if r[5])
     assert sum(r["revenue_usd"] for r in dist) == pytest.approx(sum(r[6] for r in rows if r[5]))
 
 
-def test_salting_heavy_users_on_real_sessions(spark, data_root):
-    """The kiosk browser and other heavy users give the same journeys when salted."""
+def test_blocks_of_heavy_users_on_real_sessions(spark, data_root):
+    """The kiosk browser and other heavy users give the same journeys in many blocks."""
     sessions = jobs.open_models(spark, os.path.join(data_root, "sf0.01")).sessions
     heaviest = sessions.groupBy("user_pseudo_id").count().agg(F.max("count")).first()[0]
     assert heaviest > 100
     plain = journeys(sessions).collect()
-    salted = journeys(sessions, hot_user_sessions=20, max_salted_users=50).collect()
-    assert sorted(map(tuple, salted)) == sorted(map(tuple, plain))
+    cut = journeys(sessions, block_rows=10).collect()
+    assert sorted(map(tuple, cut)) == sorted(map(tuple, plain))

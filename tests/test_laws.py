@@ -62,7 +62,7 @@ def test_anonymous_activity_balances(models):
 
 def test_revenue_columns_sum_to_conversion_revenue(models):
     total = models.conversions.agg(F.sum("conversion_revenue_usd")).first()[0]
-    sums = revenue_by_channel_and_model(models.attribution_credit).agg(
+    sums = revenue_by_channel_and_model(models.session_revenue).agg(
         *[F.sum(c).alias(c) for c in (
             "first_touch_revenue_usd", "last_touch_revenue_usd",
             "linear_revenue_usd", "position_based_revenue_usd",
@@ -73,5 +73,5 @@ def test_revenue_columns_sum_to_conversion_revenue(models):
 
 
 def test_journey_lengths_cover_every_conversion(models):
-    dist = jobs.journey_ops.journey_length_distribution(models.journeys).collect()
+    dist = jobs.journey_ops.journey_length_distribution(models.sessions).collect()
     assert sum(r["conversions"] for r in dist) == models.conversions.count()

@@ -10,33 +10,26 @@ journey a prefix of that order, so:
 * a conversion's ``touch_count`` is the number of the user's sessions that
   started no later than it.
 
-Both are computed once per session, without a window over a whole user: the
-rank is the session's rank inside its (user, hour) bucket plus the number of
-the user's sessions in earlier buckets, taken from a small per-(user, bucket)
-count table. The journey is then an equi-join on the user with the filter
-``touch_position <= touch_count``.
-
-A browser with a large share of all sessions (an in-store kiosk, a crawler)
-would put all its pairs in one join task, so the heaviest users are salted:
-their sessions are spread over several salt values and their conversions are
-copied to each salt. The salted users are the top ``max_salted_users`` by
-session count above ``hot_user_sessions``, so the broadcast list has a fixed
-size bound; other users join unsalted.
+Both come from running sums that never put a whole user into one task: sums
+per (user, minute) give the offset of each minute, and a window inside the
+minute does the rest.
+
+The pairs are built block by block. A user's sessions and conversions are
+each numbered in time order and cut into blocks of a fixed size; a task joins
+one block of sessions with one block of conversions. A user with few sessions
+has one block of each. A browser with a large share of all sessions (an
+in-store kiosk, a crawler) has many, which spread over the cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Width of the time buckets used to rank a user's sessions: one hour.
-BUCKET_MICROS = 3_600_000_000
-# A user with more sessions than this is salted in the journey join, and each
-# salt then holds about this many of the user's sessions.
-HOT_USER_SESSIONS = 20_000
-# At most this many users are salted; the broadcast list never grows beyond it.
-MAX_SALTED_USERS = 10_000
+# Width of the time buckets of a user's running sums: one minute.
+BUCKET_MICROS = 60_000_000
+# Sessions, and conversions, of one user that meet in one group of the journey join.
+BLOCK_ROWS = 1_000
 
 JOURNEY_COLUMNS = (
     "conversion_session_key",
@@ -50,14 +43,59 @@ JOURNEY_COLUMNS = (
 )
 
 
+def running_sums(
+    rows: DataFrame, at: Column, values: dict[str, Column], bucket_width: int = BUCKET_MICROS
+) -> DataFrame:
+    """Sum each of ``values`` over the user's rows before, beside and including every row.
+
+    Adds ``<name>_before`` (the user's rows with a smaller ``at``),
+    ``<name>_tied`` (an equal ``at``) and ``<name>_total`` (all). Rows without
+    a user or ``at`` are left out.
+    """
+    rows = rows.select("*", at.alias("_at"), *[v.alias(f"_{n}") for n, v in values.items()]).withColumn(
+        "_bucket", F.floor(F.col("_at") / F.lit(bucket_width))
+    )
+    # A user has at most one row per bucket here, so the window over a whole
+    # user grows with the time span of the data, not with how busy the user is.
+    by_user = Window.partitionBy("user_pseudo_id")
+    earlier = by_user.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        rows.groupBy("user_pseudo_id", "_bucket")
+        .agg(*[F.sum(f"_{n}").alias(n) for n in values])
+        .select(
+            "user_pseudo_id",
+            "_bucket",
+            *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}_offset") for n in values],
+            *[F.sum(n).over(by_user).alias(f"{n}_total") for n in values],
+        )
+    )
+    in_bucket = Window.partitionBy("user_pseudo_id", "_bucket")
+    before = in_bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    tied = Window.partitionBy("user_pseudo_id", "_bucket", "_at")
+    return (
+        rows.join(buckets, ["user_pseudo_id", "_bucket"])
+        .select(
+            "*",
+            *[
+                (F.col(f"_{n}_offset") + F.coalesce(F.sum(f"_{n}").over(before), F.lit(0))).alias(f"{n}_before")
+                for n in values
+            ],
+            *[F.sum(f"_{n}").over(tied).alias(f"{n}_tied") for n in values],
+        )
+        .drop("_at", "_bucket", *[f"_{n}" for n in values], *[f"_{n}_offset" for n in values])
+    )
+
+
 def session_positions(sessions: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataFrame:
-    """Add ``touch_position``, ``sessions_through`` and ``user_sessions`` to every session.
+    """Add each session's place in its user's order and among the user's conversions.
 
     ``touch_position``: 1-based rank among the user's sessions by start time,
     then session key compared as binary strings. ``sessions_through``: how
     many of the user's sessions started at or before this one (ties at the
     same instant included), which is the length of the journey this session
-    ends when it converts. ``user_sessions``: the user's session count.
+    ends when it converts. ``conversions_before``, ``conversions_tied`` and
+    ``conversions_total``: the user's conversions that started earlier, at the
+    same instant, and all of them. ``sessions_total``: the user's sessions.
     """
     s = sessions.select(
         "session_key",
@@ -67,67 +105,34 @@ def session_positions(sessions: DataFrame, bucket_micros: int = BUCKET_MICROS) -
         "channel",
         "has_purchase",
         "purchase_revenue_usd",
-        F.unix_micros("session_start_ts").alias("_start_us"),
-    ).withColumn("_bucket", F.floor(F.col("_start_us") / F.lit(bucket_micros)).cast("long"))
-
-    # Sessions per (user, bucket); a user has at most one row per hour of the
-    # data's time span, so the per-user running sum below is bounded by the
-    # span, not by how busy the user is.
-    counts = s.groupBy("user_pseudo_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    by_user = Window.partitionBy("user_pseudo_id")
-    earlier = by_user.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "user_pseudo_id",
-        "_bucket",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_offset"),
-        F.sum("_n").over(by_user).cast("long").alias("user_sessions"),
     )
-
-    in_bucket = Window.partitionBy("user_pseudo_id", "_bucket").orderBy(
-        "_start_us", "session_key"
+    start = F.unix_micros("session_start_ts")
+    counted = running_sums(
+        s,
+        start,
+        {"sessions": F.lit(1), "conversions": F.when(F.col("has_purchase"), 1).otherwise(0)},
+        bucket_micros,
     )
-    through_start = (
-        Window.partitionBy("user_pseudo_id", "_bucket")
-        .orderBy("_start_us")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        s.join(offsets, ["user_pseudo_id", "_bucket"])
-        .withColumn("touch_position", F.col("_offset") + F.row_number().over(in_bucket))
-        .withColumn("sessions_through", F.col("_offset") + F.count(F.lit(1)).over(through_start))
-        .drop("_offset", "_bucket", "_start_us")
+    among_ties = Window.partitionBy("user_pseudo_id", "session_start_ts").orderBy("session_key")
+    return counted.select(
+        *s.columns,
+        (F.col("sessions_before") + F.row_number().over(among_ties)).alias("touch_position"),
+        (F.col("sessions_before") + F.col("sessions_tied")).alias("sessions_through"),
+        "sessions_total",
+        "conversions_before",
+        "conversions_tied",
+        "conversions_total",
     )
 
 
-def salted_users(
-    positioned: DataFrame,
-    hot_user_sessions: int = HOT_USER_SESSIONS,
-    max_salted_users: int = MAX_SALTED_USERS,
-) -> DataFrame:
-    """Users heavy enough to salt, with their salt count; at most ``max_salted_users`` rows.
-
-    The user's session count is already on every positioned session, so the
-    threshold filter runs before any shuffle and only heavy users' rows are
-    de-duplicated.
-    """
-    return (
-        positioned.where(F.col("user_sessions") > hot_user_sessions)
-        .select("user_pseudo_id", F.col("user_sessions").alias("_sessions"))
-        .distinct()
-        .orderBy(F.col("_sessions").desc(), F.col("user_pseudo_id"))
-        .limit(max_salted_users)
-        .select(
-            "user_pseudo_id",
-            F.ceil(F.col("_sessions") / F.lit(hot_user_sessions)).cast("int").alias("_salts"),
-        )
-    )
+def _blocks(first: Column | int, last: Column, block_rows: int) -> Column:
+    """One row for each block from that of row ``first`` to that of row ``last``, counted from 0."""
+    size = F.lit(block_rows)
+    return F.explode(F.sequence(F.floor(F.lit(first) / size), F.floor(last / size)))
 
 
 def journeys(
-    sessions: DataFrame,
-    hot_user_sessions: int = HOT_USER_SESSIONS,
-    max_salted_users: int = MAX_SALTED_USERS,
-    bucket_micros: int = BUCKET_MICROS,
+    sessions: DataFrame, block_rows: int = BLOCK_ROWS, bucket_micros: int = BUCKET_MICROS
 ) -> DataFrame:
     """One row per (conversion, touch session) of the same user started no later.
 
@@ -135,58 +140,39 @@ def journeys(
     conversion is its own last touch only if its key sorts last among them.
     """
     positioned = session_positions(sessions, bucket_micros)
-    hot = F.broadcast(salted_users(positioned, hot_user_sessions, max_salted_users))
-
-    convs = (
-        positioned.where(F.col("has_purchase"))
-        .select(
-            F.col("session_key").alias("conversion_session_key"),
-            "user_pseudo_id",
-            F.col("sessions_through").alias("touch_count"),
-            F.col("purchase_revenue_usd").alias("conversion_revenue_usd"),
-        )
-        .join(hot, "user_pseudo_id", "left")
-        .withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-        )
-        .drop("_salts")
+    convs = positioned.where("has_purchase").select(
+        F.col("session_key").alias("conversion_session_key"),
+        "user_pseudo_id",
+        F.col("sessions_through").alias("touch_count"),
+        F.col("purchase_revenue_usd").alias("conversion_revenue_usd"),
+        F.floor(F.col("conversions_before") / F.lit(block_rows)).alias("_conversion_block"),
+        _blocks(0, F.col("sessions_through") - 1, block_rows).alias("_touch_block"),
     )
-    touches = (
-        positioned.select(
-            F.col("session_key").alias("touch_session_key"),
-            "user_pseudo_id",
-            F.col("session_date").alias("touch_date"),
-            "channel",
-            "touch_position",
-        )
-        .join(hot, "user_pseudo_id", "left")
-        .withColumn(
-            "_salt",
-            F.when(
-                F.col("_salts").isNotNull(),
-                F.pmod(F.xxhash64("touch_session_key"), F.col("_salts")).cast("int"),
-            ).otherwise(F.lit(0)),
-        )
-        .drop("_salts")
+    # Sessions after their user's last conversion are in no journey.
+    touches = positioned.where("conversions_before < conversions_total").select(
+        F.col("session_key").alias("touch_session_key"),
+        "user_pseudo_id",
+        F.col("session_date").alias("touch_date"),
+        "channel",
+        "touch_position",
+        F.floor((F.col("touch_position") - 1) / F.lit(block_rows)).alias("_touch_block"),
+        _blocks(F.col("conversions_before"), F.col("conversions_total") - 1, block_rows).alias("_conversion_block"),
     )
     return (
-        convs.join(touches, ["user_pseudo_id", "_salt"])
+        convs.join(touches, ["user_pseudo_id", "_conversion_block", "_touch_block"])
         .where(F.col("touch_position") <= F.col("touch_count"))
         .select(*JOURNEY_COLUMNS)
     )
 
 
-def journey_length_distribution(journey_rows: DataFrame) -> DataFrame:
-    """Conversions and their revenue by journey length, each conversion once.
-
-    Reads the journey's last touch (position = count) so each conversion
-    contributes exactly one row, without a distinct.
-    """
+def journey_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Conversions and their revenue by journey length, each conversion once."""
     return (
-        journey_rows.where(F.col("touch_position") == F.col("touch_count"))
-        .groupBy("touch_count")
+        session_positions(sessions)
+        .where("has_purchase")
+        .groupBy(F.col("sessions_through").alias("touch_count"))
         .agg(
             F.count(F.lit(1)).alias("conversions"),
-            F.sum("conversion_revenue_usd").alias("revenue_usd"),
+            F.sum("purchase_revenue_usd").alias("revenue_usd"),
         )
     )

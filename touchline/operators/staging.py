@@ -55,12 +55,13 @@ def _carry_arrival(df: DataFrame) -> list[Column]:
     return [F.col(ARRIVAL)] if ARRIVAL in df.columns else []
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Flatten and normalise raw events, one output row per input row.
 
     ``user_pseudo_id`` '' becomes NULL, ``country`` is title-cased, the
     traffic medium becomes ``channel``, eight params are read by key and type,
     and any non-NULL currency label becomes USD (amounts are already USD).
+    Raw columns named in ``extra`` are carried along.
     """
     params = F.col("event_params")
     return raw.select(
@@ -86,6 +87,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
         event_param(params, "value", "double_value").alias("event_value_usd"),
         label_currency_usd(event_param(params, "currency", "string_value")).alias("currency"),
+        *extra,
         *_carry_arrival(raw),
     )
 
@@ -96,10 +98,9 @@ def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], columns: tuple[
     ``row_number() == 1`` lets Spark insert a per-partition group limit before
     the shuffle, so repeated rows are dropped map-side.
     """
-    others = [c for c in columns if c not in keys]
-    order = ([F.col(ARRIVAL)] if ARRIVAL in df.columns else []) + [
-        F.col(c).asc_nulls_last() for c in others
-    ]
+    # Arrival alone decides where it is known, so columns that the caller does
+    # not use are neither read nor shuffled.
+    order = [ARRIVAL] if ARRIVAL in df.columns else [F.col(c).asc_nulls_last() for c in columns if c not in keys]
     window = Window.partitionBy(*keys).orderBy(*order)
     return (
         df.withColumn("_rank", F.row_number().over(window))
@@ -108,15 +109,16 @@ def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], columns: tuple[
     )
 
 
-def stage_events(raw: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def stage_events(raw: DataFrame, keep_arrival: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw events and keep one row per event key.
 
     The key is (user_pseudo_id, ga_session_id, event_name, event_timestamp),
     NULL equal to NULL. Anonymous rows stay. With ``keep_arrival`` the
-    ``_arrival`` column is kept for incremental merges.
+    ``_arrival`` column is kept for incremental merges; raw columns named in
+    ``extra`` follow the staged ones.
     """
-    staged = keep_first(clean_events(raw), EVENT_KEY, STAGED_EVENT_COLUMNS)
-    cols = list(STAGED_EVENT_COLUMNS)
+    cols = [*STAGED_EVENT_COLUMNS, *extra]
+    staged = keep_first(clean_events(raw, extra), EVENT_KEY, tuple(cols))
     if keep_arrival and ARRIVAL in staged.columns:
         cols.append(ARRIVAL)
     return staged.select(*cols)

@@ -211,13 +211,14 @@ def marketing_performance(
     calendar,
     spend_fact: DataFrame,
     session_fact: DataFrame,
-    credit_fact: DataFrame,
+    session_revenue: DataFrame,
 ) -> DataFrame:
     """The dense channel-by-day report.
 
     Spend columns stay NULL when a channel-day has no spend fact (or its
-    value is NULL); session and revenue columns default to 0. Model revenue is
-    dated by the touch day. Facts with a NULL channel key match no row.
+    value is NULL); session and revenue columns default to 0. Model revenue
+    (``credit.session_revenue``) is dated by the touch day. Facts with a NULL
+    channel key match no row.
     ``calendar`` is the array from ``calendar_days``.
     """
     spend = spend_fact.where(F.col("channel_key").isNotNull()).select(
@@ -232,18 +233,10 @@ def marketing_performance(
             F.sum("purchase_revenue_usd").alias("purchase_revenue_usd"),
         )
     )
-    attributed = (
-        credit_fact.where(F.col("channel_key").isNotNull())
-        .groupBy("channel_key", F.col("touch_date").alias("date_day"))
-        .agg(
-            *[
-                F.sum(
-                    F.when(F.col("attribution_model") == m, F.col("attributed_revenue_usd"))
-                ).alias(f"{m}_revenue_usd")
-                for m in ATTRIBUTION_MODELS
-            ]
-        )
+    earned = session_revenue.groupBy("channel", F.col("session_date").alias("date_day")).agg(
+        *[F.sum(f"{m}_revenue_usd").alias(f"{m}_revenue_usd") for m in ATTRIBUTION_MODELS]
     )
+    attributed = _with_channel_key(earned, channels).drop("channel")
     keys = ["channel_key", "date_day"]
     zero_long = F.lit(0).cast("long")
     return (

@@ -120,6 +120,8 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 # Partition column of the staged stores: a day number (days since 1970-01-01).
 DAY = "day"
+# Where rows without a timestamp or date are stored; no event is that old.
+NO_DAY = -1_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -151,6 +153,9 @@ class BatchStore:
     path: str
     day: Callable[[], Column]
 
+    def _day_or_none(self) -> Column:
+        return F.coalesce(self.day(), F.lit(NO_DAY).cast("long"))
+
     def batch_path(self, batch: int) -> str:
         return posixpath.join(self.path, f"batch={batch}")
 
@@ -182,13 +187,13 @@ class BatchStore:
         The read uses the written schema, so a batch with no new rows (which
         leaves no day folders) reads back as an empty table.
         """
-        with_day = df.withColumn(DAY, self.day())
+        with_day = df.withColumn(DAY, self._day_or_none())
         with_day.write.mode("overwrite").partitionBy(DAY).parquet(self.batch_path(batch))
         return self.spark.read.schema(with_day.schema).parquet(self.batch_path(batch)).drop(DAY)
 
     def days_of(self, df: DataFrame) -> list[int]:
         """The distinct days of ``df``'s rows: at most one value per calendar day."""
-        return sorted(r[0] for r in df.select(self.day().alias(DAY)).distinct().collect())
+        return sorted(r[0] for r in df.select(self._day_or_none().alias(DAY)).distinct().collect())
 
 
 def session_days(
@@ -198,7 +203,7 @@ def session_days(
 
     Those are the days of the batch's new events plus, for sessions that
     existed before, every day between their previous start and end: all their
-    earlier events lie in that span. Reading only these day partitions keeps
+    earlier events lie in that span or have no timestamp. Reading only these day partitions keeps
     a batch's work proportional to what it touches, not to the history.
     """
     days = set(store.days_of(new_events))
@@ -216,6 +221,7 @@ def session_days(
             .distinct()
         )
         days.update(r[0] for r in spans.collect())
+        days.add(NO_DAY)
     return sorted(days)
 
 
@@ -452,7 +458,7 @@ class IncrementalBuild:
         versions.write("date_dimension", star.date_dimension(daily_sessions, daily_spend), batch)
         session_fact = versions.write("session_facts", star.session_facts(sessions_df, channels), batch)
         spend_fact = versions.write("spend_facts", star.spend_facts(daily_spend, channels), batch)
-        credit_fact = versions.write("credit_facts", star.credit_facts(credit, channels), batch)
+        versions.write("credit_facts", star.credit_facts(credit, channels), batch)
         versions.write(
             "marketing_performance",
             star.marketing_performance(
@@ -460,7 +466,7 @@ class IncrementalBuild:
                 star.calendar_days(daily_sessions, daily_spend),
                 spend_fact,
                 session_fact,
-                credit_fact,
+                credit_ops.session_revenue(sessions_df),
             ),
             batch,
         )

@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from touchline.functions.metrics import ALL_METRICS, metric_time, query_metrics
 from touchline.operators import credit as credit_ops
 from touchline.operators import journeys as journey_ops
-from touchline.operators import profiling, quality
+from touchline.operators import profiling, products, quality, removal, staging
+from touchline.operators.campaigns import attribution_by_campaign as campaign_attribution
+from touchline.operators.cohorts import cohort_retention as retention
 from touchline.operators import sessions as session_ops
 from touchline.plans.build import CHECK_RESULTS, load_raw_events, load_raw_spend
+from touchline.plans.build import build_from_exports as build_tables_from_exports
 from touchline.plans.build import full_build as full_build_tables
 from touchline.plans.incremental import IncrementalBuild, merge_event_batches
 from touchline.plans.models import Models, build_models
@@ -122,14 +125,41 @@ def credit_position_based(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_channel_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per channel under each attribution model, side by side."""
-    return credit_ops.revenue_by_channel_and_model(
-        open_models(spark, tables_dir).attribution_credit
-    )
+    return credit_ops.revenue_by_channel_and_model(open_models(spark, tables_dir).session_revenue)
 
 
 def journey_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions and revenue by journey length."""
-    return journey_ops.journey_length_distribution(open_models(spark, tables_dir).journeys)
+    return journey_ops.journey_length_distribution(open_models(spark, tables_dir).sessions)
+
+
+def data_driven_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per channel by the conversions that would be lost without it."""
+    return removal.data_driven_attribution(open_models(spark, tables_dir).sessions)
+
+
+def attribution_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's spend, sessions and revenue under the four attribution models."""
+    m = open_models(spark, tables_dir)
+    landings = spark.read.parquet(raw_path(tables_dir, "campaign_landings"))
+    return campaign_attribution(m.sessions, m.session_revenue, m.stage_ad_spend, landings)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning and buying users and revenue per first-session cohort and week."""
+    return retention(open_models(spark, tables_dir).sessions)
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions with each product in the cart, at checkout and bought, and its revenue."""
+    raw = open_models(spark, tables_dir).raw_events
+    return products.product_performance(staging.stage_events(raw, extra=("items",)))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose last cart was not followed by a purchase."""
+    raw = open_models(spark, tables_dir).raw_events
+    return products.abandoned_carts(staging.stage_events(raw, extra=("items",)))
 
 
 def channel_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +399,17 @@ def full_build(spark: SparkSession, tables_dir: str, out_root: str | None = None
     return built.marketing_performance
 
 
+def build_from_exports(
+    spark: SparkSession, events: str, spend: str, channel_groups: str, out_root: str
+) -> DataFrame:
+    """Build every table from an event export (JSON lines) and a spend file (CSV with a header).
+
+    Returns the names and sizes of the tables written to ``out_root``.
+    """
+    apply_job_conf(spark)
+    return build_tables_from_exports(spark, events, spend, read_channel_groups(spark, channel_groups), out_root)
+
+
 def load_web_events(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the raw event export with its fixed schema into a raw events table."""
     out_root = out_root or work_root(spark, "raw")

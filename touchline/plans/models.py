@@ -109,6 +109,10 @@ class Models:
             "attribution_credit", lambda: credit_ops.attribution_credit(self.journeys)
         )
 
+    @property
+    def session_revenue(self) -> DataFrame:
+        return self._get("session_revenue", lambda: credit_ops.session_revenue(self.sessions))
+
     @property
     def channel_dimension(self) -> DataFrame:
         return self._get(
@@ -159,7 +163,7 @@ class Models:
                 self.calendar,
                 self.spend_facts,
                 self.session_facts,
-                self.credit_facts,
+                self.session_revenue,
             ),
         )
 
