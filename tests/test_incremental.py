@@ -9,6 +9,7 @@ import posixpath
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators.staging import stage_events
 from touchline.plans import jobs
 from touchline.plans.build import full_build
 from touchline.plans.incremental import (
@@ -64,6 +65,13 @@ def test_merge_equals_stage_events(spark, tables_dir, full, batches, scratch):
     assert _rows(merged) == _rows(full.stage_events)
 
 
+def test_merge_accepts_events_without_a_time(spark, tables_dir, scratch):
+    raw = jobs.read_raw_events(spark, tables_dir)
+    known = F.when(F.col(ARRIVAL) % 3 > 0, F.col("event_timestamp"))
+    raw = raw.withColumn("event_timestamp", known)
+    assert _rows(merge_event_batches(raw, 2, scratch)) == _rows(stage_events(raw))
+
+
 def test_incremental_build_with_repeats_and_restart(spark, tables_dir, full, scratch):
     m = jobs.open_models(spark, tables_dir)
     events = land_batches(m.raw_events, 3, posixpath.join(scratch, "_in_e"))
