@@ -26,6 +26,17 @@ def test_names_tags_and_grants():
     assert _labels("nothing about a license to drive, version 2.0") == []
 
 
+def test_versions_in_headers_of_long_texts():
+    """A later word that ends in another version's digit changes nothing."""
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation{} version {}"
+    later = " of the License. Parts are under the Mozilla Public License 2.0. " + "More words. " * 500 + "Written 2012, 2013, part 2, part 3"
+    for kind, label in (("", "gpl"), ("Lesser ", "lgpl"), ("Affero ", "agpl")):
+        assert _labels(header.format(kind, ", either", 3) + later) == [f"{label}-3.0", "mpl-2.0"]
+    assert _labels(header.format("", "; either", 2) + later) == ["gpl-2.0", "mpl-2.0"]
+    assert _labels(header.format("", ", Inc.,", 2) + later) == ["gpl-2.0", "mpl-2.0"]
+    assert _labels(header.format("Lesser ", "; either", 2.1) + later) == ["lgpl-2.1", "mpl-2.0"]
+
+
 def test_places_of_phrases(documents):
     texts = ["An MIT\nLicense; the mit-license. Licensee", None, "", "mit licenses", "é " * 50_000 + "cc-by"]
     rows = documents(*texts).select(licenses.detected_licenses(F.col("text")).alias("d")).select("d.*").collect()

@@ -26,11 +26,14 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Stands between a name and its version in the headers of the GNU licences.
+_PUBLISHED = "(?: as published by the free software foundation(?: inc)?(?: either)?)?"
+
 # Labels with the names of each licence as regular expressions over lower-case words.
 SIGNATURES = {
     "0bsd": ("zero clause bsd license", "bsd zero clause license"),
     "afl-3.0": (r"academic free license(?: v(?:ersion)?)? ?3 0",),
-    "agpl-3.0": (r"(?:gnu )?affero general public license(?: as published.*?)?(?: v(?:ersion)?)? ?3", r"agpl ?v?3(?: 0)?"),
+    "agpl-3.0": (rf"(?:gnu )?affero general public license{_PUBLISHED}(?: v(?:ersion)?)? ?3", r"agpl ?v?3(?: 0)?"),
     "apache-1.1": (r"apache (?:software )?license(?: version)? 1 1",),
     "apache-2.0": (r"apache (?:software )?license(?: v(?:ersion)?)? ?2(?: 0)?", r"asl ?2 0"),
     "artistic-2.0": (r"artistic license(?: version)? 2 0",),
@@ -58,11 +61,11 @@ SIGNATURES = {
     "epl-2.0": (r"eclipse public license(?: v(?:ersion)?)? ?2 0",),
     "eupl-1.2": (r"european union public licen[cs]e(?: v(?:ersion)?)?(?: ?1 2)?",),
     "fdl-1.3": (r"gnu free documentation license(?: version)?(?: 1 3)?",),
-    "gpl-2.0": (r"(?:gnu )?general public license(?: as published.*?)?(?: v(?:ersion)?)? ?2", r"(?:gnu )?gpl ?v?2(?: 0)?"),
-    "gpl-3.0": (r"(?:gnu )?general public license(?: as published.*?)?(?: v(?:ersion)?)? ?3", r"(?:gnu )?gpl ?v?3(?: 0)?"),
+    "gpl-2.0": (rf"(?:gnu )?general public license{_PUBLISHED}(?: v(?:ersion)?)? ?2", r"(?:gnu )?gpl ?v?2(?: 0)?"),
+    "gpl-3.0": (rf"(?:gnu )?general public license{_PUBLISHED}(?: v(?:ersion)?)? ?3", r"(?:gnu )?gpl ?v?3(?: 0)?"),
     "isc": ("isc license",),
-    "lgpl-2.1": (r"(?:gnu )?lesser general public license(?: as published.*?)?(?: v(?:ersion)?)? ?2 1", r"(?:gnu )?lgpl ?v?2 1"),
-    "lgpl-3.0": (r"(?:gnu )?lesser general public license(?: as published.*?)?(?: v(?:ersion)?)? ?3", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
+    "lgpl-2.1": (rf"(?:gnu )?lesser general public license{_PUBLISHED}(?: v(?:ersion)?)? ?2 1", r"(?:gnu )?lgpl ?v?2 1"),
+    "lgpl-3.0": (rf"(?:gnu )?lesser general public license{_PUBLISHED}(?: v(?:ersion)?)? ?3", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
     "lppl-1.3c": (r"latex project public license(?: version)?(?: 1 3c)?",),
     "mit-0": ("mit no attribution license", "mit no attribution"),
     "mpl-1.1": (r"mozilla public license(?: v(?:ersion)?)? ?1 1",),
