@@ -39,6 +39,13 @@ def test_text_outside_the_varying_element_is_left_out(spark):
     assert [r.text for r in rows] == ["One & two\n\nA first line\n\nSecond line", "Three\n\nOther text here"]
 
 
+def test_article_inside_plain_divs(spark):
+    page = "<body><div><div>Buy our paper<article><p>{}</article></div></div></body>"
+    rows = [(i, "http://a.example/x", page.format(text)) for i, text in enumerate(["First story", "Second story"])]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r.text for r in got.collect()] == ["First story", "Second story"]
+
+
 def test_odd_pages(spark):
     htmls = [None, "", "plain & simple", "<p>a < b<p>c", "<div>" * 5000 + "deep" + "</div>" * 5000, "<a " * 3000, "<!-- open"]
     rows = [(i, None if i % 2 else "no url", h) for i, h in enumerate(htmls)]

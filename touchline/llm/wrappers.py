@@ -224,21 +224,19 @@ def main_text(html: str, main: str | None) -> str:
     The whole page counts, without its furniture, if it has no such element.
     """
     page = page_elements(html)
-    blocks = _blocks([e for e in _inside(page) if e.label == main] or [page])
+    blocks = _blocks(list(_labelled(page, main)) or [page])
     return "\n\n".join(blocks)
 
 
-def _inside(page: Element) -> Iterator[Element]:
-    """Elements outside furniture in page order, without those within a yielded one's label."""
+def _labelled(page: Element, label: str | None) -> Iterator[Element]:
+    """The outermost elements of a label outside furniture, in page order."""
     waiting = [page]
     while waiting:
         element = waiting.pop()
-        yield element
-        waiting += [
-            x
-            for x in reversed(element.inside)
-            if not isinstance(x, str) and not x.furniture and x.label != element.label
-        ]
+        if element.label == label:
+            yield element
+        else:
+            waiting += [x for x in reversed(element.inside) if not isinstance(x, str) and not x.furniture]
 
 
 def _blocks(elements: list[Element]) -> list[str]:
