@@ -37,6 +37,35 @@ def test_versions_in_headers_of_long_texts():
     assert _labels(header.format("Lesser ", "; either", 2.1) + later) == ["lgpl-2.1", "mpl-2.0"]
 
 
+def test_licence_texts_without_a_name():
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so"""
+    notice = """, subject to the following conditions: The above copyright notice and this permission notice shall be included
+        in all copies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution. """
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    as_is = 'THE SOFTWARE IS PROVIDED "AS IS"'
+    assert set(_labels(f"{mit}{notice} {as_is}")) == {"mit"}
+    assert _labels(f"{mit}. {as_is}") == ["mit-0"]
+    assert _labels(bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR") == ["bsd-2-clause"]
+    assert _labels(bsd + "3. Neither the name of the copyright holder nor") == ["bsd-3-clause"]
+    assert _labels(isc + ", provided that the above copyright notice and this permission notice appear in all copies.") == ["isc"]
+    assert _labels(f"{isc}. {as_is}") == ["0bsd"]
+    assert _labels("SPDX-License-Identifier: MIT") == ["mit"]
+    assert _labels("SPDX-License-Identifier: MIT-0") == ["mit-0"]
+
+
+def test_every_wording_has_a_named_licence():
+    assert set(licenses.WORDINGS) <= set(licenses.SIGNATURES)
+
+
 def test_places_of_phrases(documents):
     texts = ["An MIT\nLicense; the mit-license. Licensee", None, "", "mit licenses", "é " * 50_000 + "cc-by"]
     rows = documents(*texts).select(licenses.detected_licenses(F.col("text")).alias("d")).select("d.*").collect()

@@ -2,7 +2,8 @@
 
 Each licence has names and a machine-readable identifier. Every name makes a rule
 for its plain mention, one for a grant under it and one for a reference to it, every
-identifier a rule for its tag; explicit forms have higher priority. A rule is only
+identifier a rule for its tag; explicit forms have higher priority. Characteristic
+sentences of the licence texts find a licence that is not named. A rule is only
 tried on texts that contain all of its keywords. Where detections overlap, one that
 lies within another of at least its priority is suppressed. The plain phrases are
 reported wherever they stand.
@@ -67,6 +68,7 @@ SIGNATURES = {
     "lgpl-2.1": (rf"(?:gnu )?lesser general public license{_PUBLISHED}(?: v(?:ersion)?)? ?2 1", r"(?:gnu )?lgpl ?v?2 1"),
     "lgpl-3.0": (rf"(?:gnu )?lesser general public license{_PUBLISHED}(?: v(?:ersion)?)? ?3", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
     "lppl-1.3c": (r"latex project public license(?: version)?(?: 1 3c)?",),
+    "mit": (r"(?:mit|expat|mit x11|mit expat) license",),
     "mit-0": ("mit no attribution license", "mit no attribution"),
     "mpl-1.1": (r"mozilla public license(?: v(?:ersion)?)? ?1 1",),
     "mpl-2.0": (r"mozilla public license(?: v(?:ersion)?)? ?2 0", "mpl ?2 0"),
@@ -91,12 +93,158 @@ SIGNATURES = {
     "zpl-2.1": (r"zope public license(?: v(?:ersion)?)?(?: ?2 1)?",),
 }
 
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"
+    " files the software to deal in the software without restriction including without limitation the rights to use copy modify"
+    " merge publish distribute sublicense and or sell copies of the software"
+)
+_MIT_PERSONS = "(?: and)? to permit persons to whom the software is furnished to do so"
+_MIT_NOTICE = (
+    r"the above copyright notice(?:s)? and this permission notice(?: including the next paragraph)? shall be included in all"
+    " copies or substantial portions of the software"
+)
+_MIT_WARRANTY = (
+    " the software is provided as is without warranty of any kind express or implied including but not limited to the warranties"
+    r" of merchantability fitness for a particular purpose and non ?infringement in no event shall the (?:x consortium|open group)"
+    " be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of"
+    " or in connection with the software or the use or other dealings in the software"
+)
+_BSD = (
+    r"redistribution and use in source and binary forms with or without modification are permitted provided that the following"
+    r" conditions are met(?: \w)? redistributions of source code must retain the above copyright notice this list of conditions"
+    r" and the following disclaimer(?: \w)? redistributions in binary form must reproduce the above copyright notice this list of"
+    r" conditions and the following disclaimer in the documentation and or other materials provided with the distribution(?: \w)?"
+)
+_ISC = r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+_AS_IS = "covered {} is provided under this license on an as is basis without warranty of any kind either expressed"
+
+# Labels with sentences that only the licence's own text or notice has, and the addresses
+# that notices refer to, as regular expressions over lower-case words.
+WORDINGS = {
+    "0bsd": (f"{_ISC} the software is provided as is",),
+    "agpl-3.0": (
+        "the gnu affero general public license is a free copyleft license for software and other kinds of works",
+        "gnu org licenses agpl(?: 3 0)?",
+    ),
+    "apache-1.1": (f"{_BSD} the end user documentation included with the redistribution if any must include the following",),
+    "apache-2.0": (
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright"
+        " license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work",
+        "apache org licenses license 2 0",
+    ),
+    "artistic-2.0": (
+        "this license establishes the terms under which a given free software package may be copied modified distributed and or"
+        " redistributed",
+    ),
+    "beerware": ("as long as you retain this notice you can do whatever you want with this stuff",),
+    "bsd-2-clause": (f"{_BSD} this software is provided by", "opensource org licenses? bsd 2 clause"),
+    "bsd-3-clause": (
+        f"{_BSD} neither the names? of",
+        f"{_BSD} the names? of (?:the|its) (?:author|authors|contributors|copyright holder) may not be used to endorse or promote",
+        "opensource org licenses? bsd 3 clause",
+    ),
+    "bsd-4-clause": (f"{_BSD} all advertising materials mentioning features or use of this software must display the following",),
+    "bsl-1.0": (
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+        " accompanying documentation covered by this license",
+        "boost org license 1 0 txt",
+    ),
+    "busl-1.1": (
+        "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use"
+        " of the licensed work",
+    ),
+    "cc-by-3.0": ("creativecommons org licenses by 3 0",),
+    "cc-by-4.0": ("creativecommons org licenses by 4 0",),
+    "cc-by-nc-4.0": ("creativecommons org licenses by nc 4 0",),
+    "cc-by-nc-nd-4.0": ("creativecommons org licenses by nc nd 4 0",),
+    "cc-by-nc-sa-4.0": ("creativecommons org licenses by nc sa 4 0",),
+    "cc-by-nd-4.0": ("creativecommons org licenses by nd 4 0",),
+    "cc-by-sa-3.0": ("creativecommons org licenses by sa 3 0",),
+    "cc-by-sa-4.0": ("creativecommons org licenses by sa 4 0",),
+    "cc0-1.0": (
+        "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s"
+        " copyright and related rights",
+        "has dedicated the work to the public domain by waiving all of (?:his or her|their) rights to the work worldwide under"
+        " copyright law",
+        "creativecommons org publicdomain zero 1 0",
+    ),
+    "cddl-1.0": (_AS_IS.format("software") + " or implied including without limitation warranties that the covered software is",),
+    "cpl-1.0": ("the accompanying program is provided under the terms of this common public license",),
+    "epl-1.0": ("eclipse org legal epl v10",),
+    "epl-2.0": ("secondary license means either the gnu general public license version 2 0", "eclipse org legal epl (?:v20|2 0)"),
+    "fdl-1.3": (
+        "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of"
+        " freedom",
+    ),
+    "gpl-2.0": (
+        "by contrast the gnu general public license is intended to guarantee your freedom to share and change free software",
+        "version 2 of the (?:gnu )?general public license",
+        "gnu org licenses(?: old licenses)? gpl 2 0",
+    ),
+    "gpl-3.0": (
+        "the gnu general public license is a free copyleft license for software and other kinds of works",
+        "version 3 of the (?:gnu )?general public license",
+        "gnu org licenses gpl 3 0",
+    ),
+    "isc": (f"{_ISC} provided that the above copyright notice and this permission notice appear in all copies",),
+    "lgpl-2.1": (
+        "this license the lesser general public license applies to some specially designated software packages",
+        "version 2 1 of the (?:gnu )?lesser general public license",
+        "gnu org licenses(?: old licenses)? lgpl 2 1",
+    ),
+    "lgpl-3.0": (
+        "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu"
+        " general public license",
+        "version 3 of the (?:gnu )?lesser general public license",
+        "gnu org licenses lgpl 3 0",
+    ),
+    "mit": (_MIT, _MIT_NOTICE, "opensource org licenses? mit"),
+    "mit-0": (f"{_MIT}{_MIT_PERSONS} the software is provided as is",),
+    "mpl-1.1": (_AS_IS.format("code") + " or implied including without limitation warranties that the covered code is free of",),
+    "mpl-2.0": (_AS_IS.format("software") + " implied or statutory", "mozilla org mpl 2 0"),
+    "ms-rl": (
+        "for any file you distribute that contains code from the software in source code or binary format you must provide"
+        " recipients the source code to that file",
+    ),
+    "ncsa": ("to deal with the software without restriction including without limitation the rights to use copy modify merge",),
+    "odbl-1.0": ("is a license agreement intended to allow users to freely share modify and use this database",),
+    "ofl-1.1": (
+        "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects",
+        "scripts sil org ofl",
+    ),
+    "openssl": ("this product includes software developed by the openssl project for use in the openssl toolkit",),
+    "postgresql": (
+        "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a"
+        " written agreement is hereby granted",
+    ),
+    "psf-2.0": ("psf hereby grants licensee a nonexclusive royalty free world wide license to reproduce analyze test",),
+    "sspl-1.0": ("if you make the functionality of the program or a modified version available to third parties as a service",),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a"
+        " compiled binary",
+    ),
+    "upl-1.0": ("any person obtaining a copy of this software associated documentation and or data collectively the software",),
+    "vim": ("there are no restrictions on distributing unmodified copies of vim except that they must include this license text",),
+    "wtfpl": (r"you just do what the f\w* you want to",),
+    "x11": (
+        f"{_MIT}{_MIT_PERSONS} subject to the following conditions {_MIT_NOTICE}{_MIT_WARRANTY} except as contained in this notice"
+        " the name of the (?:x consortium|open group) shall not be used in advertising",
+    ),
+    "zlib": (
+        "the origin of this software must not be misrepresented you must not claim that you wrote the original software",
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+    ),
+}
+
 # Wordings around a name, with priority and confidence. The first is the plain name.
 FORMS = (
     ("{}", 1, 0.6),
     (r"(?:licensed|released|distributed|available|published|redistributed) under (?:the )?(?:terms of )?(?:the )?{}", 3, 0.95),
     (r"(?:see|subject to|governed by|terms of|copy of) the {}", 2, 0.8),
 )
+# Priority and confidence of a licence's own wording.
+_WORDING_RANK = (3, 0.95)
 _TAG = "spdx license identifier {}"
 _PHRASE_CONFIDENCE = 0.7
 _NOT_A_WORD = bytes(i for i in range(128) if not (chr(i).isdigit() or "A" <= chr(i) <= "Z" or "a" <= chr(i) <= "z"))
@@ -137,6 +285,7 @@ def rules() -> tuple[Rule, ...]:
     found = [_rule(label, _TAG.format(re.sub(r"[-.]", " ", label)), 4, 1.0) for label in SIGNATURES]
     for label, names in SIGNATURES.items():
         found += [_rule(label, form.format(n), p, c) for n in names for form, p, c in FORMS]
+    found += [_rule(label, wording, *_WORDING_RANK) for label, wordings in WORDINGS.items() for wording in wordings]
     return tuple(sorted(found, key=lambda rule: -rule.priority))
 
 
