@@ -55,6 +55,16 @@ def test_checksums_and_context_decide_the_looser_kinds(documents):
     assert [[s.kind for s in r.spans if s.kind not in PATTERNS] for r in rows] == [["iban"], [], [], ["ssn"], [], ["secret"]]
 
 
+def test_context_counts_for_whole_lists_and_after_a_match(documents):
+    numbers, keys = [f"123-45-{6000 + i}" for i in range(300)], [f"{i:064x}" for i in range(5)]
+    texts = [f"SSN {', '.join(numbers)}", f"keys: {', '.join(keys)}", f"{numbers[0]} is their SSN"]
+    texts += [f"SSN {numbers[0]}" + " and then a good many other words" * 3 + f" {numbers[1]}" + " or more of these words" * 3]
+    rows = personal_data.find_spans(documents(*texts)).orderBy("doc_id").collect()
+    assert [len([s for s in r.spans if s.kind in ("ssn", "secret")]) for r in rows] == [300, 5, 1, 1]
+    redacted = personal_data.redact(documents(*texts[:2])).orderBy("doc_id").collect()
+    assert [r.text for r in redacted] == ["SSN " + ", ".join(["[SSN]"] * 300), "keys: " + ", ".join(["[SECRET]"] * 5)]
+
+
 def test_redaction(documents):
     texts = ["Write to a@b.co or a@c.co, now", "no data", None, "", "300.1.1.1 and 1.2.3.4"]
     rows = personal_data.redact(documents(*texts)).orderBy("doc_id").collect()

@@ -2,8 +2,8 @@
 
 Everything is Spark's own string and array functions. A pattern's matches and
 the gaps between them give each span's place; a validator drops matches whose
-checksum, digit count or parts are impossible; a context word shortly before a
-match raises its score. Matches of the strict kinds stand on their own, the
+checksum, digit count or parts are impossible; a context word shortly before or
+after a match, or the list that it stands in, raises its score. Matches of the strict kinds stand on their own, the
 looser kinds need their context.
 """
 
@@ -164,21 +164,49 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _matches(text: Column, kind: Kind) -> Column:
     """Every match with the gap before it and its score; 0 if it is not valid."""
-
-    def scored(gap: Column, found: Column) -> Column:
-        near = F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = F.when(near, min(1.0, kind.score + CONTEXT_BONUS)).otherwise(kind.score)
-        return F.struct(
-            gap.alias("gap"), found.alias("found"), F.when(kind.valid(found), score).otherwise(0.0).alias("score")
-        )
-
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.split(text, kind.pattern, -1)
     # Texts without a match are not split.
-    return _let(
-        found,
-        lambda f: F.when(F.size(f) > 0, F.zip_with(F.slice(gaps, 1, F.size(f)), f, scored)),
+    return _let(found, lambda f: F.when(F.size(f) > 0, _let(gaps, lambda g: _scored(g, f, kind))))
+
+
+def _scored(gaps: Column, found: Column, kind: Kind) -> Column:
+    """Matches scored by the wording around them.
+
+    The wording is the text on either side without other matches of the kind and
+    without what merely separates them, so all entries of a list share its context.
+    """
+
+    def worded(gap: Column) -> Column:
+        return gap.rlike(r"\p{L}") | (F.length(gap) > CONTEXT_CHARS)
+
+    def has_context(wording: Column, passed: Column) -> Column:
+        # With the space between them, this many pieces fill the context.
+        most = CONTEXT_CHARS // 2
+        first = F.greatest(passed - most, F.lit(0))
+        before = F.array_join(F.slice(wording["last"], first + 1, passed - first), " ")
+        after = F.array_join(F.slice(wording["first"], passed + 1, F.lit(most)), " ")
+        return F.right(before, F.lit(CONTEXT_CHARS)).rlike(kind.context) | F.left(after, F.lit(CONTEXT_CHARS)).rlike(
+            kind.context
+        )
+
+    def scored(wording: Column, passed: Column) -> Column:
+        def score(match: Column, i: Column) -> Column:
+            raised = F.when(has_context(wording, passed[i]), min(1.0, kind.score + CONTEXT_BONUS)).otherwise(kind.score)
+            return F.struct(
+                gaps[i].alias("gap"), match.alias("found"), F.when(kind.valid(match), raised).otherwise(0.0).alias("score")
+            )
+
+        return F.transform(found, score)
+
+    pieces = F.transform(
+        F.filter(gaps, worded),
+        lambda g: F.struct(
+            F.lower(F.left(g, F.lit(CONTEXT_CHARS))).alias("first"), F.lower(F.right(g, F.lit(CONTEXT_CHARS))).alias("last")
+        ),
     )
+    passed = _running_totals(F.transform(gaps, lambda g: worded(g).cast("int")))
+    return _let(pieces, lambda wording: _let(passed, lambda p: scored(wording, p)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
