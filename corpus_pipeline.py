@@ -22,10 +22,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DISTANCE)
-    spare = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the first with the smallest id.
+
+    Rows count one by one, also if they share an id or have none; rows without an
+    id come last in their group.
+    """
+    # Written with the rows' numbers, so that these stay the same however often they are read.
+    path = table_path(work_root(spark, "corpus"), "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    rows = numbered.select(order.alias("row"), "text")
+    groups = simhash.near_duplicates(rows, queries.SHINGLE_WORDS, queries.MAX_DISTANCE, id_col="row")
+    spare = groups.where("doc_id.row_number <> component_id.row_number").select("doc_id.row_number")
+    return numbered.join(spare, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
