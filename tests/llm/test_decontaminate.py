@@ -42,6 +42,14 @@ def test_pairs_equal_exact_containment(documents, spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_items_of_one_shingle_are_found_in_every_document(documents, spark):
+    rand = random.Random(5)
+    bodies = [[f"w{rand.randrange(10**6)}" for _ in range(60)] for _ in range(300)]
+    docs = documents(*(" ".join([*b[:30], "one two three four five", *b[30:]]) for b in bodies))
+    items = spark.createDataFrame([(1, "One two three four five")], "item_id long, text string")
+    assert decontaminate.contained_items(docs, items).count() == len(bodies)
+
+
 def test_no_items_or_no_documents(documents, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.contained_items(documents("a b c d e f"), items).count() == 0

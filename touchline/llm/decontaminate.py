@@ -5,7 +5,8 @@ MinHash sees almost no similarity. Documents are therefore partitioned by
 their number of shingles, and the signature grows with the partition: a
 document of up to 2^k shingles keeps the smallest hash in each of 2^(k+2) bins,
 so that most of its shingles sign for it whatever its length. A signature hash
-that an item also has makes the pair a candidate. Candidates are verified by
+that an item also has makes the pair a candidate; for an item of few shingles,
+which might all be missing from the signature, any shared shingle does. Candidates are verified by
 the exact share of the item's shingles that the document contains.
 """
 
@@ -23,6 +24,9 @@ from touchline.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# About one shingle in ten does not sign for its document. Of an item with more
+# shingles than this, a document that contains it practically always signs for one.
+FEW_SHINGLES = 16
 # A filter of this many bits keeps shingles that no item has out of the shuffle.
 # Its size is fixed, however many items there are.
 FILTER_BITS = 1 << 26
@@ -100,9 +104,8 @@ def contained_items(
                     own = shingles.hashes[maybe]
                     own, first = np.unique(own, return_index=True)
                     signs = np.isin(own, shingles.signed())
-                    if signs.any():
-                        found = (shingles[i] for i in maybe[first])
-                        rows += zip([doc] * len(own), own.view(np.int64).tolist(), found, signs.tolist())
+                    found = (shingles[i] for i in maybe[first])
+                    rows += zip([doc] * len(own), own.view(np.int64).tolist(), found, signs.tolist())
             columns = list(zip(*rows)) or [[]] * 4
             kinds = (batch.schema.field(0).type, pa.int64(), pa.binary(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
@@ -116,7 +119,8 @@ def contained_items(
         .mapInArrow(search, f"doc_id {kind}, hash bigint, shingle binary, signs boolean")
         .checkpoint()
     )
-    candidates = hits.where("signs").join(wanted, "hash").select("doc_id", "item_id").distinct()
+    signed = F.col("signs") | (F.col("item_shingles") <= FEW_SHINGLES)
+    candidates = hits.join(wanted.drop("shingle"), "hash").where(signed).select("doc_id", "item_id").distinct()
     return (
         candidates.join(wanted.select("item_id", "shingle", "item_shingles"), "item_id")
         .join(hits.select("doc_id", "shingle").distinct(), ["doc_id", "shingle"])
