@@ -46,6 +46,18 @@ def test_article_inside_plain_divs(spark):
     assert [r.text for r in got.collect()] == ["First story", "Second story"]
 
 
+def test_each_template_of_a_host_has_its_wrapper(spark):
+    """Many pages of one template, few of another in which the first one's main label is site text."""
+    site = "All rights reserved by the publisher. "
+    news = "<body><div>" + site + "</div><div class=text><p>News {0} of the day</div>"
+    blog = "<body><section><div class=text>" + site + "</div><div class=post><p>Post {0} by the editor, about {0}</div></section>"
+    rows = [(i, "http://a.example/x", (blog if i % 20 == 0 else news).format(f"n{i}")) for i in range(60)]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Post n{i} by the editor, about n{i}" if i % 20 == 0 else f"News n{i} of the day" for i in range(60)
+    }
+
+
 def test_odd_pages(spark):
     htmls = [None, "", "plain & simple", "<p>a < b<p>c", "<div>" * 5000 + "deep" + "</div>" * 5000, "<a " * 3000, "<!-- open"]
     rows = [(i, None if i % 2 else "no url", h) for i, h in enumerate(htmls)]

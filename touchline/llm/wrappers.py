@@ -1,12 +1,12 @@
 """Main text of web pages by wrappers inferred from the pages of each host.
 
 A wrapper is a union-free regular expression over a page's tokens: tags, fixed
-texts, text slots, repeated groups and optional groups. It starts as one page
-of the host, with adjacent repeats folded into groups, and is aligned with
-further pages one by one: texts that differ become slots, and tokens that only
-one side has become optional. The element whose slots hold most of the varying
-text, outside menus and other page furniture, is the host's main element; its
-text is extracted from every page of the host.
+texts, text slots, repeated groups and optional groups. Every page is described
+by one, with adjacent repeats folded into groups. Pages of a host whose containers
+are nested alike share a structure, and their wrappers are united place by place:
+a text that differs between the host's pages is a slot. The element whose slots
+hold most of the varying text, outside menus and other page furniture, is the
+structure's main element; its text is extracted from every page of the structure.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import ensure_checkpoint_dir
 
-SAMPLE_PAGES = 8
-# Wrappers of up to this many hosts are sent to every executor; more are joined by shuffling.
-BROADCAST_HOSTS = 100_000
+# Up to this many wrappers are sent to every executor; more are joined by shuffling.
+BROADCAST_WRAPPERS = 100_000
 MAIN_SHARE = 0.7
 
 # Elements that hold no article text, and words that mark others as such by class or id.
@@ -51,6 +50,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements nested deeper than this count as part of the element around them.
 MAX_DEPTH = 150
 
+# Between the labels of a place in a page, from the body inwards.
+_STEP = "\x1f"
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
     r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<",
@@ -182,7 +184,11 @@ def aligned(one: Part, other: Part) -> Part:
         optional=one.optional or other.optional,
     )
     left, right = one.parts, other.parts
-    matcher = SequenceMatcher(None, [p.label for p in left], [p.label for p in right], autojunk=False)
+    labels, others = [p.label for p in left], [p.label for p in right]
+    if labels == others:
+        merged.parts = _folded(list(map(aligned, left, right)))
+        return merged
+    matcher = SequenceMatcher(None, labels, others, autojunk=False)
     parts: list[Part] = []
     for same, a, a_end, b, b_end in matcher.get_opcodes():
         if same == "equal":
@@ -195,14 +201,66 @@ def aligned(one: Part, other: Part) -> Part:
     return merged
 
 
+def structure(page: Element) -> int:
+    """A number for how the page's containers are nested, whatever their count and texts."""
+    found: set[str] = set()
+    waiting = [(page, page.label)]
+    while waiting:
+        element, path = waiting.pop()
+        found.add(path)
+        waiting += {
+            (x.label, path): (x, path + _STEP + x.label)
+            for x in element.inside
+            if not isinstance(x, str) and x.tag in CONTAINERS and not x.furniture
+        }.values()
+    return xxhash.xxh64_intdigest("\n".join(sorted(found))) - 2**63
+
+
+def page_texts(wrapper: Part) -> dict[str, tuple[int | None, int]]:
+    """Per place outside furniture a hash of its text, None for a slot, and its characters."""
+    found: dict[str, tuple[int | None, int]] = {}
+
+    def visit(part: Part, path: str) -> None:
+        for inner in part.parts:
+            if not inner.element:
+                text = None if inner.text is None else xxhash.xxh64_intdigest(inner.text) - 2**63
+                if path in found:
+                    before, chars = found[path]
+                    text = None if text is None or before is None else xxhash.xxh64_intdigest(f"{before} {text}") - 2**63
+                    found[path] = text, chars + inner.chars
+                else:
+                    found[path] = text, inner.chars
+            elif not inner.element.furniture:
+                visit(inner, path + _STEP + inner.label)
+
+    visit(wrapper, wrapper.label)
+    return found
+
+
+def united(places: list[tuple[str, int, bool]]) -> Part:
+    """The wrapper with a text at each place, given its characters and whether it varies."""
+    top = Part(Element("body", "body"))
+    known = {"body": top}
+    for path, chars, varies in places:
+        here, at = top, "body"
+        for label in path.split(_STEP)[1:]:
+            at += _STEP + label
+            if at not in known:
+                known[at] = Part(Element(label.partition(".")[0], label))
+                here.parts.append(known[at])
+            here = known[at]
+        here.parts.append(Part(None, text=None if varies else "", chars=chars))
+    return top
+
+
 def main_element(wrapper: Part) -> str:
-    """The label of the smallest element that holds nearly all varying text.
+    """The place of the smallest element that holds nearly all varying text.
 
     An ``article`` or ``main`` with most of it is taken as it is. Pages without
     varying text are judged by all their text.
     """
     fixed = wrapper.size(False) == 0
-    here = wrapper
+    here, path = wrapper, wrapper.label
     while here.element.tag not in ("article", "main"):
         size = here.size(fixed)
         inner = [
@@ -215,20 +273,32 @@ def main_element(wrapper: Part) -> str:
         if not inner:
             break
         here = inner[0]
-    return here.label
+        path += _STEP + here.label
+    return path
 
 
 def main_text(html: str, main: str | None) -> str:
     """The text of a page's main element, its blocks separated by an empty line.
 
-    The whole page counts, without its furniture, if it has no such element.
+    An element with a name of its own counts wherever it stands, others only at the
+    place ``main``. The whole page counts, without its furniture, if it has none.
     """
     page = page_elements(html)
-    blocks = _blocks(list(_labelled(page, main)) or [page])
+    label = (main or "").rpartition(_STEP)[2]
+    named = "." in label or label in ("article", "main")
+    blocks = _blocks(list(_labelled(page, label) if named else _at(page, main or "")) or [page])
     return "\n\n".join(blocks)
 
 
-def _labelled(page: Element, label: str | None) -> Iterator[Element]:
+def _at(page: Element, path: str) -> list[Element]:
+    """The elements at a place outside furniture, in page order."""
+    found = [page]
+    for label in path.split(_STEP)[1:]:
+        found = [x for e in found for x in e.inside if not isinstance(x, str) and x.label == label and not x.furniture]
+    return found
+
+
+def _labelled(page: Element, label: str) -> Iterator[Element]:
     """The outermost elements of a label outside furniture, in page order."""
     waiting = [page]
     while waiting:
@@ -270,9 +340,8 @@ def extract_text(
 ) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
-    A host's wrapper comes from up to 8 of its pages, picked by hash; it is applied
-    to all of them. Pages without a readable host share one wrapper. NULL pages have
-    an empty text. Repeated rows stay; other columns are dropped.
+    All pages of a host count for its wrappers, one for each structure. Pages without
+    a readable host count as one host's. NULL pages have an empty text. Repeated rows stay; other columns are dropped.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     host = F.regexp_extract(F.lower(F.coalesce(url_col, F.lit(""))), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
@@ -280,41 +349,64 @@ def extract_text(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host")
     )
     wrappers = host_wrappers(pages)
-    known = F.broadcast(wrappers) if wrappers.count() <= BROADCAST_HOSTS else wrappers
+    known = F.broadcast(wrappers) if wrappers.count() <= BROADCAST_WRAPPERS else wrappers
+
+    @F.arrow_udf("bigint")
+    def structures(htmls: pa.Array) -> pa.Array:
+        return pa.array([structure(page_elements(h or "")) for h in htmls.to_pylist()], pa.int64())
 
     @F.arrow_udf("string")
     def text(htmls: pa.Array, mains: pa.Array) -> pa.Array:
         return pa.array([main_text(h or "", m) for h, m in zip(htmls.to_pylist(), mains.to_pylist())], pa.string())
 
-    return pages.join(known, "host", "left").select("page_id", "url", text.asNondeterministic()("html", "main").alias("text"))
+    return (
+        pages.withColumn("structure", structures.asNondeterministic()("html"))
+        .join(known, ["host", "structure"], "left")
+        .select("page_id", "url", text.asNondeterministic()("html", "main").alias("text"))
+    )
 
 
-def host_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """Each host's main element, from a wrapper of up to ``sample_pages`` pages."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    picked = (
-        pages.where("html IS NOT NULL AND page_id IS NOT NULL")
-        .select("host", "page_id", F.row_number().over(order).alias("n"))
-        .where(F.col("n") <= sample_pages)
-        .select("page_id")
-        .distinct()
-        .checkpoint()
-    )
-    if picked.count() <= BROADCAST_HOSTS * SAMPLE_PAGES:
-        picked = F.broadcast(picked)
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """The main element of each structure on each host, from all of the host's pages."""
+    place = pa.struct({"path": pa.string(), "text": pa.int64(), "chars": pa.int64()})
 
-    def infer(found: pd.DataFrame) -> pd.DataFrame:
-        wrapper = None
-        for html in found.sort_values("page_id")["html"].head(sample_pages):
-            page = page_wrapper(page_elements(html))
-            wrapper = aligned(wrapper, page) if wrapper else page
-        return pd.DataFrame({"host": [found["host"].iloc[0]], "main": [main_element(wrapper)]})
+    @F.arrow_udf("structure bigint, places array<struct<path: string, text: bigint, chars: bigint>>")
+    def described(htmls: pa.Array) -> pa.Array:
+        found = [page_elements(h) for h in htmls.to_pylist()]
+        places = [
+            [{"path": path, "text": text, "chars": chars} for path, (text, chars) in page_texts(page_wrapper(page)).items()]
+            for page in found
+        ]
+        return pa.StructArray.from_arrays(
+            [pa.array(map(structure, found), pa.int64()), pa.array(places, pa.list_(place))], ["structure", "places"]
+        )
 
-    return (
+    @F.arrow_udf("string")
+    def main(places: pa.Array) -> pa.Array:
+        rows = ([(p["path"], p["chars"], p["varies"]) for p in row] for row in places.to_pylist())
+        return pa.array([main_element(united(sorted(row))) for row in rows], pa.string())
+
+    each = (
         pages.where("html IS NOT NULL")
-        .join(picked, "page_id", "left_semi")
-        .select("host", "page_id", "html")
-        .groupBy("host")
-        .applyInPandas(infer, "host string, main string")
+        .select("host", described.asNondeterministic()("html").alias("page"))
+        .select("host", "page.structure", F.explode("page.places").alias("place"))
+        .groupBy("host", "structure", "place.path")
+        .agg(
+            F.sum("place.chars").alias("chars"),
+            F.min("place.text").alias("least"),
+            F.max("place.text").alias("most"),
+            F.count("place.text").alias("texts"),
+            F.count("*").alias("pages"),
+        )
+        .checkpoint()
+    )
+    # A text that only one page has may be anything, so it counts as varying.
+    alike = (F.min("least") == F.max("most")) & (F.sum("texts") == F.sum("pages")) & (F.sum("pages") > 1)
+    varying = each.groupBy("host", "path").agg((~F.coalesce(alike, F.lit(False))).alias("varies"))
+    return (
+        each.join(varying, ["host", "path"])
+        .groupBy("host", "structure")
+        .agg(F.collect_list(F.struct("path", "chars", "varies")).alias("places"))
+        .select("host", "structure", main("places").alias("main"))
         .checkpoint()
     )
