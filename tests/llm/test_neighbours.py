@@ -44,6 +44,15 @@ def test_recall_scores_and_order(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_every_query_gets_its_count_on_clustered_vectors(spark):
+    """Tight clusters of 12 vectors, so that one partition rarely holds 20 candidates."""
+    rand = np.random.default_rng(2)
+    data = np.repeat(rand.normal(size=(40, 16)), 12, axis=0) + 0.01 * rand.normal(size=(480, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], VECTORS)
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, target_recall=0.3).groupBy("query_id").count()
+    assert {r["count"] for r in got.collect()} == {20}
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0])], VECTORS)
     got = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()

@@ -5,13 +5,14 @@ neighbours in different ones. A small classifier then learns, from a vector
 alone, in which partitions its neighbours lie. It places every vector of the
 table in its most probable partition, and sends each query to its most probable
 partitions, whose vectors are all ranked exactly. How many partitions a query
-visits is set on the sample, so that the wanted share of neighbours is found:
-few on clustered vectors, most of them on vectors without structure.
+visits is set on a part of the sample that the classifier has not seen, so that the
+wanted share of neighbours is found: few on clustered vectors, most of them on
+vectors without structure. A query whose partitions hold too few vectors visits more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +42,12 @@ class Router:
         """Each vector's ``count`` most probable partitions, the best first."""
         return np.argsort(-self.probabilities(vectors), axis=1, kind="stable")[:, :count]
 
+    def visits(self, vectors: np.ndarray, sizes: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """Each vector's partitions to search: ``probes``, or more until they hold ``wanted`` vectors."""
+        order = self.nearest(vectors, len(sizes))
+        short = (sizes[order].cumsum(axis=1) < wanted).sum(axis=1)
+        return [parts[: max(self.probes, n + 1)] for parts, n in zip(order, short)]
+
 
 def _softmax(values: np.ndarray) -> np.ndarray:
     raised = np.exp(values - values.max(axis=1, keepdims=True))
@@ -90,11 +97,17 @@ def balanced_partitions(graph: np.ndarray, parts: int, seed: int = 5, rounds: in
 
 
 def fit_router(
-    vectors: np.ndarray, parts: int, target_recall: float, hidden: int = 128, passes: int = 15, seed: int = 5
+    vectors: np.ndarray, parts: int, target_recall: float, count: int, hidden: int = 128, passes: int = 15, seed: int = 5
 ) -> Router:
-    """Partition the sample's neighbour graph and learn to route to its parts."""
+    """Partition the sample's neighbour graph and learn to route to its parts.
+
+    A quarter of the sample is held out to set how many parts a search for ``count``
+    neighbours visits.
+    """
     vectors = vectors.astype(np.float32)
     random = np.random.default_rng(seed)
+    mixed = random.permutation(len(vectors))
+    unseen, vectors = vectors[mixed[: len(vectors) // 4]], vectors[mixed[len(vectors) // 4 :]]
     graph = neighbour_graph(vectors, GRAPH_DEGREE)
     part = balanced_partitions(graph, parts)
     wanted = np.zeros((len(vectors), parts), np.float32)
@@ -108,13 +121,21 @@ def fit_router(
     ]
     router = Router([layer.astype(np.float32) for layer in layers])
     _descend(router, vectors, wanted, passes, random)
-    home = router.nearest(vectors, 1)[:, 0]
-    ranks = np.argsort(router.nearest(vectors, parts), axis=1)
-    visited = np.bincount(np.take_along_axis(ranks, home[graph], axis=1).ravel(), minlength=parts).cumsum()
-    router.probes = int(np.searchsorted(visited, target_recall * graph.size)) + 1
+    router.probes = _probes(router, unseen, parts, target_recall, count)
     return router
 
 
+def _probes(router: Router, unseen: np.ndarray, parts: int, target_recall: float, count: int) -> int:
+    """How many parts hold the wanted share of the neighbours among unseen vectors."""
+    if len(unseen) <= count:
+        return parts
+    graph = neighbour_graph(unseen, count)
+    order = router.nearest(unseen, parts)
+    ranks = np.argsort(order, axis=1)
+    visited = np.bincount(np.take_along_axis(ranks, order[:, 0][graph], axis=1).ravel(), minlength=parts).cumsum()
+    return int(np.searchsorted(visited, target_recall * graph.size)) + 1
+
+
 def _descend(router: Router, vectors: np.ndarray, wanted: np.ndarray, passes: int, random: np.random.Generator) -> None:
     """Train with Adam on the cross-entropy of partition probabilities."""
     layers = router.layers
@@ -171,7 +192,7 @@ def nearest_neighbours(
     if not sample.num_rows:
         return rows.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
     known = np.stack([np.asarray(v.values) for v in sample["v"]])
-    router = fit_router(known, min(parts, len(known)), target_recall)
+    router = fit_router(known, min(parts, len(known)), target_recall, count)
     asking = rows.where("asks").select("v", F.col("vec_id").alias("query_id"))
     questions = distinct.join(asking.select("v").distinct(), "v", "left_semi")
     found = _ranked_in_tiles(distinct, questions, router, count + 1)
@@ -198,8 +219,13 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _ranked_in_tiles(distinct: DataFrame, questions: DataFrame, router: Router, count: int) -> DataFrame:
     """Each question's best vectors from each tile of the partitions it visits."""
-    tiles = _tiles(_placed(distinct, router, 1), TILE_VECTORS, "v")
-    asked = _tiles(_placed(questions, router, router.probes), TILE_QUERIES, "q")
+    parts = len(router.layers[3])
+    placed = _placed(distinct, lambda vectors: list(router.nearest(vectors, 1)))
+    sizes = np.zeros(parts, np.int64)
+    for row in placed.groupBy("part").count().collect():
+        sizes[row["part"]] = row["count"]
+    tiles = _tiles(placed, TILE_VECTORS, "v")
+    asked = _tiles(_placed(questions, lambda vectors: router.visits(vectors, sizes, count)), TILE_QUERIES, "q")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,14 +254,13 @@ def _ranked_in_tiles(distinct: DataFrame, questions: DataFrame, router: Router,
     )
 
 
-def _placed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
-    """``key``, ``v`` and ``part``, one row for each of the most probable partitions."""
-    shared = rows.sparkSession.sparkContext.broadcast(router)
+def _placed(rows: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """``key``, ``v`` and ``part``, one row for each partition chosen for a vector."""
 
     @F.arrow_udf("array<int>")
     def places(vectors: pa.Array) -> pa.Array:
         values = np.asarray(vectors.flatten(), np.float32).reshape(len(vectors), -1)
-        return pa.array(list(shared.value.nearest(values, probes).astype(np.int32)), pa.list_(pa.int32()))
+        return pa.array([parts.astype(np.int32) for parts in choose(values)], pa.list_(pa.int32()))
 
     return rows.select("key", "v", F.explode(places("v")).alias("part"))
 
