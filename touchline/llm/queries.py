@@ -20,8 +20,10 @@ from touchline.llm import (
     pieces,
     quality,
     simhash,
+    token_files,
     wrappers,
 )
+from touchline.sources.tables import table_path, work_root
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -142,3 +144,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = wrappers.extract_text(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_checksums(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum, read back from token files of the corpus.
+
+    ``tokenizer_file`` is by default the one in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    root = work_root(spark, "tokens")
+    files, index = table_path(root, "files"), table_path(root, "index")
+    token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_file, files, end_id=2)
+    token_files.read_token_files(spark, files).select(
+        "doc_id",
+        "part",
+        "place",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    ).write.parquet(index)
+    found = token_files.with_starts(spark.read.parquet(index))
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
