@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     decontaminate,
+    filter_audit,
     language,
     licenses,
     neighbours,
@@ -164,3 +165,10 @@ def token_checksums(spark: SparkSession, folder: str, tokenizer_file: str | None
     ).write.parquet(index)
     found = token_files.with_starts(spark.read.parquet(index))
     return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents of each language, in every order."""
+    root = work_root(spark, "filters")
+    masks = filter_audit.failure_masks(_table(spark, folder, "documents"), "lang", table_path(root, "seen"))
+    return filter_audit.filter_orders(masks, _table(spark, folder, "labels"))
