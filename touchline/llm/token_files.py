@@ -38,20 +38,27 @@ _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 class WordEncoder(dict):
-    """Encodes texts word by word with a byte-level tokenizer, remembering words met before."""
+    """Encodes texts word by word with a byte-level tokenizer, remembering words met before.
+
+    When ``most_words`` are known, they are put aside, and those met again are taken back.
+    """
 
     def __init__(self, tokenizer_json: str, most_words: int = 1_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         # A control string inside a document is text, not a command.
         self._tokenizer.encode_special_tokens = True
         self._most_words = most_words
+        self._aside: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        coded = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids)
+        coded = self._aside.get(word)
+        if coded is None:
+            coded = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= self._most_words:
+            self._aside = dict(self)
             self.clear()
-        self[word] = coded.tobytes()
-        return self[word]
+        self[word] = coded
+        return coded
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
