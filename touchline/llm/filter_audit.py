@@ -46,7 +46,7 @@ def failure_masks(
     folder: str,
     faults: Callable[[bytes], str] = text_faults,
     letters: str = "ABCDE",
-    cell_bytes: int = 16_000_000,
+    cells: int = 2_000,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``part`` and ``fails``.
 
@@ -56,8 +56,9 @@ def failure_masks(
     and those that share an id don't repeat each other. Intermediate rows go to ``folder``.
 
     Every task first drops repeats among its own rows, so a text that a third of all documents
-    share is sent on once per task. Then texts are dealt out by their beginnings, which are taken
-    as long as it needs for those with the same one to stay within ``cell_bytes``.
+    share is sent on once per task. Then texts are dealt out by their beginnings. A beginning is
+    lengthened while the texts that share it hold more than one in ``cells`` of all bytes; what even
+    then stays together is cut by a hash of the whole text.
     """
     repeated = 1 << len(letters) - 1
     bits = {letter: 1 << k for k, letter in enumerate(letters)}
@@ -79,15 +80,16 @@ def failure_masks(
         yield from _with_texts(trie)
 
     def within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, cell = TextTrie(), None
+        trie, before = TextTrie(), None
         for batch in batches:
             done: list[Document] = []
-            *fields, texts, cells = (column.to_pylist() for column in batch.columns)
-            for document, text, own_cell in zip(map(Document, *fields), texts, cells):
-                if own_cell != cell and trie.size > _TRIE_BYTES:
+            *fields, texts, hashes = (column.to_pylist() for column in batch.columns)
+            for document, text, own_hash in zip(map(Document, *fields), texts, hashes):
+                # Equal texts follow each other, so between others the trie can be emptied.
+                if own_hash != before and trie.size > _TRIE_BYTES:
                     done += trie.firsts()
                     trie = TextTrie()
-                cell = own_cell
+                before = own_hash
                 done += _repeats(trie.insert(text, document), repeated)
             yield _rows(done)
         yield _rows(list(trie.firsts()))
@@ -99,51 +101,47 @@ def failure_masks(
     ).mapInArrow(within_task, f"{_RESULT}, text binary").write.parquet(folder)
     seen = spark.read.parquet(folder)
     open_rows = seen.where("text IS NOT NULL")
-    cell = _cell(open_rows, cell_bytes)
+    beginning = _beginning(open_rows, cells)
     # A beginning can be long, so ranges are cut by its first bytes and its hash.
+    order = {"head": F.substring(beginning, 1, 32), "cell": F.xxhash64(beginning), "hash": F.xxhash64("text")}
     ranged = (
-        open_rows.select("*", F.substring(cell, 1, 32).alias("head"), F.xxhash64(cell).alias("cell"))
-        .repartitionByRange("head", "cell")
-        .sortWithinPartitions("head", "cell")
-        .select("doc_id", "part", "fails", "text", "cell")
+        open_rows.withColumns(order)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "part", "fails", "text", "hash")
     )
     settled = seen.where("text IS NULL").select("doc_id", "part", "fails")
     return settled.unionByName(ranged.mapInArrow(within_range, _RESULT))
 
 
-def _cell(rows: DataFrame, cell_bytes: int) -> Column:
-    """The beginning by which a text is dealt out: 8 bytes, or 8 times as many while too many texts share it.
+def _beginning(rows: DataFrame, cells: int) -> Column:
+    """The part of a text by which it is dealt out: 8 bytes, or 8 times as many while too many texts share it.
 
-    Beginnings of one length that hold over ``cell_bytes`` are fewer than all bytes divided by
-    that, and ``cell_bytes`` grows with the corpus, so the driver gets a bounded list.
+    Of each length at most ``cells`` beginnings are too large, so the driver gets a bounded list.
     """
     longest, total = rows.agg(F.max(F.length("text")), F.sum(F.length("text"))).first()
     lengths = [8]
     while lengths[-1] < (longest or 0):
         lengths.append(lengths[-1] * 8)
-    cell_bytes = max(cell_bytes, (total or 0) // 10_000)
 
-    def beginning(length: int) -> Column:
+    def first(length: int) -> Column:
         return F.substring("text", 1, length)
 
     shared = F.array(
-        *[F.when(F.length("text") > n, F.struct(F.lit(n).alias("n"), F.xxhash64(beginning(n)).alias("h"))) for n in lengths]
+        *[F.when(F.length("text") > n, F.struct(F.lit(n).alias("n"), F.xxhash64(first(n)).alias("h"))) for n in lengths]
     )
     large = (
         rows.select(F.length("text").alias("size"), F.inline(F.array_compact(shared)))
         .groupBy("n", "h")
         .agg(F.sum("size").alias("size"))
-        .where(F.col("size") > cell_bytes)
+        .where(F.col("size") > (total or 0) / cells)
         .collect()
     )
-    cell = F.col("text")
+    beginning = F.col("text")
     for n in reversed(lengths):
-        hashes = [row.h for row in large if row.n == n]
-        if hashes:
-            cell = F.when(F.xxhash64(beginning(n)).isin(hashes), cell).otherwise(beginning(n))
-        else:
-            cell = beginning(n)
-    return cell
+        longer = F.xxhash64(first(n)).isin([row.h for row in large if row.n == n])
+        beginning = F.when(longer, beginning).otherwise(first(n))
+    return beginning
 
 
 def _repeats(documents: list[Document], bit: int) -> list[Document]:
