@@ -222,3 +222,44 @@ def funnel_by_channel(staged: DataFrame, sessions: DataFrame, steps: tuple[str,
         ]
     )
     return per_group.select("session_date", "channel", F.inline(rows))
+
+
+def device_engagement(staged: DataFrame) -> DataFrame:
+    """Sessions, users, purchases and engagement per device, with subtotals.
+
+    ``level`` is the number of columns that a row is split by, of device category, operating
+    system and browser in this order. A session has the earliest known value of each.
+
+    Every subtotal is first taken per user, so distinct users are counted without
+    gathering them in one task.
+    """
+    device = ["device_category", "operating_system", "browser"]
+    sessions = (
+        identified_events(staged)
+        .groupBy("user_pseudo_id", "ga_session_id")
+        .agg(
+            _earliest_non_null("device_category").alias("device_category"),
+            _earliest_non_null("device_operating_system").alias("operating_system"),
+            _earliest_non_null("browser").alias("browser"),
+            F.bool_or(F.col("event_name") == "purchase").alias("buys"),
+            F.sum("engagement_time_msec").alias("engagement"),
+            F.sum(F.when(F.col("event_name") == "purchase", F.col("purchase_revenue"))).alias("revenue"),
+        )
+    )
+    columns = ["user_pseudo_id", *device]
+    # The grouping id has a bit for each column that a row is not split by.
+    level = len(device) - F.bit_count(F.grouping_id(*columns))
+    per_user = sessions.groupingSets([columns[: n + 1] for n in range(len(columns))], *columns).agg(
+        level.cast("int").alias("level"),
+        F.count("*").alias("sessions"),
+        F.count_if("buys").alias("purchasing"),
+        F.sum("engagement").alias("engagement"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return per_user.groupBy("level", *device).agg(
+        F.sum("sessions").alias("sessions"),
+        F.count("*").alias("users"),
+        F.sum("purchasing").alias("purchasing_sessions"),
+        F.coalesce(F.sum("engagement"), F.lit(0)).alias("engagement_time_msec"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("purchase_revenue_usd"),
+    )

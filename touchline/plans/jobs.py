@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from touchline.functions.metrics import ALL_METRICS, metric_time, query_metrics
 from touchline.operators import credit as credit_ops
 from touchline.operators import journeys as journey_ops
-from touchline.operators import profiling, products, quality, removal, staging
+from touchline.operators import as_of, breaks, customers, patterns, profiling, products, quality, removal, staging, value
 from touchline.operators.campaigns import attribution_by_campaign as campaign_attribution
 from touchline.operators.cohorts import cohort_retention as retention
 from touchline.operators import sessions as session_ops
@@ -39,6 +39,7 @@ from touchline.sources.readers import (
     spread_small_input,
 )
 from touchline.sources.tables import read_table, work_root, write_table
+from touchline.streaming import carts as stream_carts
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -162,6 +163,63 @@ def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.abandoned_carts(staging.stage_events(raw, extra=("items",)))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder, for operators that read it several times."""
+    root = work_root(df.sparkSession, "job")
+    write_table(df, root, name)
+    return read_table(df.sparkSession, root, name)
+
+
+def last_campaign_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last campaign link that each purchase's buyer had followed by then."""
+    landings = spark.read.parquet(raw_path(tables_dir, "campaign_landings"))
+    return as_of.last_campaign_click(open_models(spark, tables_dir).stage_events, landings)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that are often in one purchase."""
+    raw = open_models(spark, tables_dir).raw_events
+    bought = patterns.baskets(staging.stage_events(raw, extra=("items",)))
+    return patterns.products_bought_together(_written(bought, "baskets"))
+
+
+def paths_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page sequences common before purchases, and how often they end without one."""
+    views = patterns.page_views(open_models(spark, tables_dir).stage_events)
+    return patterns.paths_to_purchase(_written(views, "page_views"))
+
+
+def time_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each channel's users who have bought, by days since their first session."""
+    return customers.time_to_purchase(open_models(spark, tables_dir).sessions)
+
+
+def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, buyers and revenue per combination of channels."""
+    return customers.channel_overlap(open_models(spark, tables_dir).sessions)
+
+
+def acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per new customer by month and channel, under the four attribution models."""
+    m = open_models(spark, tables_dir)
+    return customers.acquisition_cost(m.sessions, m.channel_daily_spend)
+
+
+def device_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement and purchases per device, operating system and browser, with subtotals."""
+    return session_ops.device_engagement(open_models(spark, tables_dir).stage_events)
+
+
+def channel_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a channel's daily sessions or spend moved to a new level."""
+    return breaks.channel_breaks(open_models(spark, tables_dir).marketing_performance)
+
+
+def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's expected revenue in the last 30 days of the data, beside the actual one."""
+    return value.customer_value(open_models(spark, tables_dir).sessions)
+
+
 def channel_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_models(spark, tables_dir).channel_daily_spend
 
@@ -484,3 +542,11 @@ def stream_spend_upsert(spark: SparkSession, tables_dir: str, out_root: str | No
     return stream_jobs.stream_spend_upsert(
         spark, _stream_source(tables_dir, "ad_spend"), out_root or work_root(spark, "stream")
     )
+
+
+def stream_idle_carts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Alerts for carts left for 24 hours, from raw events read as a stream."""
+    apply_job_conf(spark)
+    return stream_carts.stream_idle_carts(
+        spark, _stream_source(tables_dir, "web_events"), out_root or work_root(spark, "stream")
+    )
