@@ -67,3 +67,42 @@ def test_odd_pages(spark):
     texts = {r.page_id: r.text for r in got}
     assert [texts[i] for i in range(5)] == ["", "", "plain & simple", "a < b\n\nc", "deep"]
     assert wrappers.extract_text(table.where(F.lit(False))).count() == 0
+
+
+def test_names_and_forms_around_the_article_do_not_hide_it(spark):
+    """The article's container is named for how the page is set up, or lies in a form or a widget."""
+    inner = (
+        "<div class='site-footer'>Imprint</div><div id=comments><p>Nice one, {0}</div>"
+        "<article><h1>Story {0}</h1><p>What {0} did on a long day by the sea</article><form>Search here</form>"
+    )
+    around = [
+        "<main class='has-sidebar'>{}</main>",
+        "<div class='wide no-comments'>{}</div>",
+        "<div id='ad-free'>{}</div>",
+        "<section class='share-enabled'>{}</section>",
+        "<form action=/post>{}</form>",
+        "<div class='widget'>{}</div>",
+        "<div>" * 200 + "{}" + "</div>" * 200,
+    ]
+    rows = [
+        (10 * k + i, f"http://host{k}.example/{i}", f"<body><nav>Home</nav>{page.format(inner.format(name))}</body>")
+        for k, page in enumerate(around)
+        for i, name in enumerate(["Ann", "Bob", "Cat"])
+    ]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    names = ["Ann", "Bob", "Cat"]
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Story {names[i % 10]}\n\nWhat {names[i % 10]} did on a long day by the sea" for i, *_ in rows
+    }
+
+
+def test_furniture_is_left_out_at_any_depth():
+    deep = "<div>" * 400 + "<nav>Home</nav><p>one<p>two<aside>More</aside>" + "</div>" * 400
+    assert wrappers.main_text(deep, None) == "one\n\ntwo"
+    # Elements that are never closed take no longer the more there are.
+    assert wrappers.main_text("<blockquote>" * 50_000 + "<p>x" * 50_000, None).count("x") == 50_000
+
+
+def test_long_comments_stay_furniture():
+    page = "<h1>Title</h1><p>Short story.</p><div class=comments><article class=comment>" + "So true! " * 90 + "</article></div>"
+    assert wrappers.main_text(page, None) == "Title\n\nShort story."

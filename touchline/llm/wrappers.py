@@ -39,6 +39,11 @@ FURNITURE_WORDS = {
     "cookies", "consent", "footer", "header", "menu", "nav", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Beside such a word, one of those above tells how the page is set up: "has-sidebar", "ad-free".
+SETTING_WORDS = {
+    "closed", "disabled", "enabled", "free", "has", "hidden", "hide", "is", "no", "not", "off", "on", "open", "show",
+    "with", "without",
+}
 ROLES = {"banner", "navigation", "complementary", "contentinfo", "search", "alert", "dialog", "form"}
 CONTAINERS = {"article", "body", "div", "html", "main", "section", "td", "table", "tbody", "tr"}
 BLOCKS = CONTAINERS | {
@@ -47,7 +52,7 @@ BLOCKS = CONTAINERS | {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-# Elements nested deeper than this count as part of the element around them.
+# Wrappers describe elements down to this depth; what lies deeper is one text to them.
 MAX_DEPTH = 150
 
 # Between the labels of a place in a page, from the body inwards.
@@ -68,6 +73,8 @@ class Element:
     tag: str
     label: str = ""
     furniture: bool = False
+    # Taken for furniture because of a name or as a form, which can also be around the article.
+    doubtful: bool = False
     inside: list[Element | str] = field(default_factory=list)
 
 
@@ -79,6 +86,8 @@ def page_elements(html: str) -> Element:
     top = Element("body", "body")
     open_now = [top]
     flattened: Counter[str] = Counter()
+    tags: Counter[str] = Counter()
+    doubts = False
     for match in _TOKEN.finditer(html):
         name = match[3]
         if not name:
@@ -90,29 +99,58 @@ def page_elements(html: str) -> Element:
             if flattened[name]:
                 flattened[name] -= 1
             else:
-                _close(open_now, name, within=CONTAINERS if name in BLOCKS - CONTAINERS else BLOCKS - {name})
+                _close(open_now, tags, name, within=CONTAINERS if name in BLOCKS - CONTAINERS else BLOCKS - {name})
             continue
         if name in BLOCKS:
-            _close(open_now, "p", within=CONTAINERS)
+            _close(open_now, tags, "p", within=CONTAINERS)
         if name == "li":
-            _close(open_now, "li", within={"ul", "ol", "menu"})
+            _close(open_now, tags, "li", within={"ul", "ol", "menu"})
         if name in ("html", "body"):
             continue
         element = _element(name, match[4])
+        doubts |= element.doubtful
         if name in VOID:
             open_now[-1].inside.append(element)
-        elif len(open_now) < MAX_DEPTH:
+        elif len(open_now) < MAX_DEPTH or name in BLOCKS or element.furniture:
             open_now[-1].inside.append(element)
             open_now.append(element)
+            tags[name] += 1
         else:
             flattened[name] += 1
+    if doubts:
+        _keep_article(top)
     return top
 
 
-def _close(open_now: list[Element], name: str, within: set[str]) -> None:
+def _keep_article(top: Element) -> None:
+    """Take back the mark of furniture from elements that are around the article.
+
+    Such an element holds over half of the page's text and, unless it is a form, a main
+    heading, or an article that is not furniture itself.
+    """
+    order: list[tuple[Element, int]] = [(top, -1)]
+    for at, (element, _) in enumerate(order):
+        order += [(x, at) for x in element.inside if not isinstance(x, str)]
+    sizes, articles = [0] * len(order), [False] * len(order)
+    for at in range(len(order) - 1, -1, -1):
+        element, parent = order[at]
+        sizes[at] += sum(len(x) for x in element.inside if isinstance(x, str) and not x.isspace())
+        articles[at] |= element.tag in ("h1", "main") or element.tag == "article" and not element.furniture
+        if parent >= 0:
+            sizes[parent] += sizes[at]
+            articles[parent] |= articles[at]
+    for at, (element, _) in enumerate(order):
+        if element.doubtful and 2 * sizes[at] > sizes[0] and (articles[at] or element.tag == "form"):
+            element.furniture = False
+
+
+def _close(open_now: list[Element], tags: Counter[str], name: str, within: set[str]) -> None:
     """Close the innermost open element of a name, unless it lies outside one of ``within``."""
+    if not tags[name]:
+        return
     for i in range(len(open_now) - 1, 0, -1):
         if open_now[i].tag == name:
+            tags.subtract(element.tag for element in open_now[i:])
             del open_now[i:]
             return
         if open_now[i].tag in within and name not in CONTAINERS:
@@ -121,10 +159,13 @@ def _close(open_now: list[Element], name: str, within: set[str]) -> None:
 
 def _element(name: str, attributes: str) -> Element:
     names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if attributes else {}
-    marks = set(re.split("[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower())) if names else set()
-    furniture = name in FURNITURE or bool(marks & FURNITURE_WORDS) or names.get("role", "").lower() in ROLES
+    marked = names.get("role", "").lower() in ROLES
+    for mark in f"{names.get('class', '')} {names.get('id', '')}".lower().split():
+        words = set(re.split("[^a-z]+", mark))
+        marked |= bool(words & FURNITURE_WORDS) and not words & SETTING_WORDS
     label = re.sub("[0-9]+", "0", names.get("class") or names.get("id") or "")
-    return Element(name, f"{name}.{label}" if label else name, furniture)
+    doubtful = name == "form" or marked and name not in FURNITURE
+    return Element(name, f"{name}.{label}" if label else name, marked or name in FURNITURE, doubtful)
 
 
 @dataclass
@@ -149,11 +190,12 @@ class Part:
         return 0 if self.element.furniture else sum(part.size(fixed) for part in self.parts)
 
 
-def page_wrapper(element: Element) -> Part:
+def page_wrapper(element: Element, depth: int = 1) -> Part:
     """The wrapper that describes one page: repeats folded, every text fixed."""
+    inside = element.inside if depth < MAX_DEPTH else _blocks(element.inside)
     parts = [
-        Part(None, text=" ".join(x.split()), chars=len(x)) if isinstance(x, str) else page_wrapper(x)
-        for x in element.inside
+        Part(None, text=" ".join(x.split()), chars=len(x)) if isinstance(x, str) else page_wrapper(x, depth + 1)
+        for x in inside
         if not isinstance(x, str) or not x.isspace()
     ]
     return Part(element, parts=_folded(parts))
@@ -204,15 +246,16 @@ def aligned(one: Part, other: Part) -> Part:
 def structure(page: Element) -> int:
     """A number for how the page's containers are nested, whatever their count and texts."""
     found: set[str] = set()
-    waiting = [(page, page.label)]
+    waiting = [(page, page.label, 1)]
     while waiting:
-        element, path = waiting.pop()
+        element, path, depth = waiting.pop()
         found.add(path)
-        waiting += {
-            (x.label, path): (x, path + _STEP + x.label)
-            for x in element.inside
-            if not isinstance(x, str) and x.tag in CONTAINERS and not x.furniture
-        }.values()
+        if depth < MAX_DEPTH:
+            waiting += {
+                (x.label, path): (x, path + _STEP + x.label, depth + 1)
+                for x in element.inside
+                if not isinstance(x, str) and x.tag in CONTAINERS and not x.furniture
+            }.values()
     return xxhash.xxh64_intdigest("\n".join(sorted(found))) - 2**63
 
 
@@ -309,7 +352,7 @@ def _labelled(page: Element, label: str) -> Iterator[Element]:
             waiting += [x for x in reversed(element.inside) if not isinstance(x, str) and not x.furniture]
 
 
-def _blocks(elements: list[Element]) -> list[str]:
+def _blocks(elements: list[Element | str]) -> list[str]:
     blocks, line = [], []
 
     def finish() -> None:
