@@ -15,6 +15,16 @@ from touchline.llm import decontaminate, personal_data, quality, queries, simhas
 from touchline.sources.tables import remove_table, table_path, work_root
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a ``row_number`` each, since ids can be shared or missing.
+
+    They are written, so that the numbers stay the same however often they are read.
+    """
+    path = table_path(work_root(spark, "corpus"), "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; empty texts are scored too."""
     model = queries.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -27,10 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows count one by one, also if they share an id or have none; rows without an
     id come last in their group.
     """
-    # Written with the rows' numbers, so that these stay the same however often they are read.
-    path = table_path(work_root(spark, "corpus"), "numbered")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = spark.read.parquet(path)
+    numbered = _numbered(spark, docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
     rows = numbered.select(order.alias("row"), "text")
     groups = simhash.near_duplicates(rows, queries.SHINGLE_WORDS, queries.MAX_DISTANCE, id_col="row")
@@ -39,8 +46,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return decontaminate.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop the rows whose text contains a benchmark item, whatever id they have."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontaminate.without_items(_numbered(spark, docs), items, id_col="row_number").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
