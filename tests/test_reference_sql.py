@@ -1,56 +1,23 @@
-"""Every job against its plain-SQL statement, run with DuckDB on the same tables."""
+"""Jobs against their plain-SQL statements, run with DuckDB on the same tables."""
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
 import pytest
 
-from touchline.operators.reference_sql import DEPENDENCIES, reference_sql
+from touchline.operators.reference_sql import reference_queries
 from touchline.plans import jobs
 
 
-def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if hasattr(value, "isoformat"):
-        return value.isoformat()[:26]
-    return value
-
-
-def _sorted_rows(rows):
-    normed = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(normed, key=lambda r: tuple((v is None, str(v)) for v in r))
-
-
-def _duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_queries()))
+def test_matches_reference_sql(spark, data_root, name, folder):
+    tables = os.path.join(data_root, folder)
     con = duckdb.connect()
     for table in ("web_events", "ad_spend", "channel_groups"):
-        path = os.path.join(tables_dir, f"{table}.parquet")
-        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _compare(spark, tables_dir, name, delivery_order=True):
-    con = _duck(tables_dir)
-    if delivery_order:
-        df = getattr(jobs, name)(spark, tables_dir)
-    else:
-        models = jobs.open_models(spark, tables_dir, delivery_order=False)
-        df = models.model(name)
-    rel = con.sql(reference_sql(name))
-    assert list(df.columns) == list(rel.columns)
-    assert _sorted_rows(df.collect()) == _sorted_rows(rel.fetchall())
-
-
-@pytest.mark.parametrize("name", sorted(DEPENDENCIES))
-def test_matches_reference_sql(spark, data_root, name):
-    _compare(spark, os.path.join(data_root, "sf0.001"), name)
-
-
-@pytest.mark.parametrize("name", ["stage_events", "sessions", "channel_daily_sessions"])
-def test_odd_tables_match_with_content_survivors(spark, data_root, name):
-    """On tables with differing repeated rows, choosing survivors by content matches the SQL."""
-    _compare(spark, os.path.join(data_root, "odd"), name, delivery_order=False)
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables}/{table}.parquet')")
+    found, expected = getattr(jobs, name)(spark, tables), con.sql(reference_queries()[name])
+    assert found.columns == expected.columns
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected.fetchall()))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
 from touchline.plans.build import load_raw_events, load_raw_spend
-from touchline.sources import read_web_events, with_arrival_order
+from touchline.sources import read_ad_spend, read_web_events, with_arrival_order
 
 
 def _multiset(df):
@@ -119,3 +120,21 @@ def test_full_build_rerun_gives_identical_tables(spark, scratch):
     second = {n: _multiset(spark.read.parquet(os.path.join(out, n))) for n in MODEL_NAMES}
     assert first == second
     assert spark.read.parquet(os.path.join(out, CHECK_RESULTS)).count() == 79
+
+
+HEADER = "spend,event_date,channel,campaign,impressions,clicks,currency\n"
+
+
+def test_csv_tells_quoted_blanks_from_missing_fields(spark, scratch):
+    with open(f"{scratch}/spend.csv", "w") as file:
+        file.write(HEADER + '1.5,20250303,"",c,7,,\n"",20250303,Email,"",,2,""\n')
+    first, second = read_ad_spend(spark, f"{scratch}/spend.csv", "csv").orderBy("impressions", ascending=False).collect()
+    assert tuple(first) == ("20250303", "", "c", 7, None, 1.5, None)
+    assert tuple(second) == ("20250303", "Email", "", None, 2, None, "")
+
+
+def test_csv_with_an_unreadable_number_fails(spark, scratch):
+    with open(f"{scratch}/spend.csv", "w") as file:
+        file.write(HEADER + "1.5,20250303,Email,c,many,1,USD\n")
+    with pytest.raises(Exception, match="impressions is not a number: many"):
+        read_ad_spend(spark, f"{scratch}/spend.csv", "csv").collect()

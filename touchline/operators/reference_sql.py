@@ -1,62 +1,15 @@
-"""Plain-SQL statements of what each query returns, for testing the Spark jobs.
+"""Plain-SQL statements of what queries return, written for DuckDB, to test the Spark jobs with.
 
-Each ``sql/<name>.sql`` file is one SELECT written for DuckDB over the raw
-tables (``web_events``, ``ad_spend``, ``channel_groups``) and the models it
-names. ``reference_sql(name)`` stacks the file with everything it depends on
-as common table expressions, giving one self-contained statement. The SQL is
-a straightforward, single-machine statement of the semantics; the Spark jobs
-are the implementation. Survivors among repeated event keys are chosen by
-content here and by delivery order in Spark, which agree whenever repeated
-rows are exact copies.
+Each ``sql/<name>.sql`` file is one SELECT over the raw tables ``web_events``,
+``ad_spend`` and ``channel_groups``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Models each statement reads besides the raw tables.
-DEPENDENCIES: dict[str, tuple[str, ...]] = {
-    "stage_events": (),
-    "stage_ad_spend": (),
-    "sessions": ("stage_events",),
-    "conversions": ("sessions",),
-    "channel_daily_spend": ("stage_ad_spend",),
-    "channel_daily_sessions": ("sessions",),
-    "channel_dimension": ("channel_daily_sessions", "channel_daily_spend"),
-    "date_dimension": ("channel_daily_sessions", "channel_daily_spend"),
-    "raw_event_defects": ("stage_events",),
-    "raw_spend_defects": ("stage_ad_spend",),
-    "anonymous_activity": ("stage_events",),
-    "param_key_coverage": (),
-    "repeated_transactions": ("stage_events",),
-    "funnel_by_channel": ("stage_events", "sessions"),
-}
-
-
-def statement(name: str) -> str:
-    """The SQL file of ``name`` on its own."""
-    return resources.files("touchline.operators").joinpath("sql", f"{name}.sql").read_text()
-
-
-def _upstream(name: str, seen: list[str]) -> None:
-    for dep in DEPENDENCIES[name]:
-        if dep not in seen:
-            _upstream(dep, seen)
-            seen.append(dep)
-
-
-def reference_sql(name: str) -> str:
-    """One self-contained statement for ``name`` over the raw tables."""
-    if name not in DEPENDENCIES:
-        raise KeyError(f"no reference SQL for {name!r}")
-    order: list[str] = []
-    _upstream(name, order)
-    body = statement(name)
-    if not order:
-        return body
-    ctes = ",\n".join(f"{dep} AS (\n{statement(dep)}\n)" for dep in order)
-    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
-
 
 def reference_queries() -> dict[str, str]:
-    return {name: reference_sql(name) for name in DEPENDENCIES}
+    """The statements by the name of their job."""
+    files = resources.files("touchline.operators").joinpath("sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text() for file in files if file.name.endswith(".sql")}

@@ -7,13 +7,17 @@ and the vendor CSV has no declared types, so a fixed schema keeps every run
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from touchline.schemas import ARRIVAL, CHANNEL_GROUPS, RAW_AD_SPEND, RAW_WEB_EVENTS
 
 _FORMATS = ("parquet", "json", "csv")
 
+# What the CSV reader puts for an empty field, to tell it from a quoted one. Not a legal character in text files.
+_MISSING = "\x00"
+
 
 def _format_of(path: str, fmt: str | None, default: str) -> str:
     if fmt:
@@ -54,6 +58,17 @@ def read_web_events(
     return with_arrival_order(df) if with_arrival else df
 
 
+def _typed(column: StructField) -> Column:
+    """A CSV column in its own type; fails on a number that cannot be read."""
+    text = F.col(column.name)
+    if column.dataType == StringType():
+        return text
+    value = text.try_cast(column.dataType)
+    unreadable = value.isNull() & (F.trim(text) != "")
+    message = F.concat(F.lit(f"{column.name} is not a number: "), text)
+    return F.when(unreadable, F.raise_error(message)).otherwise(value).alias(column.name)
+
+
 def read_ad_spend(
     spark: SparkSession,
     path: str,
@@ -62,15 +77,16 @@ def read_ad_spend(
 ) -> DataFrame:
     """Read raw vendor ad spend (CSV with a header, or Parquet).
 
-    An empty field is NULL; ``event_date`` stays text so that a bad date is
-    caught by the strict parse in staging rather than silently nulled here.
+    In a CSV an empty field is NULL and a quoted one an empty text; a number can only
+    be NULL. A number that cannot be read fails the job that reads the rows. ``event_date``
+    stays text so that a bad date is caught by the strict parse in staging.
     """
     kind = _format_of(path, fmt, "parquet")
     reader = spark.read.schema(RAW_AD_SPEND)
     if kind == "csv":
         # Columns go by their names in the header, in whatever order they come.
-        text = spark.read.option("header", "true").option("nullValue", "").csv(path)
-        df = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_AD_SPEND])
+        text = spark.read.option("header", "true").option("nullValue", _MISSING).csv(path)
+        df = text.select(*[_typed(f) for f in RAW_AD_SPEND])
     elif kind == "parquet":
         df = reader.parquet(path)
     else:
