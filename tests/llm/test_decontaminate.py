@@ -50,6 +50,29 @@ def test_items_of_one_shingle_are_found_in_every_document(documents, spark):
     assert decontaminate.contained_items(docs, items).count() == len(bodies)
 
 
+def test_long_items_are_found_by_a_sample_of_their_shingles(documents, spark):
+    """Items of hundreds of words, whole or with a part missing, among other text."""
+    rand = random.Random(7)
+    items = [[f"w{rand.randrange(10**5)}" for _ in range(rand.choice([150, 400, 1500]))] for _ in range(60)]
+    texts = [" ".join(["before", *item[: len(item) * (100 - i % 15) // 100], "after"]) for i, item in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontaminate.contained_items(documents(*texts), table).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(60)]
+
+
+def test_a_shared_template_proposes_no_pairs(documents, spark):
+    """Items and documents all begin with one instruction; only one document has an item's own part."""
+    template = "Read the question below with care and choose the one answer that fits it best of all:"
+    own = [" ".join(f"q{i}x{j}" for j in range(12)) for i in range(300)]
+    items = spark.createDataFrame([(i, f"{template} {x}") for i, x in enumerate(own)], "item_id long, text string")
+    docs = documents(*(f"{template} {own[7] if i == 5 else f'd{i} ' * 9}" for i in range(400)))
+    found = decontaminate.contained_items(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.containment) for r in found] == [(5, 7, 1.0)]
+    wanted = decontaminate._item_shingles(items)
+    hits = docs.crossJoin(wanted.groupBy("hash").count().where("count > 1")).select("doc_id", "hash")
+    assert hits.join(decontaminate._probes(wanted, hits, 0.8), "hash").count() == 0
+
+
 def test_no_items_or_no_documents(documents, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.contained_items(documents("a b c d e f"), items).count() == 0

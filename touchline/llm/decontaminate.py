@@ -1,13 +1,17 @@
 """Benchmark items inside documents, by size-partitioned MinHash containment search.
 
 Short test items hide in documents hundreds of times their size, where plain
-MinHash sees almost no similarity. Documents are therefore partitioned by
-their number of shingles, and the signature grows with the partition: a
-document of up to 2^k shingles keeps the smallest hash in each of 2^(k+2) bins,
-so that most of its shingles sign for it whatever its length. A signature hash
-that an item also has makes the pair a candidate; for an item of few shingles,
-which might all be missing from the signature, any shared shingle does. Candidates are verified by
-the exact share of the item's shingles that the document contains.
+MinHash sees almost no similarity. Items are therefore partitioned by their
+number of shingles, and each partition has its own bound: the hashes below it are
+the sketch of an item, about ``SKETCH_HASHES`` of them or all it has if they are
+fewer. A document's sketch for a partition is every hash below the same bound, so
+it grows with the document and never loses a short item.
+
+A document that contains an item shares most of the item's sketch. It is then
+enough to look for the sketch hashes that the fewest documents have: one of them
+at least is shared. A prompt template that many items and documents have in
+common so proposes no pairs. Candidates are verified by the exact share of the
+item's shingles that the document contains.
 """
 
 from __future__ import annotations
@@ -17,16 +21,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# About one shingle in ten does not sign for its document. Of an item with more
-# shingles than this, a document that contains it practically always signs for one.
-FEW_SHINGLES = 16
+# Expected size of an item's sketch: this many hashes to twice as many.
+SKETCH_HASHES = 64
+# How far below its expected value, in standard deviations, the shared part of a
+# sampled sketch may fall for the pair to be a candidate still.
+DEVIATIONS = 4
 # A filter of this many bits keeps shingles that no item has out of the shuffle.
 # Its size is fixed, however many items there are.
 FILTER_BITS = 1 << 26
@@ -66,12 +72,6 @@ class Shingles:
     def __getitem__(self, i: int) -> bytes:
         return b" ".join(self.words[i : i + self.width])
 
-    def signed(self) -> np.ndarray:
-        """Hashes that are the smallest in their bin."""
-        bins = len(self.hashes).bit_length() + 2
-        ordered = np.unique(self.hashes)
-        return ordered[np.r_[True, np.diff(ordered >> np.uint64(64 - bins)) != 0][: len(ordered)]]
-
 
 def contained_items(
     docs: DataFrame,
@@ -101,26 +101,21 @@ def contained_items(
                 shingles = Shingles(text, cache)
                 maybe = np.flatnonzero(_passes(bits.value, shingles.hashes))
                 if len(maybe):
-                    own = shingles.hashes[maybe]
-                    own, first = np.unique(own, return_index=True)
-                    signs = np.isin(own, shingles.signed())
+                    own, first = np.unique(shingles.hashes[maybe], return_index=True)
                     found = (shingles[i] for i in maybe[first])
-                    rows += zip([doc] * len(own), own.view(np.int64).tolist(), found, signs.tolist())
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = (batch.schema.field(0).type, pa.int64(), pa.binary(), pa.bool_())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "hash", "shingle", "signs"]
-            )
+                    rows += zip([doc] * len(own), own.view(np.int64).tolist(), found)
+            columns = list(zip(*rows)) or [[]] * 3
+            kinds = (batch.schema.field(0).type, pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "hash", "shingle"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     hits = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .mapInArrow(search, f"doc_id {kind}, hash bigint, shingle binary, signs boolean")
+        .mapInArrow(search, f"doc_id {kind}, hash bigint, shingle binary")
         .checkpoint()
     )
-    signed = F.col("signs") | (F.col("item_shingles") <= FEW_SHINGLES)
-    candidates = hits.join(wanted.drop("shingle"), "hash").where(signed).select("doc_id", "item_id").distinct()
+    candidates = hits.join(_probes(wanted, hits, min_containment), "hash").select("doc_id", "item_id").distinct()
     return (
         candidates.join(wanted.select("item_id", "shingle", "item_shingles"), "item_id")
         .join(hits.select("doc_id", "shingle").distinct(), ["doc_id", "shingle"])
@@ -136,6 +131,32 @@ def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") ->
     return docs.join(found, id_col, "left_anti").select(*docs.columns)
 
 
+def _probes(wanted: DataFrame, hits: DataFrame, min_containment: float) -> DataFrame:
+    """Per item the sketch hashes, ``item_id`` and ``hash``, one of which every match shares.
+
+    Of a sketch of m hashes a match shares at least s, so it has one of any m - s + 1. Those
+    are taken that the fewest documents have. For a whole item as its sketch, s is exact.
+    """
+    size = F.col("item_shingles")
+    # Items of 2^k to 2^(k+1) - 1 shingles are one partition, with one share of all hashes.
+    share = F.least(F.lit(1.0), 2 * SKETCH_HASHES / F.pow(F.lit(2.0), F.floor(F.log2(size))))
+    # The upper bits of a hash decide, as the lower ones choose its place in the filter.
+    place = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
+    sketch = (
+        wanted.select("item_id", "hash", size, (share < 1).alias("sampled"))
+        .where(place < share)
+        .distinct()
+        .join(hits.groupBy("hash").agg(F.count("*").alias("documents")), "hash", "left")
+    )
+    item = Window.partitionBy("item_id")
+    m = F.count("*").over(item)
+    spread = F.when(F.col("sampled"), DEVIATIONS * F.sqrt(m * min_containment * (1 - min_containment))).otherwise(0)
+    # Rounded first: 0.8 of 35 must not become 29 for a digit far behind the point.
+    shared = F.greatest(F.ceil(F.round(m * min_containment - spread, 6)), F.lit(1))
+    rank = F.row_number().over(item.orderBy(F.coalesce("documents", F.lit(0)), "hash"))
+    return sketch.select("item_id", "hash", rank.alias("rank"), (m - shared + 1).alias("needed")).where("rank <= needed")
+
+
 def _item_shingles(items: DataFrame) -> DataFrame:
     """Distinct ``item_id``, ``hash``, ``shingle`` with the item's number of shingles."""
 
