@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from touchline.llm import licenses
@@ -73,3 +75,26 @@ def test_places_of_phrases(documents):
         [("mit", 1, 3), ("mit", 4, 6)], [], [], [], [("cc-by", 50_000, 50_002)],
     ]
     assert [r.n_words for r in rows] == [7, 0, 0, 2, 50_002]
+
+
+def test_suppression_equals_a_comparison_of_all_pairs():
+    rand = random.Random(3)
+    for _ in range(300):
+        places = {(a := rand.randrange(30), a + rand.randint(1, 12), rand.randint(1, 3)) for _ in range(rand.randrange(25))}
+        found = [licenses.Detection(start, end, "x", priority, 1.0) for start, end, priority in places]
+        want = {
+            d
+            for d in found
+            if not any(
+                o != d and o.start <= d.start and d.end <= o.end
+                and (o.priority > d.priority or o.priority == d.priority and o.end - o.start > d.end - d.start)
+                for o in found
+            )
+        }
+        kept = licenses._outermost(found)
+        assert len(kept) == len(want) and set(kept) == want
+
+
+def test_many_mentions_in_one_text():
+    text = "GPLv3 or MIT License or Apache License 2.0, " * 35_000
+    assert len(licenses.scan(text.encode())[2]) == 105_000

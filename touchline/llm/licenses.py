@@ -12,6 +12,7 @@ reported wherever they stand.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -329,11 +330,16 @@ def scan(text: bytes) -> tuple[int, list[Detection], list[Detection]]:
 def _outermost(found: list[Detection]) -> list[Detection]:
     """Drop detections within one of higher priority, or of the same and longer or earlier."""
     kept: list[Detection] = []
-    reach: list[tuple[int, int]] = []
+    # Kept places that lie in no other kept one, so that both starts and ends increase.
+    starts: list[int] = []
+    ends: list[int] = []
     for d in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start)):
-        if not any(start <= d.start and d.end <= end for start, end in reach):
-            kept.append(d)
-            reach.append((d.start, d.end))
+        before = bisect_right(starts, d.start)
+        if before and ends[before - 1] >= d.end:
+            continue
+        kept.append(d)
+        first, last = bisect_left(starts, d.start), bisect_right(ends, d.end)
+        starts[first:last], ends[first:last] = [d.start], [d.end]
     return kept
 
 
