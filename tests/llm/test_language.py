@@ -30,6 +30,16 @@ def test_phrase_counts_equal_a_direct_search():
     assert [round(b * len(t)) for b, t in zip(bits, texts)] == [_phrases(t, known) for t in texts]
 
 
+def test_long_texts_are_parsed_as_a_whole():
+    """Also texts that repeat themselves, whose parses from different places never meet."""
+    rand = random.Random(4)
+    known = "".join(rand.choices("abcd", k=2000)) + "aaaaa"
+    parser = language.Parser(language.LabelledText((("x", known),)))
+    texts = ["".join(rand.choices("abcd", k=n)) for n in (127, 128, 129, 5000)] + ["a" * 5000, "ab" * 2500, "abc" * 999, ""]
+    bits = parser.cross_entropies(texts)[:-1, 0] / parser._bits[0]
+    assert [round(b * len(t)) for b, t in zip(bits, texts)] == [_phrases(t, known) for t in texts[:-1]]
+
+
 def test_languages_of_unseen_texts_and_odd_rows(spark):
     rand = random.Random(2)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ver", "ö"]}

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PASSAGE_CHARS = 500
+# Bounds on the labelled text that is learnt: documents per language, characters of each.
 SAMPLE_DOCUMENTS = 60
+PASSAGE_CHARS = 500
 UNDETERMINED = "und"
+# Long texts are parsed in pieces of this many characters side by side. Results do not depend on it.
 _SEGMENT = 128
 _SPACE, _UNKNOWN = 0, 1
 
@@ -79,23 +81,54 @@ class Parser:
         steps = np.ascontiguousarray(grid.reshape(-1, _SEGMENT).T)
         owner = np.repeat(np.arange(len(texts)), segments)
         bits = np.empty((len(texts), len(self.languages)))
+        first = np.r_[True, owner[1:] != owner[:-1]][: len(owner)]
         for i, table in enumerate(self._tables):
-            phrases = np.bincount(owner, self._phrases(table, steps), len(texts))
+            phrases = (lengths > 0) + np.bincount(owner, self._ended(table, steps, first), len(texts))
             bits[:, i] = phrases * self._bits[i] / np.maximum(lengths, 1)
         bits[[not (codes != _SPACE).any() for codes in coded]] = np.nan
         return bits
 
-    def _phrases(self, table: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    def _ended(self, table: np.ndarray, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Phrases that end within each segment, a column of ``steps``, if texts are parsed as a whole.
+
+        ``first`` marks the segments that begin a text. The others are parsed from where their
+        predecessor ends if it is parsed alone. That is nearly always the right state, as parses of
+        one text soon meet; the few other segments are parsed again, in order.
+        """
+        begun = np.zeros(len(first), np.int64)
+        ended, state = self._parsed(table, steps, begun)
+        later = np.flatnonzero(~first)
+        begun[later] = state[later - 1]
+        again = later[begun[later] != 0]
+        ended[again], state[again] = self._parsed(table, steps[:, again], begun[again])
+        for at in later[begun[later] != state[later - 1]].tolist():
+            while at < len(first) and not first[at] and begun[at] != state[at - 1]:
+                begun[at] = state[at - 1]
+                ended[at], state[at] = self._parsed_alone(table, steps[:, at].tolist(), int(begun[at]))
+                at += 1
+        return ended
+
+    def _parsed(self, table: np.ndarray, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases ended and the last state of each column, parsed from a state each."""
         width = table.shape[1]
         flat, start = table.ravel(), np.maximum(table[0], 0)
-        state = np.zeros(steps.shape[1], np.int64)
-        phrases = np.ones(steps.shape[1], np.int32)
+        phrases = np.zeros(steps.shape[1], np.int32)
         for codes in steps:
             following = flat[state * width + codes]
             ended = following < 0
             phrases += ended
             state = np.where(ended, start[codes], following).astype(np.int64)
-        return phrases
+        return phrases, state
+
+    def _parsed_alone(self, table: np.ndarray, codes: list[int], state: int) -> tuple[int, int]:
+        phrases = 0
+        for code in codes:
+            following = table.item(state, code)
+            if following < 0:
+                phrases += 1
+                following = max(table.item(0, code), 0)
+            state = following
+        return phrases, state
 
 
 def _automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -135,23 +168,24 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    passage_chars: int = PASSAGE_CHARS,
 ) -> LabelledText:
     """Collect labelled text: a passage from each of a few documents per language.
 
     At most ``sample_documents`` per language, picked by a hash of their id, give up
-    to 500 characters each. Documents without text, language or id are left out.
+    to ``passage_chars`` characters each, from anywhere in the text. Documents without text, language or id are left out.
     """
     usable = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     picked = usable.select("id", "lang", order.alias("n")).where(F.col("n") <= sample_documents)
-    spare = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
+    spare = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("id"), spare) + 1).cast("int")
     # The sample has a fixed number of ids per language.
     rows = (
         usable.join(F.broadcast(picked.select("id").distinct()), "id", "left_semi")
-        .select("lang", "id", F.substr("text", start, F.lit(PASSAGE_CHARS)).alias("text"))
+        .select("lang", "id", F.substr("text", start, F.lit(passage_chars)).alias("text"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("id", "ascending")])
     )
