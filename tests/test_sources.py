@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
+from touchline.operators.staging import stage_events
 from touchline.plans.build import load_raw_events, load_raw_spend
+from touchline.plans.incremental import merge_event_batches
 from touchline.sources import read_ad_spend, read_web_events, with_arrival_order
+from touchline.streaming.jobs import stream_staged_events
 
 
 def _multiset(df):
@@ -66,11 +70,26 @@ def test_arrival_order_spans_files(spark, scratch):
     df = with_arrival_order(spark.read.parquet(os.path.join(folder, "a")))
     arrivals = [r["_arrival"] for r in df.collect()]
     assert len(set(arrivals)) == len(arrivals) == 2 * raw.count()
-    files = sorted(spark.read.parquet(os.path.join(folder, "a")).inputFiles())
-    first = with_arrival_order(spark.read.parquet(os.path.join(folder, "a"))).where(
-        F.col("_metadata.file_path").endswith(os.path.basename(files[0]))
+    files = {r["file"] for r in arrivals}
+    assert len(files) == 2 and {r["row"] for r in arrivals} == set(range(raw.count()))
+
+
+def test_batch_and_stream_keep_the_copy_delivered_first(spark, scratch):
+    """File names and times disagree; the city tells the copies of one event apart."""
+    raw = golden.events_df(spark)
+    folder = os.path.join(scratch, "delivered")
+    for time, name in enumerate(["c", "a", "b"]):
+        copy = raw.withColumn("geo", F.struct("geo.country", F.lit(name).alias("city")))
+        copy.coalesce(1).write.parquet(os.path.join(folder, name))
+        for file in glob.glob(os.path.join(folder, name, "*.parquet")):
+            os.utime(file, (1_700_000_000 + time, 1_700_000_000 + time))
+    batch = stage_events(read_web_events(spark, folder + "/*", "parquet", with_arrival=True))
+    merged = merge_event_batches(
+        read_web_events(spark, folder + "/*", "parquet", with_arrival=True), 2, os.path.join(scratch, "merged")
     )
-    assert first.agg(F.max("_arrival")).first()[0] < (1 << 40)
+    stream = stream_staged_events(spark, folder + "/*", os.path.join(scratch, "stream"), max_files_per_trigger=1)
+    assert {r["city"] for r in batch.collect()} == {"c"}
+    assert _multiset(batch) == _multiset(merged) == _multiset(stream)
 
 
 def test_parquet_reader_applies_fixed_schema(spark, scratch):

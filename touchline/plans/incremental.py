@@ -27,6 +27,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
@@ -59,25 +60,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how:
 
 @dataclass(frozen=True)
 class FileRows:
-    """A raw file: its place in delivery order, rows read so far, and all its rows."""
+    """A raw file with its rows read so far, and all its rows."""
 
-    ordinal: int
     path: str
     read: int
     rows: int
 
 
 def unread_files(raw: DataFrame, read: dict[str, int]) -> list[FileRows]:
-    """The files of a raw table with the rows that ``read`` says are done, one entry per file.
+    """The files of a raw table, in delivery order, with the rows that ``read`` says are done.
 
-    ``raw`` carries ``_arrival`` (file ordinal << 40 | row index).
+    ``raw`` carries ``_arrival``; the list has one entry per file.
     """
-    paths = sorted(raw.inputFiles()) or [""]
-    row_no = F.col(ARRIVAL).bitwiseAND(F.lit((1 << 40) - 1))
-    counts = raw.groupBy(F.shiftright(F.col(ARRIVAL), 40).alias("file")).agg((F.max(row_no) + 1).alias("rows"))
+    place = F.col(ARRIVAL)
+    counts = raw.groupBy(place["time"].alias("time"), place["file"].alias("file")).agg(
+        (F.max(place["row"]) + 1).alias("rows")
+    )
     return [
-        FileRows(r["file"], paths[r["file"]], min(read.get(paths[r["file"]], 0), r["rows"]), r["rows"])
-        for r in counts.orderBy("file").collect()
+        FileRows(r["file"], min(read.get(r["file"], 0), r["rows"]), r["rows"])
+        for r in counts.orderBy("time", "file").collect()
     ]
 
 
@@ -90,17 +91,17 @@ def with_batch_number(raw: DataFrame, batches: int, files: list[FileRows] | None
     if batches < 1:
         raise ValueError("batches must be at least 1")
     files = unread_files(raw, {}) if files is None else files
-    unread = [f.rows - f.read for f in files]
+    *before, unread = accumulate((f.rows - f.read for f in files), initial=0)
     offsets = raw.sparkSession.createDataFrame(
-        [(f.ordinal, f.read, sum(unread[:i])) for i, f in enumerate(files)], "_file long, _read long, _offset long"
+        [(f.path, f.read, offset) for f, offset in zip(files, before)], "_file string, _read long, _offset long"
     )
-    row_no = F.col(ARRIVAL).bitwiseAND(F.lit((1 << 40) - 1))
+    row_no = F.col(ARRIVAL)["row"]
     return (
-        raw.withColumn("_file", F.shiftright(F.col(ARRIVAL), 40))
+        raw.withColumn("_file", F.col(ARRIVAL)["file"])
         .join(F.broadcast(offsets), "_file")
         .withColumn("_position", F.col("_offset") + row_no - F.col("_read"))
         .where(row_no >= F.col("_read"))
-        .withColumn("batch", F.expr(f"CAST(_position * {batches} DIV {max(1, sum(unread))} AS INT)"))
+        .withColumn("batch", F.expr(f"CAST(_position * {batches} DIV {max(1, unread)} AS INT)"))
         .drop("_file", "_read", "_offset", "_position")
     )
 

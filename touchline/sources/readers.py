@@ -105,38 +105,18 @@ def read_channel_groups(spark: SparkSession, path: str, fmt: str | None = None)
     return reader.parquet(path)
 
 
-def _strip_scheme(column):
-    # file:/x, file:///x and /x name the same local file; other schemes
-    # (hdfs://, s3a://) keep one spelling, so stripping the scheme and leading
-    # slashes gives one comparable form.
-    return F.regexp_replace(column, r"^([A-Za-z][A-Za-z0-9+.\-]*:)?/*", "")
-
-
-def with_arrival_order(df: DataFrame) -> DataFrame:
-    """Add ``_arrival``: a row's position in delivery order.
-
-    Delivery order is file name order, then row order within the file, read
-    from Parquet's hidden ``_metadata.row_index``. The file list is already on
-    the driver (Spark lists files to plan the scan), so the file-to-ordinal
-    table that is broadcast is bounded by the number of files, not by the data.
+def with_arrival_order(df: DataFrame, by_time: bool = True) -> DataFrame:
+    """Add ``_arrival``: a row's position in delivery order, also to a stream.
+
+    Files were delivered in order of their modification time, those of one time by
+    name, and rows as they stand in the file. Streams read files in the same order.
+    Without ``by_time`` only names count: the files of one write finish in any order.
+    All of it comes from Parquet's hidden ``_metadata`` column, so ``df`` must be the
+    scan itself.
     """
-    files = sorted(df.inputFiles())
-    row_index = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.withColumn(ARRIVAL, row_index)
-    spark = df.sparkSession
-    ordinals = spark.createDataFrame(
-        [(path, i) for i, path in enumerate(files)], "path string, file_ordinal long"
-    ).select(_strip_scheme(F.col("path")).alias("_file"), "file_ordinal")
-    # Hidden metadata columns only resolve on the scan itself, so both fields
-    # are taken before the join.
-    return (
-        df.withColumn("_file", _strip_scheme(F.col("_metadata.file_path")))
-        .withColumn("_row", row_index)
-        .join(F.broadcast(ordinals), "_file")
-        .withColumn(ARRIVAL, F.shiftleft(F.col("file_ordinal"), 40) + F.col("_row"))
-        .drop("_file", "_row", "file_ordinal")
-    )
+    time = F.col("_metadata.file_modification_time") if by_time else F.lit(None).cast("timestamp")
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return df.withColumn(ARRIVAL, F.struct(time.alias("time"), file.alias("file"), row.alias("row")))
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

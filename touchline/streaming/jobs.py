@@ -41,7 +41,8 @@ from touchline.plans.incremental import (
     upsert_daily_spend,
     upsert_sessions,
 )
-from touchline.schemas import ARRIVAL, EVENT_KEY, RAW_AD_SPEND, RAW_WEB_EVENTS, SPEND_KEY
+from touchline.schemas import EVENT_KEY, RAW_AD_SPEND, RAW_WEB_EVENTS, SPEND_KEY
+from touchline.sources.readers import with_arrival_order
 
 Fold = Callable[[DataFrame, int], None]
 
@@ -52,10 +53,7 @@ def _raw_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Delivery order inside a micro-batch: file, then row within the file.
-    return reader.parquet(source).withColumn(
-        ARRIVAL, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    )
+    return with_arrival_order(reader.parquet(source))
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
