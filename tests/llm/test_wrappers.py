@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from touchline.llm import wrappers
@@ -32,6 +35,48 @@ def test_alignment_finds_slots_repeats_and_optional_parts():
     assert whole.parts[0].parts[0].text is None and whole.parts[1].parts[0].text == "by"
 
 
+def _pattern(parts: list[wrappers.Part]) -> str:
+    """A wrapper as a regular expression over tags, with # for a text."""
+    out, at = "", 0
+    while at < len(parts):
+        end = at + 1
+        while end < len(parts) and parts[end].joined:
+            end += 1
+        group = ""
+        for part in parts[at:end]:
+            one = f"<{re.escape(part.label)}>{_pattern(part.parts)}</>" if part.tag else "#"
+            group += f"(?:{one}){'?' if part.optional else ''}"
+        out += f"(?:{group})+" if parts[at].repeated else group
+        at = end
+    return out
+
+
+def _tokens(element: wrappers.Element) -> str:
+    return "".join("#" if isinstance(x, str) else f"<{x.label}>{_tokens(x)}</>" for x in element.inside)
+
+
+def test_an_aligned_wrapper_matches_every_page():
+    rng = random.Random(5)
+
+    def inside(depth: int) -> str:
+        tags = rng.choices(["div", "p", "h2", "b", "section", ""], k=rng.randrange(5))
+        return "".join(f"<{t}>{inside(depth + 1) if depth < 3 else 'x'}</{t}>" if t else f"text {depth}" for t in tags)
+
+    for _ in range(300):
+        pages = [f"<div>{inside(0)}</div>" for _ in range(rng.randrange(1, 6))]
+        pattern = re.compile(_pattern(_wrapper(*pages).parts))
+        for page in pages:
+            assert pattern.fullmatch(_tokens(wrappers.page_elements(page))), (page, pattern.pattern)
+
+
+def test_wrappers_stay_small_however_many_pages_they_describe():
+    rng = random.Random(6)
+    texts = ["<h2 id=s{0}>Part {0}</h2>", "<p>Text {0}</p>", "<ul><li>{0}</ul>", "loose {0}", "<div>fixed</div>"]
+    whole = _wrapper(*("<div>" + "".join(t.format(rng.random()) for t in rng.choices(texts, k=30)) + "</div>" for _ in range(200)))
+    assert sorted(part.label for part in whole.parts[0].parts) == ["", "div", "h2", "p", "ul"]
+    assert whole.pages == 200
+
+
 def test_text_outside_the_varying_element_is_left_out(spark):
     pages = [_page("One &amp; two", "A  first\n line", "<b>Second</b><br>line"), _page("Three", "Other text here")]
     table = spark.createDataFrame([(i, "http://a.example/x", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
