@@ -40,6 +40,17 @@ def test_long_texts_are_parsed_as_a_whole():
     assert [round(b * len(t)) for b, t in zip(bits, texts)] == [_phrases(t, known) for t in texts[:-1]]
 
 
+def test_large_alphabets_need_little_memory():
+    rand = random.Random(7)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    known = "".join(rand.choices(letters, [1 / (i + 1) for i in range(3000)], k=8000))
+    parser = language.Parser(language.LabelledText((("x", known),)))
+    texts = [known[i : i + 40] + known[5 * i : 5 * i + 9] + "\u9fa0" + known[0] for i in range(0, 1500, 50)]
+    bits = parser.cross_entropies(texts)[:, 0] / parser._bits[0]
+    assert [round(b * len(t)) for b, t in zip(bits, texts)] == [_phrases(t, known) for t in texts]
+    assert parser._tables[0].target.nbytes < 100 * len(known)
+
+
 def test_languages_of_unseen_texts_and_odd_rows(spark):
     rand = random.Random(2)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ver", "ö"]}

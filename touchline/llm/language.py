@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # Long texts are parsed in pieces of this many characters side by side. Results do not depend on it.
 _SEGMENT = 128
 _SPACE, _UNKNOWN = 0, 1
+# Places tried for a state's transitions before they get new room.
+_TRIES = 50
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,49 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
+class Transitions:
+    """The transitions of an automaton, with all states' rows laid into one another.
+
+    The transition of a state by a code stands at the state's ``offset`` plus the code, where
+    ``owner`` names the state. So memory grows with the transitions, not with the alphabet.
+    From the start, a code that the automaton lacks leads to a state of its own that nothing follows,
+    as such a letter is a phrase by itself.
+    """
+
+    def __init__(self, states: list[dict[int, int]], width: int) -> None:
+        states = [dict.fromkeys(range(width), len(states)) | states[0], *states[1:], {}]
+        taken = bytearray(width)
+        offsets = [0] * len(states)
+        # Where to look next for room, by the number of a row's transitions.
+        begin: dict[int, int] = {}
+        for state in sorted(range(len(states)), key=lambda s: -len(states[s])):
+            codes = sorted(states[state])
+            if not codes:
+                continue
+            lowest = codes[0]
+            at = taken.find(0, begin.get(len(codes), 0))
+            tries = _TRIES
+            while at >= 0 and any(taken[at - lowest + code] for code in codes if at - lowest + code < len(taken)):
+                tries -= 1
+                at = taken.find(0, at + 1) if tries else -1
+            at = len(taken) if at < 0 else at
+            begin[len(codes)] = at
+            offsets[state] = at - lowest
+            taken.extend(bytes(max(at - lowest + codes[-1] + 1 - len(taken), 0)))
+            for code in codes:
+                taken[at - lowest + code] = 1
+        # Room on both sides, so that every state may be asked for every code.
+        self.offset = np.array(offsets, np.int64) + width
+        self.owner = np.full(len(taken) + 2 * width, -1, np.int64)
+        self.target = np.zeros(len(self.owner), np.int64)
+        sizes = [len(following) for following in states]
+        codes = np.fromiter((code for following in states for code in following), np.int64, sum(sizes))
+        places = np.repeat(self.offset, sizes) + codes
+        self.owner[places] = np.repeat(np.arange(len(states)), sizes)
+        self.target[places] = np.fromiter((to for following in states for to in following.values()), np.int64, len(codes))
+        self.first = self.target[self.offset[0] + np.arange(width)]
+
+
 class Parser:
     """Counts phrases of many documents at once, one character of each at a time."""
 
@@ -50,10 +95,10 @@ class Parser:
             for same in {char, char.upper()}:
                 if len(same) == 1:
                     self._codes[ord(same)] = code
-        # The last code pads segments: it changes no state.
+        # The last code pads segments.
         self._pad = len(alphabet) + _UNKNOWN + 1
         coded = [self._coded(text) for _, text in labelled.texts]
-        self._tables = [self._table(_automaton(text.tolist())) for text in coded]
+        self._tables = [Transitions(_automaton(text.tolist()), self._pad + 1) for text in coded]
         self._bits = np.array([np.log2(len(text) + 2) for text in coded])
 
     def _coded(self, text: str) -> np.ndarray:
@@ -61,14 +106,6 @@ class Parser:
         codes = self._codes[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
         return codes[np.r_[True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)][: len(codes)]]
 
-    def _table(self, states: list[dict[int, int]]) -> np.ndarray:
-        """Next state by state and code; -1 where the phrase ends."""
-        table = np.full((len(states), self._pad + 1), -1, np.int32)
-        for state, following in enumerate(states):
-            table[state, list(following)] = list(following.values())
-        table[:, self._pad] = np.arange(len(states))
-        return table
-
     def cross_entropies(self, texts: list[str]) -> np.ndarray:
         """Bits per character of each text by each language; rows of NaN have no letter."""
         coded = [self._coded(text) for text in texts]
@@ -88,7 +125,7 @@ class Parser:
         bits[[not (codes != _SPACE).any() for codes in coded]] = np.nan
         return bits
 
-    def _ended(self, table: np.ndarray, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def _ended(self, table: Transitions, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Phrases that end within each segment, a column of ``steps``, if texts are parsed as a whole.
 
         ``first`` marks the segments that begin a text. The others are parsed from where their
@@ -108,26 +145,28 @@ class Parser:
                 at += 1
         return ended
 
-    def _parsed(self, table: np.ndarray, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _parsed(self, table: Transitions, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrases ended and the last state of each column, parsed from a state each."""
-        width = table.shape[1]
-        flat, start = table.ravel(), np.maximum(table[0], 0)
-        phrases = np.zeros(steps.shape[1], np.int32)
+        # Padding ends a phrase at each step, as no text has it. Nothing follows it, so the state may go.
+        phrases = -np.count_nonzero(steps == self._pad, axis=0)
         for codes in steps:
-            following = flat[state * width + codes]
-            ended = following < 0
-            phrases += ended
-            state = np.where(ended, start[codes], following).astype(np.int64)
+            places = table.offset[state] + codes
+            known = table.owner[places] == state
+            phrases += ~known
+            state = np.where(known, table.target[places], table.first[codes])
         return phrases, state
 
-    def _parsed_alone(self, table: np.ndarray, codes: list[int], state: int) -> tuple[int, int]:
+    def _parsed_alone(self, table: Transitions, codes: list[int], state: int) -> tuple[int, int]:
         phrases = 0
         for code in codes:
-            following = table.item(state, code)
-            if following < 0:
+            if code == self._pad:
+                break
+            place = table.offset.item(state) + code
+            if table.owner.item(place) == state:
+                state = table.target.item(place)
+            else:
                 phrases += 1
-                following = max(table.item(0, code), 0)
-            state = following
+                state = table.first.item(code)
         return phrases, state
 
 
