@@ -79,13 +79,11 @@ def removal_effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     chance = counts / counts.sum(axis=1, keepdims=True)
     onward, converts, start = chance[:-1, : len(channels)], chance[:-1, ends["conversion"]], chance[-1, : len(channels)]
 
-    def conversion_chance(kept: np.ndarray) -> float:
-        reach = np.linalg.solve(np.eye(len(channels)) - onward * kept, converts)
-        return float(start * kept @ reach)
-
-    every = conversion_chance(np.ones(len(channels)))
-    without = [conversion_chance(np.arange(len(channels)) != i) for i in range(len(channels))]
-    effects = np.clip(1 - np.array(without) / every, 0, 1)
+    # How often a path visits each channel, from every channel and from the start.
+    visits = np.linalg.inv(np.eye(len(channels)) - onward)
+    from_start, reach = start @ visits, visits @ converts
+    # Lost are the conversions of paths that ever get to the channel.
+    effects = np.clip(from_start / np.diag(visits) * reach / (start @ reach), 0, 1)
     yield pd.DataFrame(
         {
             "channel": [name for _, name in channels],
