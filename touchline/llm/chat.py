@@ -1,11 +1,9 @@
 """Chat conversations as training examples, one for each assistant reply.
 
 Every assistant turn is the target of its own example: all turns before it are
-context, and only the reply is trained on. Writing each context out would
-repeat a conversation's start once per reply, which grows with the square of
-its length. So each turn is formatted once, and an example's context is the
-rows before its target: ``prefix_examples`` gives that layout for tables of
-any size, ``example_texts`` writes chosen examples out in full.
+written out as context, and only the reply is trained on. Examples are formed
+where a conversation's turns lie in order, and rows are passed on one by one, so
+the repeated contexts are neither shuffled nor held together.
 """
 
 from __future__ import annotations
@@ -32,15 +30,15 @@ def unescape(text: str) -> str:
 
 
 def prefix_examples(turns: DataFrame) -> DataFrame:
-    """One row per turn: its formatted text, and the example it is the target of.
+    """One row per assistant turn: the conversation up to and with it, formatted.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by
     ``turn``, NULL first, then role and text; NULL texts and roles are empty, repeated
-    rows stay. ``position`` counts the rows of a conversation from 0 and ``start`` the
-    characters before the row. ``example`` numbers the conversation's assistant turns
-    from 0 and is NULL for other turns. Example k consists of the rows up to its own;
-    the characters from ``loss_start`` to ``loss_end`` are trained on. Line breaks and
-    backslashes in roles are escaped too. Other columns are dropped.
+    rows stay. ``example`` numbers the conversation's examples from 0 and ``n_turns``
+    counts the turns in ``text``; its characters from ``loss_start`` to ``loss_end`` are
+    trained on. If turns follow the last reply, one more row has the whole conversation,
+    with ``example`` and both bounds NULL. Line breaks and backslashes in roles are
+    escaped too. Other columns are dropped.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     header = F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
@@ -49,114 +47,88 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
         "*", F.concat("opening", escape(F.col("text")), F.lit(END + "\n")).alias("formatted")
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    replies = F.count_if(F.col("role") == ASSISTANT)
-    placed = parts.select(
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_reply = F.col("role") == ASSISTANT
+    examples = parts.select(
         "conv_id",
-        (F.row_number().over(order) - 1).cast("long").alias("position"),
-        F.when(F.col("role") == ASSISTANT, replies.over(before)).alias("example"),
-        F.coalesce(F.sum(F.length("formatted")).over(before), F.lit(0)).alias("start"),
-        "formatted",
-        F.length("opening").alias("opening"),
-    )
+        F.when(is_reply, F.count_if(is_reply).over(so_far) - 1).alias("example"),
+        F.row_number().over(order).cast("long").alias("n_turns"),
+        F.collect_list("formatted").over(so_far).alias("context"),
+        F.lead(F.lit(False), 1, True).over(order).alias("last"),
+        (F.length("formatted") - F.length("opening")).alias("tail"),
+    ).where("example IS NOT NULL OR last")
+    joined = examples.withColumn("text", F.array_join("context", ""))
     trained = F.col("example").isNotNull()
-    return placed.select(
+    return joined.select(
         "conv_id",
-        "position",
         "example",
-        "start",
-        "formatted",
-        F.when(trained, F.col("start") + F.col("opening")).alias("loss_start"),
-        F.when(trained, F.col("start") + F.length("formatted") - len(END) - 1).alias("loss_end"),
+        "n_turns",
+        "text",
+        F.when(trained, F.length("text") - F.col("tail")).alias("loss_start"),
+        F.when(trained, F.length("text") - len(END) - 1).alias("loss_end"),
     )
 
 
-def example_texts(formatted: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Whole examples: ``conv_id``, ``example``, ``text``, ``loss_start``, ``loss_end``.
-
-    ``chosen`` has the ``conv_id`` and ``example`` of those to write out; their contexts
-    are repeated, so long conversations are best written a few replies at a time.
-    """
-    targets = formatted.join(chosen.select("conv_id", "example").distinct(), ["conv_id", "example"]).select(
-        "conv_id", "example", "loss_start", "loss_end", F.col("position").alias("last")
-    )
-    rows = F.sort_array(F.collect_list(F.struct("position", "formatted")))
-    return (
-        targets.join(formatted.select("conv_id", "position", "formatted"), "conv_id")
-        .where("position <= last")
-        .groupBy("conv_id", "example", "loss_start", "loss_end")
-        .agg(F.array_join(rows["formatted"], "").alias("text"))
-        .select("conv_id", "example", "text", "loss_start", "loss_end")
+def example_texts(examples: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Those examples whose ``conv_id`` and ``example`` are in ``chosen``."""
+    keys = chosen.select("conv_id", "example").distinct()
+    return examples.join(keys, ["conv_id", "example"], "left_semi").select(
+        "conv_id", "example", "text", "loss_start", "loss_end"
     )
 
 
-_TURN = re.compile(re.escape(START) + r"(.*?)\n(.*)" + re.escape(END) + "\n", re.S)
+_TURN = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END) + "\n", re.S)
 
 
-def read_turn(formatted: str) -> tuple[str, str]:
-    """Role and text of one formatted turn."""
-    role, text = _TURN.fullmatch(formatted).groups()
-    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
-    return role, unescape(text)
+def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn in a formatted text."""
+    for role, text in _TURN.findall(formatted):
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+        yield role, unescape(text)
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Read conversations back from their formatted turns and digest them.
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Read conversations back from their examples and digest them.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line break, text, line break
-    of each turn; ``loss_chars`` and ``loss_sha256`` of the text that is trained on;
-    ``formatted_chars``. Turns stream through a task one by one, so a conversation of
-    any length needs little memory.
+    of each turn; ``loss_chars`` and ``loss_sha256`` of the text that is trained on, over
+    all examples in order; ``formatted_chars``. The turns are those of the longest text.
     """
+    trained = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by("text", "n_turns").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("example").isNotNull(), F.struct("example", trained.alias("reply")))))[
+            "reply"
+        ].alias("replies"),
+    )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: list[tuple] = []
-        current = None
         for batch in batches:
-            for conv, text, start, begin, end in zip(*(c.to_pylist() for c in batch.columns)):
-                if current is None or current.conv_id != conv:
-                    done += [current.row()] if current else []
-                    current = _Digest(conv)
-                current.add(text, None if begin is None else text[begin - start : end - start])
-            yield _rows(done, batch.schema.field(0).type)
-            done = []
-        if current:
-            yield _rows([current.row()], batch.schema.field(0).type)
-
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .select("conv_id", "formatted", "start", "loss_start", "loss_end")
-        .mapInArrow(
-            digest,
-            f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
-            " formatted_chars bigint",
-        )
+            rows = []
+            for text, replies in zip(batch["text"], batch["replies"]):
+                text, loss = text.as_py(), "".join(map(unescape, replies.as_py()))
+                turns = [f"{role}\n{said}\n" for role, said in read_turns(text)]
+                rows.append((len(turns), _sha256("".join(turns)), len(loss), _sha256(loss), len(text)))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), _DIGESTS.values())]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch["conv_id"], *columns], ["conv_id", *_DIGESTS])
+
+    kind = examples.schema["conv_id"].dataType.simpleString()
+    return whole.mapInArrow(
+        digest,
+        f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+        " formatted_chars bigint",
     )
 
 
-class _Digest:
-    def __init__(self, conv_id: object) -> None:
-        self.conv_id = conv_id
-        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.chars = 0
-
-    def add(self, formatted: str, trained: str | None) -> None:
-        self.turns.update("{}\n{}\n".format(*read_turn(formatted)).encode())
-        self.n_turns += 1
-        self.chars += len(formatted)
-        if trained is not None:
-            text = unescape(trained)
-            self.loss.update(text.encode())
-            self.loss_chars += len(text)
-
-    def row(self) -> tuple:
-        return self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+_DIGESTS = {
+    "n_turns": pa.int64(),
+    "turns_sha256": pa.string(),
+    "loss_chars": pa.int64(),
+    "loss_sha256": pa.string(),
+    "formatted_chars": pa.int64(),
+}
 
 
-def _rows(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    kinds = [id_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-    columns = list(zip(*rows)) or [[]] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
