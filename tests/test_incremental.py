@@ -67,7 +67,7 @@ def test_merge_equals_stage_events(spark, tables_dir, full, batches, scratch):
 
 def test_merge_accepts_events_without_a_time(spark, tables_dir, scratch):
     raw = jobs.read_raw_events(spark, tables_dir)
-    known = F.when(F.col(ARRIVAL) % 3 > 0, F.col("event_timestamp"))
+    known = F.when(F.col(ARRIVAL)["row"] % 3 > 0, F.col("event_timestamp"))
     raw = raw.withColumn("event_timestamp", known)
     assert _rows(merge_event_batches(raw, 2, scratch)) == _rows(stage_events(raw))
 

@@ -48,6 +48,9 @@ STAGED_EVENT_COLUMNS = (
     "currency",
 )
 
+# Helper column: true for keys that are staged already.
+_KNOWN = "_known"
+
 STAGED_SPEND_COLUMNS = ("spend_date", "channel", "campaign", "impressions", "clicks", "spend")
 
 
@@ -92,36 +95,36 @@ def clean_events(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], columns: tuple[str, ...]) -> DataFrame:
-    """One row per ``keys`` (NULLs equal), the earliest delivered or smallest.
+def beside_known(df: DataFrame, known: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
+    """``df`` with the keys of ``known`` as further rows, so that ``keep_first`` leaves out what they repeat."""
+    if known is None:
+        return df
+    marked = known.select(*keys, F.lit(True).alias(_KNOWN))
+    return df.withColumn(_KNOWN, F.lit(False)).unionByName(marked, allowMissingColumns=True)
 
-    ``row_number() == 1`` lets Spark insert a per-partition group limit before
-    the shuffle, so repeated rows are dropped map-side.
-    """
+
+def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], columns: tuple[str, ...]) -> DataFrame:
+    """One row per ``keys`` (NULLs equal), the earliest delivered or smallest; none for known keys."""
     # Arrival alone decides where it is known, so columns that the caller does
     # not use are neither read nor shuffled.
     order = [ARRIVAL] if ARRIVAL in df.columns else [F.col(c).asc_nulls_last() for c in columns if c not in keys]
+    if _KNOWN in df.columns:
+        order.insert(0, F.col(_KNOWN).desc())
     window = Window.partitionBy(*keys).orderBy(*order)
-    return (
-        df.withColumn("_rank", F.row_number().over(window))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    first = df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+    return first.where(~F.col(_KNOWN)).drop(_KNOWN) if _KNOWN in df.columns else first
 
 
-def stage_events(raw: DataFrame, keep_arrival: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+def stage_events(raw: DataFrame, extra: tuple[str, ...] = (), known: DataFrame | None = None) -> DataFrame:
     """Clean raw events and keep one row per event key.
 
     The key is (user_pseudo_id, ga_session_id, event_name, event_timestamp),
-    NULL equal to NULL. Anonymous rows stay. With ``keep_arrival`` the
-    ``_arrival`` column is kept for incremental merges; raw columns named in
-    ``extra`` follow the staged ones.
+    NULL equal to NULL. Anonymous rows stay. Raw columns named in ``extra`` follow
+    the staged ones. Events whose key is in ``known`` are left out.
     """
     cols = [*STAGED_EVENT_COLUMNS, *extra]
-    staged = keep_first(clean_events(raw, extra), EVENT_KEY, tuple(cols))
-    if keep_arrival and ARRIVAL in staged.columns:
-        cols.append(ARRIVAL)
-    return staged.select(*cols)
+    rows = beside_known(clean_events(raw, extra), known, EVENT_KEY)
+    return keep_first(rows, EVENT_KEY, tuple(cols)).select(*cols)
 
 
 def clean_ad_spend(raw: DataFrame) -> DataFrame:
@@ -137,17 +140,15 @@ def clean_ad_spend(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_ad_spend(raw: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def stage_ad_spend(raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Clean vendor spend, then keep one row per (spend_date, channel, campaign).
 
     Cleaning comes first, so ``paid search`` and ``Paid Search`` reports of the
-    same campaign and day collapse into one. ``currency`` is dropped.
+    same campaign and day collapse into one. ``currency`` is dropped. Rows whose
+    key is in ``known`` are left out.
     """
-    staged = keep_first(clean_ad_spend(raw), SPEND_KEY, STAGED_SPEND_COLUMNS)
-    cols = list(STAGED_SPEND_COLUMNS)
-    if keep_arrival and ARRIVAL in staged.columns:
-        cols.append(ARRIVAL)
-    return staged.select(*cols)
+    rows = beside_known(clean_ad_spend(raw), known, SPEND_KEY)
+    return keep_first(rows, SPEND_KEY, STAGED_SPEND_COLUMNS).select(*STAGED_SPEND_COLUMNS)
 
 
 def assert_dates_parse(raw_events: DataFrame, raw_spend: DataFrame) -> None:

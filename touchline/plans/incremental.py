@@ -38,7 +38,7 @@ from touchline.operators import journeys as journey_ops
 from touchline.operators import quality, staging, star
 from touchline.operators.sessions import channel_daily_sessions, sessionize
 from touchline.plans.build import CHECK_RESULTS
-from touchline.schemas import ARRIVAL, EVENT_KEY, SPEND_KEY
+from touchline.schemas import ARRIVAL
 
 SESSION_KEY = ("user_pseudo_id", "ga_session_id")
 DAY_CHANNEL = ("session_date", "channel")
@@ -285,22 +285,32 @@ class TableVersions:
 # Folding one batch ------------------------------------------------------------
 
 
-def merge_new_keys(
-    batch_staged: DataFrame, store: BatchStore, batch: int, keys: Iterable[str]
+def _merge(
+    raw: DataFrame,
+    store: BatchStore,
+    batch: int,
+    clean: Callable[[DataFrame], DataFrame],
+    stage: Callable[..., DataFrame],
 ) -> DataFrame:
-    """Write the batch's rows whose key no earlier batch holds; return them.
+    # A repeated key has the same day, so only the batch's own days can hold it. They
+    # are read off the cleaned rows, before repeats are looked for. The earlier keys then
+    # take part in that search, which shuffles the batch just once.
+    earlier = store.read(before=batch, days=store.days_of(clean(raw)))
+    return store.write(stage(raw, known=earlier), batch)
+
+
+def merge_events(raw: DataFrame, store: BatchStore, batch: int) -> DataFrame:
+    """Stage the raw events whose key no earlier batch holds; return them.
 
     A key already present keeps its earlier row; a repeated or replayed batch
     therefore writes nothing new.
     """
-    # A repeated key has the same day, so only the batch's own days can hold it.
-    earlier = store.read(before=batch, days=store.days_of(batch_staged))
-    fresh = batch_staged
-    if earlier is not None:
-        fresh = null_safe_join(batch_staged, earlier.select(*keys), keys, "left_anti")
-    if ARRIVAL in fresh.columns:
-        fresh = fresh.drop(ARRIVAL)
-    return store.write(fresh, batch)
+    return _merge(raw, store, batch, staging.clean_events, staging.stage_events)
+
+
+def merge_spend(raw: DataFrame, store: BatchStore, batch: int) -> DataFrame:
+    """Stage the raw spend rows whose key no earlier batch holds; return them."""
+    return _merge(raw, store, batch, staging.clean_ad_spend, staging.stage_ad_spend)
 
 
 def upsert_sessions(
@@ -404,12 +414,8 @@ class IncrementalBuild:
         staging.assert_dates_parse(raw_events, raw_spend)
         versions = self.tables(batch)
 
-        new_events = merge_new_keys(
-            staging.stage_events(raw_events, keep_arrival=True), self.events, batch, EVENT_KEY
-        )
-        new_spend = merge_new_keys(
-            staging.stage_ad_spend(raw_spend, keep_arrival=True), self.spend, batch, SPEND_KEY
-        )
+        new_events = merge_events(raw_events, self.events, batch)
+        new_spend = merge_spend(raw_spend, self.spend, batch)
         staged_events = self.events.read(upto=batch)
         staged_spend = self.spend.read(upto=batch)
 
@@ -546,6 +552,6 @@ def merge_event_batches(raw_events: DataFrame, batches: int, root: str) -> DataF
     store = BatchStore(spark, posixpath.join(root, "stage_events"), event_day)
     incoming = land_batches(raw_events, batches, posixpath.join(root, "_incoming_events"))
     for b in range(batches):
-        merge_new_keys(staging.stage_events(incoming(b), keep_arrival=True), store, b, EVENT_KEY)
+        merge_events(incoming(b), store, b)
     return store.read(upto=batches - 1).select(*staging.STAGED_EVENT_COLUMNS)
 

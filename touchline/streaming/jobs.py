@@ -34,14 +34,15 @@ from touchline.plans.incremental import (
     BatchStore,
     TableVersions,
     event_day,
-    merge_new_keys,
+    merge_events,
+    merge_spend,
     session_days,
     spend_day,
     upsert_daily_sessions,
     upsert_daily_spend,
     upsert_sessions,
 )
-from touchline.schemas import EVENT_KEY, RAW_AD_SPEND, RAW_WEB_EVENTS, SPEND_KEY
+from touchline.schemas import RAW_AD_SPEND, RAW_WEB_EVENTS
 from touchline.sources.readers import with_arrival_order
 
 Fold = Callable[[DataFrame, int], None]
@@ -88,7 +89,7 @@ def stream_staged_events(
     store = BatchStore(spark, posixpath.join(root, "stage_events"), event_day)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        merge_new_keys(staging.stage_events(batch, keep_arrival=True), store, batch_id, EVENT_KEY)
+        merge_events(batch, store, batch_id)
 
     run_stream(event_stream(spark, source, max_files_per_trigger), fold, root, trigger)
     staged = store.read()
@@ -103,9 +104,7 @@ def _session_fold(spark: SparkSession, root: str, with_daily: bool) -> Fold:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         versions = TableVersions(spark, root, log.versions_before(batch_id))
-        new_events = merge_new_keys(
-            staging.stage_events(batch, keep_arrival=True), store, batch_id, EVENT_KEY
-        )
+        new_events = merge_events(batch, store, batch_id)
         identified = new_events.where(
             F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
         )
@@ -195,9 +194,7 @@ def stream_spend_upsert(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         versions = TableVersions(spark, root, log.versions_before(batch_id))
-        new_rows = merge_new_keys(
-            staging.stage_ad_spend(batch, keep_arrival=True), store, batch_id, SPEND_KEY
-        )
+        new_rows = merge_spend(batch, store, batch_id)
         versions.write(
             "channel_daily_spend",
             upsert_daily_spend(
