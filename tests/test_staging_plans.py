@@ -22,6 +22,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_events_are_not_sorted_before_they_are_shuffled(spark):
+    staged = staging.stage_events(_events(spark, 1, 1, 2))
+    after, exchange, before = _plan(staged).partition("Exchange ")
+    assert exchange and "Sort" in after
+    assert not any(step in before for step in ("Sort", "WindowGroupLimit", "Exchange"))
+    assert staged.count() == 2
+
+
 def test_known_events_are_left_out_in_the_same_shuffle(spark):
     known = staging.stage_events(_events(spark, 2, 3)).localCheckpoint()
     fresh = staging.stage_events(_events(spark, 1, 1, 2, None), known=known)

@@ -48,6 +48,8 @@ STAGED_EVENT_COLUMNS = (
     "currency",
 )
 
+# Helper column: the hour of an event, counted from 1970.
+_HOUR = "_hour"
 # Helper column: true for keys that are staged already.
 _KNOWN = "_known"
 
@@ -115,6 +117,18 @@ def keep_first(df: DataFrame, keys: tuple[str, ...] | list[str], columns: tuple[
     return first.where(~F.col(_KNOWN)).drop(_KNOWN) if _KNOWN in df.columns else first
 
 
+def by_session_hour(events: DataFrame) -> DataFrame:
+    """Bring the events of one session and hour into one partition, with the hour as a column.
+
+    Copies of an event share both, so they meet without another shuffle. Rows are
+    shuffled as they are read: sorting them first to drop repeats early would hold a
+    whole input split in memory. Staged tables also lie session by session, so rolling
+    them up shuffles little, and a session with very many events still spreads by hour.
+    """
+    hour = F.floor(F.col("event_timestamp") / F.lit(3_600_000_000))
+    return events.withColumn(_HOUR, hour).repartition("user_pseudo_id", "ga_session_id", _HOUR)
+
+
 def stage_events(raw: DataFrame, extra: tuple[str, ...] = (), known: DataFrame | None = None) -> DataFrame:
     """Clean raw events and keep one row per event key.
 
@@ -124,7 +138,7 @@ def stage_events(raw: DataFrame, extra: tuple[str, ...] = (), known: DataFrame |
     """
     cols = [*STAGED_EVENT_COLUMNS, *extra]
     rows = beside_known(clean_events(raw, extra), known, EVENT_KEY)
-    return keep_first(rows, EVENT_KEY, tuple(cols)).select(*cols)
+    return keep_first(by_session_hour(rows), (*EVENT_KEY, _HOUR), tuple(cols)).select(*cols)
 
 
 def clean_ad_spend(raw: DataFrame) -> DataFrame:

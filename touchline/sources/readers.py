@@ -120,7 +120,7 @@ def with_arrival_order(df: DataFrame, by_time: bool = True) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+    """Deal out an input that arrives in fewer partitions than the cluster has cores.
 
     A small file with one row group scans as one task; cleaning it (nested
     field reads, regex title casing) would then run on one core. Large inputs
@@ -128,6 +128,7 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        # By place where it is known: dealing rows out in turn sorts each task's raw rows first.
+        return df.repartition(target, *([ARRIVAL] if ARRIVAL in df.columns else []))
     return df
 
