@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from touchline.operators import staging
-from touchline.schemas import RAW_WEB_EVENTS
+from touchline.plans import jobs
+from touchline.schemas import RAW_AD_SPEND, RAW_WEB_EVENTS
 
 USER, SESSION = "u1", [("ga_session_id", (None, 7, None))]
 
@@ -35,3 +36,22 @@ def test_known_events_are_left_out_in_the_same_shuffle(spark):
     fresh = staging.stage_events(_events(spark, 1, 1, 2, None), known=known)
     assert _plan(fresh).count("Exchange ") == 1
     assert sorted((r.event_timestamp or 0) for r in fresh.collect()) == [0, 1]
+
+
+def test_models_for_checks_are_built_from_written_ones(spark, scratch, monkeypatch):
+    spend = [("20240101", "email", "c", 1, 1, 1.0, "USD")]
+    spark.createDataFrame(spend, RAW_AD_SPEND).write.parquet(f"{scratch}/ad_spend.parquet")
+    _events(spark, 1).write.parquet(f"{scratch}/web_events.parquet")
+    spark.createDataFrame([("Email", "Paid")], "channel_name string, channel_type string").write.parquet(
+        f"{scratch}/channel_groups.parquet"
+    )
+    read, write = {}, jobs.write_table
+
+    def noted(df, root, name):
+        read[name] = df.inputFiles()
+        return write(df, root, name)
+
+    monkeypatch.setattr(jobs, "write_table", noted)
+    model = jobs._written_models(spark, scratch)
+    assert model("stage_ad_spend").count() == model("channel_daily_spend").count() == 1
+    assert all("stage_ad_spend" in file for file in read["channel_daily_spend"])

@@ -342,17 +342,19 @@ def _written_models(spark: SparkSession, tables_dir: str) -> Callable[[str], Dat
     """Models by name, each written once when a check first asks for it.
 
     Checks read their models several times; reading written tables keeps each
-    one computed once, and models that no check asks for are not built.
+    one computed once, also for the models built from it, and models that no
+    check asks for are not built.
     """
     m = open_models(spark, tables_dir)
     root = work_root(spark, "check")
-    written: dict[str, DataFrame] = {}
 
     def model(name: str) -> DataFrame:
-        if name not in written:
+        if name == "sessions":
+            return m.sessions  # written on first use
+        if name not in m.overrides:
             write_table(m.model(name), root, name)
-            written[name] = read_table(spark, root, name)
-        return written[name]
+            m.overrides[name] = read_table(spark, root, name)
+        return m.overrides[name]
 
     return model
 
