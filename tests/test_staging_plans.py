@@ -55,3 +55,15 @@ def test_models_for_checks_are_built_from_written_ones(spark, scratch, monkeypat
     model = jobs._written_models(spark, scratch)
     assert model("stage_ad_spend").count() == model("channel_daily_spend").count() == 1
     assert all("stage_ad_spend" in file for file in read["channel_daily_spend"])
+
+
+def test_facts_are_not_gathered_by_channel(spark, scratch):
+    spark.createDataFrame([("20240101", "email", "c", 1, 1, 1.0, "USD")], RAW_AD_SPEND).write.parquet(
+        f"{scratch}/ad_spend.parquet"
+    )
+    _events(spark, 1).write.parquet(f"{scratch}/web_events.parquet")
+    spark.createDataFrame([("Email", "Paid")], "channel_name string, channel_type string").write.parquet(
+        f"{scratch}/channel_groups.parquet"
+    )
+    for job in (jobs.session_facts, jobs.credit_facts):
+        assert "hashpartitioning(channel" not in _plan(job(spark, scratch))

@@ -1,9 +1,9 @@
 """Star schema and the dense channel-by-day report.
 
 Dimensions are small (channels seen, days in range); facts are as large as
-their sources. Fact-to-dimension lookups are plain left joins: adaptive query
-execution measures the dimension at runtime and broadcasts it when it is
-small, and falls back to a shuffle join when it is not, so no size is assumed.
+their sources. Fact-to-dimension lookups are plain left joins: a dimension read
+from a written table has a known size and is broadcast when it is small, so
+facts are not gathered by channel, and no size is assumed.
 Facts are aggregated to the report's grain before they are joined, which also
 keeps a join from multiplying rows.
 """

@@ -60,8 +60,8 @@ def read_raw_spend(spark: SparkSession, tables_dir: str, delivery_order: bool =
 def open_models(spark: SparkSession, tables_dir: str, delivery_order: bool = True) -> Models:
     """The model DAG over the raw tables in ``tables_dir``.
 
-    Sessions are written once, on first use, to a fresh folder under the
-    session's checkpoint folder (see ``Models.sessions``).
+    Sessions and the channel dimension are written once, on first use, to a fresh
+    folder under the session's checkpoint folder (see ``Models.sessions``).
 
     With ``delivery_order`` (the default) staging keeps the first delivered
     copy of a repeated key; without it, the smallest copy by content.
@@ -349,8 +349,8 @@ def _written_models(spark: SparkSession, tables_dir: str) -> Callable[[str], Dat
     root = work_root(spark, "check")
 
     def model(name: str) -> DataFrame:
-        if name == "sessions":
-            return m.sessions  # written on first use
+        if name in ("sessions", "channel_dimension"):
+            return m.model(name)  # written on first use
         if name not in m.overrides:
             write_table(m.model(name), root, name)
             m.overrides[name] = read_table(spark, root, name)

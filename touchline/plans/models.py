@@ -59,6 +59,18 @@ class Models:
             self._cache[name] = make()
         return self._cache[name]
 
+    def _get_written(self, name: str, make) -> DataFrame:
+        """A model written on first use and read back, if there is a folder for it."""
+
+        def write() -> DataFrame:
+            model = make()
+            if self.materialize_root is None:
+                return model
+            write_table(model, self.materialize_root, name)
+            return read_table(model.sparkSession, self.materialize_root, name)
+
+        return self._get(name, write)
+
     @property
     def stage_events(self) -> DataFrame:
         return self._get("stage_events", lambda: staging.stage_events(self.raw_events))
@@ -69,19 +81,12 @@ class Models:
 
     @property
     def sessions(self) -> DataFrame:
-        def make() -> DataFrame:
-            sessions = session_ops.sessionize(self.stage_events)
-            if self.materialize_root is None:
-                return sessions
-            # Sessions feed journeys, daily rollups, dimensions and facts; each
-            # consumer prunes different columns, so without a materialised
-            # copy every one of them would re-stage and re-sessionize the
-            # events. Writing them once as Parquet cuts the lineage and lets
-            # each consumer read only its columns.
-            write_table(sessions, self.materialize_root, "sessions")
-            return read_table(sessions.sparkSession, self.materialize_root, "sessions")
-
-        return self._get("sessions", make)
+        # Sessions feed journeys, daily rollups, dimensions and facts; each
+        # consumer prunes different columns, so without a materialised
+        # copy every one of them would re-stage and re-sessionize the
+        # events. Writing them once as Parquet cuts the lineage and lets
+        # each consumer read only its columns.
+        return self._get_written("sessions", lambda: session_ops.sessionize(self.stage_events))
 
     @property
     def conversions(self) -> DataFrame:
@@ -115,7 +120,9 @@ class Models:
 
     @property
     def channel_dimension(self) -> DataFrame:
-        return self._get(
+        # Facts look their channels up here. A written dimension has a known, small size, so
+        # it is sent to the facts; otherwise each channel's facts would meet in one task.
+        return self._get_written(
             "channel_dimension",
             # Sessions and staged spend hold exactly the channel values their
             # daily rollups group by, without the rollups' distinct-user work.
@@ -182,7 +189,7 @@ def build_models(
 ) -> Models:
     """The model DAG over raw inputs.
 
-    With ``materialize_root``, sessions are written there once on first use
-    and read back by every consumer.
+    With ``materialize_root``, sessions and the channel dimension are written there
+    once on first use and read back by every consumer.
     """
     return Models(raw_events, raw_spend, channel_groups, dict(overrides or {}), materialize_root)
