@@ -95,3 +95,14 @@ def test_orphan_channel_key(base):
     dim = base["channel_dimension"].where(F.col("channel_name") != "Referral")
     f = _failures(_with(base, channel_dimension=dim))
     assert f[("relationships", "spend_facts", "channel_key")] == 1
+
+
+def test_uniqueness_is_decided_by_hashes_first(spark):
+    columns = ("a", "b")
+    schema = "a string, b string"
+    sound = spark.createDataFrame([("x", "y"), ("y", "x"), (None, "x"), ("x", None), (None, None)], schema)
+    faulty = sound.unionByName(spark.createDataFrame([(None, "x"), (None, None), (None, None)], schema))
+    for table, failures in ((sound, 0), (faulty, 2)):
+        found = quality.unique_combination_failures(table, "made_up", columns)
+        assert found.first()["failures"] == failures
+        assert "xxhash64(" in found._jdf.queryExecution().optimizedPlan().toString()

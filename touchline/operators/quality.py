@@ -157,6 +157,20 @@ def not_null_failures(df: DataFrame, model: str, columns: tuple[str, ...]) -> Da
     return counts.select(F.lit(model).alias("model"), F.inline(pairs))
 
 
+def _repeated(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct tuples of ``columns`` seen more than once; NULLs equal each other.
+
+    Hashes of the tuples are counted first, which shuffles a few bytes a row. The tuples
+    themselves are only shuffled and counted if some hash repeats; in a sound table none does.
+    """
+
+    def more_than_once(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+
+    hashes = more_than_once(df, F.xxhash64(*columns).alias("_hash"))
+    return more_than_once(df.where(hashes.agg(F.count(F.lit(1)) > 0).scalar()), *columns)
+
+
 def unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` seen more than once."""
     repeated = (
@@ -206,10 +220,7 @@ def accepted_range_failures(df: DataFrame, model: str, column: str, min_value: f
 
 def unique_combination_failures(df: DataFrame, model: str, columns: tuple[str, ...]) -> DataFrame:
     """Distinct key tuples seen more than once; NULLs equal each other."""
-    repeated = (
-        df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    )
-    return _one_row(repeated, model, ",".join(columns), F.count(F.lit(1)))
+    return _one_row(_repeated(df, columns), model, ",".join(columns), F.count(F.lit(1)))
 
 
 def check_not_null(models: ModelSource) -> DataFrame:
