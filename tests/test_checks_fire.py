@@ -106,3 +106,10 @@ def test_uniqueness_is_decided_by_hashes_first(spark):
         found = quality.unique_combination_failures(table, "made_up", columns)
         assert found.first()["failures"] == failures
         assert "xxhash64(" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unique_values_are_decided_by_hashes_first(spark):
+    table = spark.createDataFrame([("x",), ("x",), ("y",), (None,), (None,)], "a string")
+    found = quality.unique_failures(table, "made_up", "a")
+    assert found.first()["failures"] == 1
+    assert "xxhash64(" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -173,12 +173,7 @@ def _repeated(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` seen more than once."""
-    repeated = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-    )
+    repeated = _repeated(df.where(F.col(column).isNotNull()), (column,))
     return _one_row(repeated, model, column, F.count(F.lit(1)))
 
 
