@@ -66,6 +66,15 @@ def test_journeys_match_brute_force(spark, seed, block_rows):
     assert set(got) == brute_force(rows)
 
 
+def test_sessions_are_positioned_once_for_both_roles(spark, scratch):
+    """Two reads: the sessions, and their numbers per user and minute. Ties need no further shuffle."""
+    spark.createDataFrame(random_sessions(6), SESSION_SCHEMA).write.parquet(f"{scratch}/sessions")
+    plan = journeys(spark.read.parquet(f"{scratch}/sessions"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert "hashpartitioning(user_pseudo_id" in plan
+    assert "session_start_ts" not in "".join(p.split(")")[0] for p in plan.split("hashpartitioning(")[1:])
+
+
 def test_session_revenue_adds_up_the_credit(spark):
     """Running sums give what adding up all (conversion, touch, model) rows gives."""
     rows = random_sessions(5)

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators import staging
 from touchline.plans.incremental import (
-    DAY_CHANNEL,
     SESSION_KEY,
     BatchLog,
     BatchStore,
     TableVersions,
+    changed_days,
     event_day,
     merge_events,
     merge_spend,
@@ -113,14 +113,9 @@ def _session_fold(spark: SparkSession, root: str, with_daily: bool) -> Fold:
         touched = store.read(
             upto=batch_id, days=session_days(store, identified, previous, affected)
         )
-        sessions, recomputed = upsert_sessions(previous, touched, affected)
-        sessions = versions.write("sessions", sessions, batch_id)
+        sessions = versions.write("sessions", upsert_sessions(previous, touched, affected), batch_id)
         if with_daily:
-            groups = recomputed.select(*DAY_CHANNEL)
-            if previous is not None:
-                groups = groups.unionByName(
-                    previous.join(affected, list(SESSION_KEY), "left_semi").select(*DAY_CHANNEL)
-                )
+            groups = changed_days(previous, sessions, affected)
             versions.write(
                 "channel_daily_sessions",
                 upsert_daily_sessions(versions.read("channel_daily_sessions"), sessions, groups),
