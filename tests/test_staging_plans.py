@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from touchline.operators import staging
 from touchline.plans import jobs
 from touchline.schemas import RAW_AD_SPEND, RAW_WEB_EVENTS
+from touchline.sources.tables import read_table
 
 USER, SESSION = "u1", [("ga_session_id", (None, 7, None))]
 
@@ -67,3 +74,13 @@ def test_facts_are_not_gathered_by_channel(spark, scratch):
     )
     for job in (jobs.session_facts, jobs.credit_facts):
         assert "hashpartitioning(channel" not in _plan(job(spark, scratch))
+
+
+def test_large_tables_are_read_in_small_parts(spark, scratch):
+    os.mkdir(f"{scratch}/table")
+    for n in range(12):
+        pq.write_table(pa.table({"block": [os.urandom(2**20) for _ in range(8)]}), f"{scratch}/table/{n}.parquet")
+    read = read_table(spark, scratch, "table").groupBy(F.spark_partition_id()).agg(F.sum(F.length("block")).alias("n"))
+    sizes = [row.n for row in read.collect()]
+    assert sum(sizes) == 96 * 2**20
+    assert max(sizes) <= 16 * 2**20
